@@ -11,10 +11,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partner_ledger.operators import billing
-from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from partner_ledger.operators import analytics, billing, listings
+from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules, previous_month
 from partner_ledger.sources.tables import Ledger
 
+DEFAULT_MONTH = previous_month(DEFAULT_AS_OF)
+
 
 # -- billing ---------------------------------------------------------------------------------------------------------
 
@@ -51,3 +53,150 @@ def post_line_items(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_
 def invoice_line_reconciliation(spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = Ledger(spark, base)
     return billing.line_reconciliation(t.invoices, t.invoice_line_items, rules)
+
+
+# -- listings and joins ----------------------------------------------------------------------------------------------
+
+def partner_list(spark: SparkSession, base: str, ids=None) -> DataFrame:
+    return listings.partner_list(Ledger(spark, base).partners, ids)
+
+
+def booking_list(spark: SparkSession, base: str, partner_id: int | None = None) -> DataFrame:
+    return listings.booking_list(Ledger(spark, base).retreat_bookings, partner_id)
+
+
+def invoice_aging(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                  partner_id: int | None = None) -> DataFrame:
+    return listings.invoice_aging(Ledger(spark, base).invoices, as_of, partner_id)
+
+
+def upcoming_bookings(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                      days: int | None = DEFAULT_RULES.upcoming_days) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.upcoming_bookings(t.retreat_bookings, t.partners, as_of, days)
+
+
+def bookings_needing_verification(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.bookings_needing_verification(t.retreat_bookings, t.partners, as_of)
+
+
+def billable_partners(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.billable_partners(t.partners, t.retreat_bookings, as_of)
+
+
+def uninvoiced_bookings(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.uninvoiced_bookings(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items)
+
+
+def invoiced_bookings(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.invoiced_bookings(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items)
+
+
+def invoice_details(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, status: str | None = None,
+                    partner_id: int | None = None) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.invoice_details(t.invoices, t.partners, t.retreat_bookings, t.invoice_line_items, as_of,
+                                    status, partner_id)
+
+
+def invoice_search(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, term: str = "ka",
+                   status: str = "overdue") -> DataFrame:
+    return listings.invoice_search(invoice_details(spark, base, as_of), term, status)
+
+
+def verification_worklist(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, tokens=None) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.verification_worklist(t.verification_forms, t.partners, t.retreat_bookings, as_of, tokens)
+
+
+def latest_form(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.latest_form(t.partners, t.verification_forms, as_of)
+
+
+def traffic_for_month(spark: SparkSession, base: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.traffic_for_month(t.traffic_reports, t.partners, month)
+
+
+def traffic_with_defaults(spark: SparkSession, base: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.traffic_with_defaults(t.partners, t.traffic_reports, month)
+
+
+def payment_worklist(spark: SparkSession, base: str) -> DataFrame:
+    return listings.payment_worklist(Ledger(spark, base).invoices)
+
+
+def template_list(spark: SparkSession, base: str, template_key: str | None = None) -> DataFrame:
+    return listings.template_list(Ledger(spark, base).email_templates, template_key)
+
+
+def booking_calendar(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return listings.booking_calendar(Ledger(spark, base).retreat_bookings, as_of)
+
+
+# -- aggregates ------------------------------------------------------------------------------------------------------
+
+def booking_stats(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return analytics.booking_stats(Ledger(spark, base).retreat_bookings, as_of)
+
+
+def invoice_stats(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.invoice_stats(Ledger(spark, base).invoices)
+
+
+def partner_metrics(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                    partner_id: int | None = None) -> DataFrame:
+    t = Ledger(spark, base)
+    return analytics.partner_metrics(t.partners, t.retreat_bookings, t.invoices, as_of, partner_id)
+
+
+def partner_status_overview(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = Ledger(spark, base)
+    return analytics.partner_status_overview(t.partners, t.verification_forms, t.retreat_bookings, t.invoices, as_of)
+
+
+def partner_search(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, term: str = "cedar",
+                   segment: str = "payment_overdue") -> DataFrame:
+    return analytics.partner_search(partner_status_overview(spark, base, as_of), term, segment)
+
+
+def monthly_revenue(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return analytics.monthly_revenue(Ledger(spark, base).retreat_bookings, as_of)
+
+
+def financial_totals(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return analytics.financial_totals(monthly_revenue(spark, base, as_of))
+
+
+def payment_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.payment_status_summary(Ledger(spark, base).invoices)
+
+
+def invoice_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return analytics.invoice_summary(t.invoices, t.partners, t.invoice_line_items)
+
+
+def notification_counts(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.notification_counts(Ledger(spark, base).notifications)
+
+
+def dashboard_overview(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = Ledger(spark, base)
+    return analytics.dashboard_overview(t.partners, t.retreat_bookings, t.invoices, as_of)
+
+
+def partner_profiles(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = Ledger(spark, base)
+    return analytics.partner_profiles(t.partners, t.retreat_bookings, t.invoices, as_of)
+
+
+def top_partners(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    t = Ledger(spark, base)
+    return analytics.top_partners(t.partners, t.retreat_bookings, k)
