@@ -55,7 +55,7 @@ def plain_decimal(value: Column) -> Column:
 
 def iso_date(value: Column) -> Column:
     """Parse a valid yyyy-MM-dd date, else null ('2026-02-31' is null)."""
-    return F.when(value.rlike(ISO_DATE_PATTERN), F.try_to_date(value, F.lit("yyyy-MM-dd")))
+    return F.when(value.rlike(ISO_DATE_PATTERN), F.try_to_date(value, "yyyy-MM-dd"))
 
 
 def digits_to_long(value: Column) -> Column:

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partner_ledger.operators import analytics, billing, listings
+from partner_ledger.operators import analytics, billing, changes, intake, listings, verification
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules, previous_month
 from partner_ledger.sources.tables import Ledger
 
@@ -200,3 +200,76 @@ def partner_profiles(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS
 def top_partners(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     t = Ledger(spark, base)
     return analytics.top_partners(t.partners, t.retreat_bookings, k)
+
+
+# -- request log: verification, intake, admin changes ----------------------------------------------------------------
+
+def decode_submissions(spark: SparkSession, base: str) -> DataFrame:
+    return verification.decode_submissions(Ledger(spark, base).api_requests)
+
+
+def close_forms(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return verification.close_forms(t.api_requests, t.verification_forms)
+
+
+def apply_verifications(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return verification.apply_verifications(t.api_requests, t.verification_forms, t.retreat_bookings)
+
+
+def verification_run(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return verification.verification_outcomes(t.api_requests, t.verification_forms, t.retreat_bookings)
+
+
+def booking_intake(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return intake.booking_intake(t.api_requests, t.partners, t.verification_forms)
+
+
+def update_notes(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return changes.update_notes(t.api_requests, t.partners)
+
+
+def notes_feed(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
+    t = Ledger(spark, base)
+    return changes.notes_feed(changes.surviving_notes(t.api_requests, t.partners), t.partners, limit)
+
+
+def partner_notes(spark: SparkSession, base: str, partner_id: int = 1) -> DataFrame:
+    t = Ledger(spark, base)
+    return changes.partner_notes(changes.surviving_notes(t.api_requests, t.partners), partner_id)
+
+
+def update_notifications(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return changes.update_notifications(t.api_requests, t.notifications)
+
+
+def patch_templates(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return changes.patch_templates(t.api_requests, t.email_templates)
+
+
+def update_bookings(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return changes.update_bookings(t.api_requests, t.retreat_bookings)
+
+
+def delete_bookings(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return changes.delete_bookings(t.api_requests, t.retreat_bookings, t.invoice_line_items, t.notifications,
+                                   t.email_log)["report"]
+
+
+def delete_partners(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return changes.delete_partners(t.api_requests, t.partners, t.retreat_bookings, t.invoices, t.invoice_line_items,
+                                   t.verification_forms, t.traffic_reports, t.notifications, t.email_log)["report"]
+
+
+def upsert_partners(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return changes.upsert_partners(t.api_requests, t.partners)
