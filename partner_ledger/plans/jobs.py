@@ -11,8 +11,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partner_ledger.operators import analytics, billing, changes, intake, listings, verification
-from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules, previous_month
+from pyspark.sql import functions as F
+
+from partner_ledger.operators import alerts, analytics, audit, billing, changes, intake, listings, payments, \
+    reporting, traffic, verification
+from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
+from partner_ledger.sources import sinks
 from partner_ledger.sources.tables import Ledger
 
 DEFAULT_MONTH = previous_month(DEFAULT_AS_OF)
@@ -273,3 +277,213 @@ def delete_partners(spark: SparkSession, base: str) -> DataFrame:
 def upsert_partners(spark: SparkSession, base: str) -> DataFrame:
     t = Ledger(spark, base)
     return changes.upsert_partners(t.api_requests, t.partners)
+
+
+# -- payments --------------------------------------------------------------------------------------------------------
+
+def mark_invoices_sent(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return payments.mark_invoices_sent(t.invoices, t.payment_events)
+
+
+def payment_poll_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return payments.payment_poll_reconcile(t.invoices, t.payment_events)
+
+
+def payment_webhook_apply(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return payments.payment_webhook_apply(t.invoices, t.payment_events)
+
+
+def invoice_documents(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return payments.invoice_documents(t.invoices, t.invoice_line_items, t.partners)
+
+
+def legacy_invoice_documents(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return payments.legacy_invoice_documents(t.invoices, t.retreat_bookings, t.partners)
+
+
+# -- alerts ----------------------------------------------------------------------------------------------------------
+
+def overdue_verification_alerts(spark: SparkSession, base: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    t = Ledger(spark, base)
+    return alerts.overdue_verification_alerts(t.verification_forms, t.partners, t.notifications, run_ts)
+
+
+def overdue_payment_alerts(spark: SparkSession, base: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    t = Ledger(spark, base)
+    return alerts.overdue_payment_alerts(t.invoices, t.partners, t.notifications, run_ts)
+
+
+def daily_alert_run(spark: SparkSession, base: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    t = Ledger(spark, base)
+    return alerts.daily_alert_run(t.verification_forms, t.invoices, t.partners, t.notifications, run_ts)
+
+
+# -- reports and forms -----------------------------------------------------------------------------------------------
+
+def form_secret(spark: SparkSession) -> str:
+    """Secret behind form tokens: the session setting ``partner_ledger.form_secret``, else a development value."""
+    return spark.conf.get("partner_ledger.form_secret", "development-only-form-secret")
+
+
+def monthly_reports(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                    month: dt.date | None = None) -> DataFrame:
+    t = Ledger(spark, base)
+    return reporting.monthly_reports(t.partners, t.traffic_reports, t.retreat_bookings,
+                                     month or previous_month(as_of), as_of)
+
+
+def issue_forms(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, month: dt.date | None = None,
+                run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    t = Ledger(spark, base)
+    return reporting.issue_forms(t.partners, t.retreat_bookings, t.verification_forms, month or previous_month(as_of),
+                                 as_of, run_ts, form_secret(spark))
+
+
+def report_run(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, month: dt.date | None = None,
+               run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    t = Ledger(spark, base)
+    return reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, t.verification_forms,
+                                month or previous_month(as_of), as_of, run_ts, form_secret(spark))
+
+
+def verification_reminders(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                           month: dt.date | None = None) -> DataFrame:
+    t = Ledger(spark, base)
+    return reporting.verification_reminders(t.verification_forms, t.partners, month or previous_month(as_of), as_of)
+
+
+def event_notifications(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    t = Ledger(spark, base)
+    created = billing.assign_new_ids(
+        billing.cycle_invoices(t.retreat_bookings, t.partners, t.invoices, as_of), t.invoices, "partner_id")
+    paid = payments.webhook_changes(t.invoices, t.payment_events)
+    portal = (intake.validated_intake(t.api_requests, t.partners, t.verification_forms)
+              .filter(F.col("accepted") & (F.col("channel") == "portal"))
+              .select(F.col("request_id").alias("id"), "partner_id", "retreat_date",
+                      F.col("received_at").alias("created_at")))
+    return reporting.event_notifications(created, paid, portal, t.partners, run_ts).select(
+        "type", "title", "related_partner_id", "related_booking_id", "related_invoice_id", "is_read", "message")
+
+
+def email_outbox(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, month: dt.date | None = None,
+                 run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    t = Ledger(spark, base)
+    month = month or previous_month(as_of)
+    run = reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, t.verification_forms, month, as_of,
+                               run_ts, form_secret(spark))
+    reports = reporting.monthly_reports(t.partners, t.traffic_reports, t.retreat_bookings, month, as_of)
+    reminders = reporting.verification_reminders(t.verification_forms, t.partners, month, as_of)
+    sent = payments.mark_invoices_sent_changes(t.invoices, t.payment_events)
+    return (reporting.report_messages(reports, run, t.partners, month)
+            .unionByName(reporting.reminder_messages(reminders, t.partners, month))
+            .unionByName(reporting.invoice_messages(sent, t.partners)))
+
+
+def template_requests(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                      run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Messages of a monthly run as template requests (message_id, template_key, data)."""
+    t = Ledger(spark, base)
+    month = previous_month(as_of)
+    m = F.date_format(F.lit(month), "MMMM yyyy")
+    names = t.partners.select(F.col("id").alias("partner_id"), F.col("name").alias("partner_name"))
+    run = reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, t.verification_forms, month,
+                               as_of, run_ts, form_secret(spark)).join(names, "partner_id")
+    summary = run.select(
+        F.concat(F.lit("monthly_report:"), F.col("partner_id").cast("string")).alias("message_id"),
+        F.lit("partner_monthly_summary").alias("template_key"),
+        F.create_map(F.lit("partner_name"), F.col("partner_name"), F.lit("month"), m,
+                     F.lit("traffic"), F.col("traffic_delivered").cast("string"),
+                     F.lit("leads"), F.col("warm_leads_sent").cast("string"),
+                     F.lit("link"), F.concat(F.lit(reporting.FORM_LINK_BASE), F.col("form_token"))).alias("data"))
+    reminders = reporting.verification_reminders(t.verification_forms, t.partners, month, as_of).join(names, "partner_id")
+    nudges = reminders.select(
+        F.concat(F.lit("verification_reminder:"), F.col("form_id").cast("string")).alias("message_id"),
+        F.lit("verification_nudge").alias("template_key"),
+        F.create_map(F.lit("partner_name"), F.col("partner_name"), F.lit("month"), m,
+                     F.lit("deadline"), F.date_format("deadline", "MMMM d, yyyy"),
+                     F.lit("link"), F.concat(F.lit(reporting.FORM_LINK_BASE), F.col("unique_token"))).alias("data"))
+    sent = payments.mark_invoices_sent_changes(t.invoices, t.payment_events)
+    issued = sent.select(
+        F.concat(F.lit("invoice:"), F.col("invoice_id").cast("string")).alias("message_id"),
+        F.lit("invoice_issued").alias("template_key"),
+        F.create_map(F.lit("invoice_number"), F.concat(F.lit("INV-"), F.col("invoice_id").cast("string")),
+                     F.lit("month"), F.date_format(F.coalesce("billing_cycle", "due_date"), "MMMM yyyy"),
+                     F.lit("amount"), F.col("amount").cast("string"),
+                     F.lit("due_date"), F.date_format("due_date", "MMMM d, yyyy")).alias("data"))
+    late = alerts.overdue_payment_alerts(t.invoices, t.partners, t.notifications, run_ts).join(
+        names, "partner_id").join(t.invoices.select(F.col("id").alias("invoice_id"), "amount", "due_date"), "invoice_id")
+    lates = late.select(
+        F.concat(F.lit("payment_late:"), F.col("invoice_id").cast("string")).alias("message_id"),
+        F.lit("payment_late").alias("template_key"),
+        F.create_map(F.lit("partner_name"), F.col("partner_name"),
+                     F.lit("invoice_number"), F.concat(F.lit("INV-"), F.col("invoice_id").cast("string")),
+                     F.lit("amount"), F.col("amount").cast("string"),
+                     F.lit("due_date"), F.date_format("due_date", "MMMM d, yyyy")).alias("data"))
+    thanks = payments.webhook_changes(t.invoices, t.payment_events).join(names, "partner_id").select(
+        F.concat(F.lit("payment_thanks:"), F.col("invoice_id").cast("string")).alias("message_id"),
+        F.lit("payment_thanks").alias("template_key"),
+        F.create_map(F.lit("partner_name"), F.col("partner_name"), F.lit("amount"), F.col("amount").cast("string"),
+                     F.lit("invoice_number"), F.concat(F.lit("INV-"), F.col("invoice_id").cast("string"))).alias("data"))
+    acks = (intake.validated_intake(t.api_requests, t.partners, t.verification_forms)
+            .filter(F.col("accepted") & (F.col("channel") == "portal"))
+            .select(F.concat(F.lit("booking_ack:"), F.col("request_id").cast("string")).alias("message_id"),
+                    F.lit("booking_ack").alias("template_key"),
+                    F.create_map(F.lit("guest_name"), F.col("guest_name"),
+                                 F.lit("retreat_date"), F.date_format("retreat_date", "MMMM d, yyyy")).alias("data")))
+    return summary.unionByName(nudges).unionByName(issued).unionByName(lates).unionByName(thanks).unionByName(acks)
+
+
+def render_templates(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                     run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    t = Ledger(spark, base)
+    return reporting.render_templates(t.email_templates, template_requests(spark, base, as_of, run_ts))
+
+
+# -- traffic import --------------------------------------------------------------------------------------------------
+
+def traffic_csv_rows(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.traffic_csv_rows(Ledger(spark, base).csv_uploads)
+
+
+def traffic_resolution(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return traffic.traffic_resolution(t.csv_uploads, t.partners)
+
+
+def traffic_upsert(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return traffic.traffic_upsert(t.csv_uploads, t.partners, t.traffic_reports)
+
+
+def traffic_import(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return traffic.traffic_import(t.csv_uploads, t.partners, t.traffic_reports)["summary"]
+
+
+# -- audit and export ------------------------------------------------------------------------------------------------
+
+def constraint_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return audit.constraint_audit({name: t.table(name) for name in audit.CONSTRAINT_AUDIT_TABLES})
+
+
+EXPORT_SCHEMA = "id bigint, partner_id bigint, amount decimal(10,2), status string, due_date date, " \
+                "billing_cycle date, days_overdue int"
+
+
+def invoice_export_csv(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                       out_dir: str | None = None) -> DataFrame:
+    """Export the invoice list with days overdue as one CSV file, and read that file back."""
+    from pyspark.sql import types as T
+    t = Ledger(spark, base)
+    rows = t.invoices.select("id", "partner_id", "amount", "status", "due_date", "billing_cycle",
+                             listings.days_overdue(as_of).alias("days_overdue"))
+    target = out_dir or sinks.work_dir(spark, "invoice-export")
+    path = sinks.export_csv(rows, target)
+    return sinks.read_csv(spark, path, T._parse_datatype_string(EXPORT_SCHEMA))
