@@ -17,6 +17,7 @@ from partner_ledger.operators import alerts, analytics, audit, billing, changes,
     reporting, traffic, verification
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
 from partner_ledger.sources import sinks
+from partner_ledger.streaming import feeds
 from partner_ledger.sources.tables import Ledger
 
 DEFAULT_MONTH = previous_month(DEFAULT_AS_OF)
@@ -487,3 +488,38 @@ def invoice_export_csv(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_
     target = out_dir or sinks.work_dir(spark, "invoice-export")
     path = sinks.export_csv(rows, target)
     return sinks.read_csv(spark, path, T._parse_datatype_string(EXPORT_SCHEMA))
+
+
+# -- streams ---------------------------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = sinks.work_dir(spark, purpose)
+    return f"{root}/state", f"{root}/checkpoint"
+
+
+def stream_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Apply PAID webhooks as payment events arrive; the result is the invoices paid by the feed."""
+    state, checkpoint = _stream_dirs(spark, "stream-payments")
+    return feeds.stream_payments(spark, base, Ledger(spark, base).invoices, state, checkpoint)
+
+
+def stream_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest booking requests as they arrive; the result is the intake log of every request."""
+    state, checkpoint = _stream_dirs(spark, "stream-bookings")
+    t = Ledger(spark, base)
+    return feeds.stream_bookings(spark, base, t.partners, t.verification_forms, state, checkpoint)
+
+
+def stream_verifications(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Process form submissions as they arrive, then bill the submitting partners."""
+    state, checkpoint = _stream_dirs(spark, "stream-verifications")
+    t = Ledger(spark, base)
+    return feeds.stream_verifications(spark, base, t.verification_forms, t.retreat_bookings, t.partners, t.invoices,
+                                      state, checkpoint, as_of, run_ts)
+
+
+def stream_traffic_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Import traffic uploads as they arrive; the result is the per-upload summary."""
+    state, checkpoint = _stream_dirs(spark, "stream-traffic")
+    return feeds.stream_traffic_uploads(spark, base, Ledger(spark, base).partners, state, checkpoint)
