@@ -523,3 +523,10 @@ def stream_traffic_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Import traffic uploads as they arrive; the result is the per-upload summary."""
     state, checkpoint = _stream_dirs(spark, "stream-traffic")
     return feeds.stream_traffic_uploads(spark, base, Ledger(spark, base).partners, state, checkpoint)
+
+
+def month_end_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                    run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The whole month-end cycle in order, reported as rows changed per step."""
+    from partner_ledger.plans import monthly
+    return monthly.month_end_close(spark, base, as_of, run_ts, form_secret(spark))
