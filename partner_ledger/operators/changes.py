@@ -547,7 +547,7 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_ro
                                   F.struct(F.lit(None).cast("timestamp_ntz").alias("received_at"),
                                            F.lit(None).cast("bigint").alias("request_id")).alias("h_seq"))
     existing = partners.select(F.col("id").alias("partner_id"), F.lit(True).alias("_exists"))
-    accepted = reqs.select("request_id", F.col("static_ok").alias("accepted"))
+    accepted = reqs.select("request_id", F.coalesce(F.col("static_ok"), F.lit(False)).alias("accepted"))
     previous = None
     for _ in range(max_rounds):
         acc = reqs.join(accepted, "request_id")
@@ -565,9 +565,10 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_ro
             "partner_id", F.col("seq").alias("_ins_seq"))
         nxt = (reqs.join(clash, "request_id", "left").join(existing, "partner_id", "left")
                .join(inserted, "partner_id", "left")
-               .select("request_id", (F.col("static_ok") & F.col("_clash").isNull()
-                                      & ((F.col("op") == "insert") | F.col("_exists").isNotNull()
-                                         | (F.col("_ins_seq") < F.col("seq")))).alias("accepted")))
+               .select("request_id", F.coalesce(
+                   F.col("static_ok") & F.col("_clash").isNull()
+                   & ((F.col("op") == "insert") | F.col("_exists").isNotNull()
+                      | F.coalesce(F.col("_ins_seq") < F.col("seq"), F.lit(False))), F.lit(False)).alias("accepted")))
         nxt = _persist(nxt, spark)
         if previous is not None:
             changed = nxt.join(previous.withColumnRenamed("accepted", "_prev"), "request_id") \
