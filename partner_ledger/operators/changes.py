@@ -424,26 +424,27 @@ def delete_partners(api_requests: DataFrame, partners: DataFrame, bookings: Data
           .join(removed_i, F.col("related_invoice_id") == F.col("_iid"), "left")
           .withColumn("_seq", earliest(F.col("_pseq"), F.col("_bseq"), F.col("_iseq"))))
 
-    def count_by_request(df: DataFrame, seq_col: str, name: str) -> DataFrame:
-        return (df.filter(F.col(seq_col).isNotNull()).groupBy(F.col(seq_col).alias("_cseq"))
-                .agg(F.count(F.lit(1)).alias(name))
-                .join(seq_to_rid, F.col("_cseq") == F.col("_rseq")).select(F.col("_rrid").alias("request_id"), name))
-
-    counts = [
-        count_by_request(b, "_seq", "bookings_removed"), count_by_request(i, "_seq", "invoices_removed"),
-        count_by_request(li.withColumnRenamed("_seq", "_lseq"), "_lseq", "line_items_removed"),
-        count_by_request(f, "_seq", "forms_removed"), count_by_request(t, "_seq", "traffic_removed"),
-        count_by_request(nt.withColumnRenamed("_seq", "_nseq"), "_nseq", "notifications_removed"),
-        count_by_request(e, "_seq", "email_log_removed"),
+    # Every removed row, tagged with what it is and the request that removed it; one aggregate counts them all.
+    removed = [
+        (b.filter(F.col("_rid").isNotNull()), "_seq", "bookings_removed"),
+        (i.filter(F.col("_rid").isNotNull()), "_seq", "invoices_removed"),
+        (li.filter(F.col("_seq").isNotNull()), "_seq", "line_items_removed"),
+        (f.filter(F.col("_rid").isNotNull()), "_seq", "forms_removed"),
+        (t.filter(F.col("_rid").isNotNull()), "_seq", "traffic_removed"),
+        (nt.filter(F.col("_seq").isNotNull()), "_seq", "notifications_removed"),
+        (e.filter(F.col("_rid").isNotNull()), "_seq", "email_log_removed"),
     ]
-    report = reqs.select("request_id", F.col("target").alias("partner_id"), "existed")
-    names = []
-    for c in counts:
-        name = c.columns[1]
-        names.append(name)
-        report = report.join(c, "request_id", "left")
+    names = [name for _, _, name in removed]
+    tagged = None
+    for df, seq_col, name in removed:
+        part = df.select(F.col(seq_col).alias("_cseq"), F.lit(name).alias("_kind"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = (tagged.groupBy("_cseq").agg(*[F.count_if(F.col("_kind") == n).alias(n) for n in names])
+              .join(seq_to_rid, F.col("_cseq") == F.col("_rseq")).select(F.col("_rrid").alias("request_id"), *names))
     zero = F.lit(0).cast("bigint")
-    report = report.select("request_id", "partner_id", "existed", *[F.coalesce(n, zero).alias(n) for n in names])
+    report = (reqs.select("request_id", F.col("target").alias("partner_id"), "existed")
+              .join(counts, "request_id", "left")
+              .select("request_id", "partner_id", "existed", *[F.coalesce(n, zero).alias(n) for n in names]))
     keep = F.col("_rid").isNull()
     return {
         "report": report,

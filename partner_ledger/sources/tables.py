@@ -117,9 +117,19 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+# File schemas already read in this process, by path: a job scans the same
+# snapshot many times, and reading footers again each time is wasted work.
+_FILE_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Typed scan of one snapshot table under ``base``."""
-    return conform(spark.read.parquet(table_path(base, name)), name)
+    path = table_path(base, name)
+    known = _FILE_SCHEMAS.get(path)
+    df = spark.read.schema(known).parquet(path) if known is not None else spark.read.parquet(path)
+    if known is None:
+        _FILE_SCHEMAS[path] = df.schema
+    return conform(df, name)
 
 
 @dataclass
