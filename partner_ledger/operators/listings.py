@@ -422,3 +422,81 @@ SELECT id, retreat_date < DATE '2026-03-10' AS has_passed,
          AS display_date
 FROM retreat_bookings
 """
+
+
+def _ranked_top(df: DataFrame, order: list[Column], limit: int) -> DataFrame:
+    """The first ``limit`` rows by ``order`` with their 1-based rank.
+
+    The limit is applied first (a top-k sort that keeps at most ``limit`` rows
+    per partition), so the ranking window only ever sees ``limit`` rows.
+    """
+    from pyspark.sql import Window
+    return df.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def notification_feed(notifications: DataFrame, partners: DataFrame, unread: bool = True,
+                      limit: int | None = None) -> DataFrame:
+    """The newest notifications (unread only, or all) with the related partner's name."""
+    limit = limit if limit is not None else (50 if unread else 100)
+    df = notifications.filter(F.col("is_read") == F.lit(False)) if unread else notifications
+    order = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
+    top = _ranked_top(df.select("id", "type", "title", "message", "is_read", "created_at", "related_partner_id"),
+                      order, limit)
+    names = partners.select(F.col("id").alias("related_partner_id"), F.col("name").alias("partner_name"))
+    return (top.join(names, "related_partner_id", "left")
+            .select("rank", "id", "type", "title", "message", "is_read", "created_at", "partner_name")
+            .orderBy("rank"))
+
+
+NOTIFICATION_FEED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n.created_at DESC NULLS FIRST, n.id DESC) AS INTEGER) AS rank, n.id, n.type,
+       n.title, n.message, n.is_read, n.created_at, p.name AS partner_name
+FROM notifications n LEFT JOIN partners p ON p.id = n.related_partner_id
+WHERE n.is_read = false
+ORDER BY n.created_at DESC NULLS FIRST, n.id DESC LIMIT 50
+"""
+
+
+def email_activity_feed(email_log: DataFrame, partners: DataFrame, limit: int = 100) -> DataFrame:
+    """The newest logged messages overall with the partner's name where known."""
+    order = [F.col("sent_at").desc_nulls_first(), F.col("id").desc()]
+    top = _ranked_top(email_log.select("id", "partner_id", "template_key", "recipient_email", "subject", "sent_at",
+                                       "status"), order, limit)
+    names = partners.select(F.col("id").alias("partner_id"), F.col("name").alias("partner_name"))
+    return (top.join(names, "partner_id", "left")
+            .select("rank", "id", "partner_id", "partner_name", "template_key", "recipient_email", "subject",
+                    "sent_at", "status")
+            .orderBy("rank"))
+
+
+EMAIL_ACTIVITY_FEED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY e.sent_at DESC NULLS FIRST, e.id DESC) AS INTEGER) AS rank, e.id, e.partner_id,
+       p.name AS partner_name, e.template_key, e.recipient_email, e.subject, e.sent_at, e.status
+FROM email_log e LEFT JOIN partners p ON p.id = e.partner_id
+ORDER BY e.sent_at DESC NULLS FIRST, e.id DESC LIMIT 100
+"""
+
+
+def partner_email_activity(email_log: DataFrame, limit: int = 50) -> DataFrame:
+    """Each partner's newest ``limit`` logged messages, ranked within the partner.
+
+    A rank filter over a window partitioned by partner lets Spark keep only
+    ``limit`` rows per partner in each task before the shuffle, so a partner
+    with a large share of the log sends at most ``limit`` rows per task.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("partner_id").orderBy(F.col("sent_at").desc_nulls_first(), F.col("id").desc())
+    return (email_log.filter(F.col("partner_id").isNotNull())
+            .select("partner_id", "id", "recipient_email", "subject", "sent_at", "status")
+            .withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= limit)
+            .select("partner_id", "rank", "id", "recipient_email", "subject", "sent_at", "status"))
+
+
+PARTNER_EMAIL_ACTIVITY_SQL = """
+SELECT partner_id, rank, id, recipient_email, subject, sent_at, status FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY partner_id ORDER BY sent_at DESC NULLS FIRST, id DESC) AS INTEGER)
+         AS rank
+  FROM email_log WHERE partner_id IS NOT NULL
+) WHERE rank <= 50
+"""

@@ -530,3 +530,19 @@ def month_end_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_
     """The whole month-end cycle in order, reported as rows changed per step."""
     from partner_ledger.plans import monthly
     return monthly.month_end_close(spark, base, as_of, run_ts, form_secret(spark))
+
+
+# -- feeds -----------------------------------------------------------------------------------------------------------
+
+def notification_feed(spark: SparkSession, base: str, unread: bool = True, limit: int | None = None) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.notification_feed(t.notifications, t.partners, unread, limit)
+
+
+def email_activity_feed(spark: SparkSession, base: str, limit: int = 100) -> DataFrame:
+    t = Ledger(spark, base)
+    return listings.email_activity_feed(t.email_log, t.partners, limit)
+
+
+def partner_email_activity(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
+    return listings.partner_email_activity(Ledger(spark, base).email_log, limit)

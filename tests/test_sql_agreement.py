@@ -37,6 +37,9 @@ CASES = {
     "notification_counts": (jobs.notification_counts, analytics.NOTIFICATION_COUNTS_SQL),
     "dashboard_overview": (jobs.dashboard_overview, analytics.DASHBOARD_OVERVIEW_SQL),
     "top_partners": (jobs.top_partners, analytics.TOP_PARTNERS_SQL),
+    "notification_feed": (jobs.notification_feed, listings.NOTIFICATION_FEED_SQL),
+    "email_activity_feed": (jobs.email_activity_feed, listings.EMAIL_ACTIVITY_FEED_SQL),
+    "partner_email_activity": (jobs.partner_email_activity, listings.PARTNER_EMAIL_ACTIVITY_SQL),
 }
 
 
@@ -46,7 +49,9 @@ def test_job_agrees_with_sql(spark, sf_dir, name):
     assert_same(job(spark, sf_dir), sf_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["booking_stats", "partner_status_overview", "invoice_details", "latest_form"])
+@pytest.mark.parametrize("name", ["booking_stats", "partner_status_overview", "invoice_details", "latest_form",
+                                  "notification_feed", "email_activity_feed", "partner_email_activity",
+                                  "top_partners"])
 def test_job_agrees_with_sql_on_odd_rows(spark, name):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
