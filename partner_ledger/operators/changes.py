@@ -455,10 +455,21 @@ def delete_partners(api_requests: DataFrame, partners: DataFrame, bookings: Data
         "verification_forms": f.filter(keep).select(*forms.columns),
         "traffic_reports": t.filter(keep).select(*traffic.columns),
         "notifications": nt.filter(F.col("_seq").isNull()).select(*notifications.columns),
-        "email_log": e.filter(keep).select(*email_log.columns),
+        "email_log": _unlink_email_log(e.filter(keep).select(*email_log.columns), removed_b, removed_i),
     }
 
 
+def _unlink_email_log(email_log: DataFrame, removed_bookings: DataFrame, removed_invoices: DataFrame) -> DataFrame:
+    """Other partners' log rows keep their row but lose links to removed bookings and invoices."""
+    gone_b = removed_bookings.select(F.col("_bid").alias("related_booking_id"), F.lit(True).alias("_gb"))
+    gone_i = removed_invoices.select(F.col("_iid").alias("related_invoice_id"), F.lit(True).alias("_gi"))
+    j = email_log.join(gone_b, "related_booking_id", "left").join(gone_i, "related_invoice_id", "left")
+    return j.select(*[
+        F.when(F.col("_gb"), F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c) if c == "related_booking_id" else
+        F.when(F.col("_gi"), F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c) if c == "related_invoice_id" else
+        F.col(c) for c in email_log.columns])
+
+
 DELETE_PARTNERS_SQL = """
 WITH r AS (
   SELECT DISTINCT ON (request_id) request_id, received_at,

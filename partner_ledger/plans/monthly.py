@@ -97,3 +97,170 @@ def month_end_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_
     for r in report[1:]:
         result = result.unionByName(r)
     return result.orderBy("order").drop("order")
+
+
+# -- committed runs of the other monthly and daily jobs --------------------------------------------------------------
+
+def _ledger(spark: SparkSession, source: str | Ledger) -> Ledger:
+    return source if isinstance(source, Ledger) else Ledger(spark, source)
+
+
+def append_with_ids(existing: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
+    """``existing`` plus ``new_rows`` given ids above every existing id (``key`` unique among new rows)."""
+    fresh = billing.assign_new_ids(new_rows, existing, key)
+    return existing.unionByName(fresh.select(*existing.columns))
+
+
+def run_payments(spark: SparkSession, source: str | Ledger, out_dir: str,
+                 run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Apply webhooks, polls and receipts; commit invoices, Invoice Paid notifications for polls, and the outbox."""
+    t = _ledger(spark, source)
+    hooks = payments.webhook_changes(t.invoices, t.payment_events)
+    invoices = payments.apply_paid(t.invoices, hooks, run_ts)
+    polled = payments.poll_reconcile(invoices, t.payment_events).filter("paid")
+    invoices = payments.apply_paid(invoices, polled.select(
+        "invoice_id", F.lit(run_ts).cast("timestamp_ntz").alias("paid_date")), run_ts)
+    sent = payments.mark_invoices_sent_changes(invoices, t.payment_events)
+    invoices = _persist(payments.apply_sent(invoices, sent, run_ts), spark)
+    paid_notes = reporting.event_notifications(
+        polled.limit(0).select(F.col("invoice_id").alias("id"), "partner_id", "amount"),
+        polled.select("invoice_id", "partner_id", "amount"),
+        spark.createDataFrame([], "id bigint, partner_id bigint, retreat_date date, created_at timestamp_ntz"),
+        t.partners, run_ts)
+    notifications = append_with_ids(t.notifications, _as_notifications(paid_notes, "related_invoice_id"),
+                                    "_key")
+    outbox = reporting.invoice_messages(sent, t.partners)
+    return sinks.commit_snapshot({"invoices": invoices, "notifications": notifications, "outbox": outbox},
+                                 out_dir, run_ts)
+
+
+def _as_notifications(rows: DataFrame, key_col: str) -> DataFrame:
+    return rows.select("type", "title", "message", "related_partner_id", "related_booking_id", "related_invoice_id",
+                       "is_read", "created_at", F.lit(None).cast("timestamp_ntz").alias("read_at"),
+                       F.col(key_col).alias("_key"))
+
+
+def run_alerts(spark: SparkSession, source: str | Ledger, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+               rules: Rules = DEFAULT_RULES) -> str:
+    """Raise the day's alerts and append them to notifications (a rerun the same day raises nothing)."""
+    t = _ledger(spark, source)
+    raised = alerts.daily_alerts(t.verification_forms, t.invoices, t.partners, t.notifications, run_ts, rules)
+    keyed = raised.withColumn("_key", F.when(F.col("related_invoice_id").isNull(), F.col("related_partner_id") * 2)
+                              .otherwise(F.col("related_invoice_id") * 2 + 1))
+    return sinks.commit_snapshot({"notifications": append_with_ids(t.notifications, keyed, "_key")}, out_dir, run_ts)
+
+
+def run_intake(spark: SparkSession, source: str | Ledger, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Ingest booking requests; commit bookings, portal notifications and the intake log."""
+    from partner_ledger.operators import intake
+    from partner_ledger.sources.tables import path_exists, table_path
+    t = _ledger(spark, source)
+    log_path = table_path(t.base, "intake_log")
+    previous = spark.read.parquet(log_path) if path_exists(spark, log_path) else None
+    ch = intake.intake_changes(t.api_requests, t.partners, t.verification_forms, t.retreat_bookings,
+                               t.notifications, previous)
+    notes = ch["new_notifications"].withColumn("_key", F.col("related_booking_id"))
+    log = ch["intake_log"] if previous is None else previous.unionByName(ch["intake_log"])
+    return sinks.commit_snapshot({
+        "retreat_bookings": ch["retreat_bookings"],
+        "notifications": append_with_ids(t.notifications, notes, "_key"),
+        "intake_log": log,
+    }, out_dir, run_ts)
+
+
+def run_verification(spark: SparkSession, source: str | Ledger, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                     run_ts: dt.datetime = DEFAULT_RUN_TS, rules: Rules = DEFAULT_RULES) -> tuple[str, str]:
+    """Apply submissions (first commit), then invoice the submitting partners (second commit).
+
+    The billing commit reads the verification commit, so a billing failure leaves the verification in place.
+    """
+    t = _ledger(spark, source)
+    ch = verification.apply_to_snapshots(t.api_requests, t.verification_forms, t.retreat_bookings)
+    verified_dir = sinks.commit_snapshot({
+        "retreat_bookings": ch["retreat_bookings"], "verification_forms": ch["verification_forms"],
+        "submission_outcomes": ch["submission_outcomes"], "submitting_partners": ch["submitting_partners"],
+    }, f"{out_dir}/verification", run_ts)
+    v = Ledger(spark, verified_dir, fallback=t.base)
+    submitting = spark.read.parquet(f"{verified_dir}/submitting_partners.parquet").select(F.col("partner_id").alias("id"))
+    billed = billing.invoicing_changes(v.retreat_bookings, v.partners.join(submitting, "id", "left_semi"),
+                                       v.invoices, v.invoice_line_items, as_of, run_ts, rules)
+    billing_dir = sinks.commit_snapshot({
+        "retreat_bookings": billed["retreat_bookings"], "invoices": billed["invoices"],
+        "invoice_line_items": billed["invoice_line_items"], "invoicing_outcomes": billed["outcomes"],
+    }, f"{out_dir}/billing", run_ts)
+    return verified_dir, billing_dir
+
+
+def run_reports(spark: SparkSession, source: str | Ledger, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                run_ts: dt.datetime = DEFAULT_RUN_TS, secret: str = "development-only-form-secret") -> str:
+    """Issue missing forms, queue one report per partner, log the messages (a rerun issues no second form)."""
+    t = _ledger(spark, source)
+    month = previous_month(as_of)
+    issued = reporting.issue_forms(t.partners, t.retreat_bookings, t.verification_forms, month, as_of, run_ts, secret)
+    forms = _persist(t.verification_forms.unionByName(reporting.new_form_rows(issued, t.verification_forms)), spark)
+    run = reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, forms, month, as_of, run_ts, secret)
+    reports = reporting.monthly_reports(t.partners, t.traffic_reports, t.retreat_bookings, month, as_of)
+    outbox = reporting.report_messages(reports, run, t.partners, month)
+    return sinks.commit_snapshot({"verification_forms": forms, "report_run": run, "outbox": outbox,
+                                  "email_log": _log_messages(t.email_log, outbox, "partner_monthly_summary", run_ts)},
+                                 out_dir, run_ts)
+
+
+def run_reminders(spark: SparkSession, source: str | Ledger, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                  run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Remind partners with unreturned forms for the month and mark those forms overdue."""
+    t = _ledger(spark, source)
+    month = previous_month(as_of)
+    reminders = reporting.verification_reminders(t.verification_forms, t.partners, month, as_of)
+    outbox = reporting.reminder_messages(reminders, t.partners, month)
+    return sinks.commit_snapshot({
+        "verification_forms": reporting.mark_forms_overdue(t.verification_forms, reminders, run_ts),
+        "outbox": outbox, "email_log": _log_messages(t.email_log, outbox, "verification_nudge", run_ts),
+    }, out_dir, run_ts)
+
+
+def _log_messages(email_log: DataFrame, outbox: DataFrame, template_key: str, run_ts: dt.datetime) -> DataFrame:
+    rows = outbox.select(
+        "partner_id", F.lit(template_key).alias("template_key"), "recipient_email", "subject",
+        F.lit(run_ts).cast("timestamp_ntz").alias("sent_at"), F.lit("sent").alias("status"),
+        F.lit(None).cast("string").alias("error_message"), F.lit(None).cast("bigint").alias("related_booking_id"),
+        F.when(F.col("kind") == "invoice", F.col("ref_id")).cast("bigint").alias("related_invoice_id"),
+        F.col("ref_id").alias("_key"))
+    return append_with_ids(email_log, rows, "_key")
+
+
+def run_traffic_import(spark: SparkSession, source: str | Ledger, out_dir: str,
+                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Import every upload; commit traffic, rejected rows and the upload history."""
+    t = _ledger(spark, source)
+    ch = traffic.traffic_import(t.csv_uploads, t.partners, t.traffic_reports)
+    return sinks.commit_snapshot({"traffic_reports": ch["traffic_reports"], "traffic_rejects": ch["rejected_rows"],
+                                  "upload_history": ch["upload_history"], "upload_summary": ch["summary"]},
+                                 out_dir, run_ts)
+
+
+def run_request_changes(spark: SparkSession, source: str | Ledger, out_dir: str,
+                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Apply the admin request log: partner upserts then deletions, booking edits and deletions, notes,
+    notification read state and template patches; commit every changed snapshot."""
+    from partner_ledger.operators import changes
+    t = _ledger(spark, source)
+    partners = _persist(changes.upsert_partners_snapshot(t.api_requests, t.partners), spark)
+    bookings = _persist(changes.update_bookings_snapshot(t.api_requests, t.retreat_bookings), spark)
+    removed_b = changes.delete_bookings(t.api_requests, t.retreat_bookings, t.invoice_line_items, t.notifications,
+                                        t.email_log)
+    notifications = changes.update_notifications(t.api_requests, removed_b["notifications"])
+    notifications = removed_b["notifications"].drop("is_read").join(notifications, "id").select(
+        *t.notifications.columns)
+    removed_p = changes.delete_partners(t.api_requests, partners, bookings, t.invoices,
+                                        removed_b["invoice_line_items"], t.verification_forms, t.traffic_reports,
+                                        notifications, removed_b["email_log"])
+    return sinks.commit_snapshot({
+        "partners": removed_p["partners"], "retreat_bookings": removed_p["retreat_bookings"],
+        "invoices": removed_p["invoices"], "invoice_line_items": removed_p["invoice_line_items"],
+        "verification_forms": removed_p["verification_forms"], "traffic_reports": removed_p["traffic_reports"],
+        "notifications": removed_p["notifications"], "email_log": removed_p["email_log"],
+        "notes": changes.surviving_notes(t.api_requests, t.partners),
+        "email_templates": changes.patch_templates_full(t.api_requests, t.email_templates),
+        "partner_deletions": removed_p["report"], "booking_deletions": removed_b["report"],
+    }, out_dir, run_ts)

@@ -67,6 +67,10 @@ def request_log(api_requests: DataFrame, routes: tuple[str, ...] | None = None)
     them may stand for it.
     """
     df = api_requests.select("request_id", "received_at", "method", "path", "body")
+    if routes is not None:
+        # A plain predicate on the method reaches the Parquet scan; the route regexes cannot.
+        methods = sorted({method for route, method, _, _ in ROUTES if route in routes})
+        df = df.filter(F.col("method").isin(methods))
     df = df.withColumn("route", _route_column())
     if routes is not None:
         df = df.filter(F.col("route").isin(list(routes)))

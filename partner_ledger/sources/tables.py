@@ -117,6 +117,12 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 # File schemas already read in this process, by path: a job scans the same
 # snapshot many times, and reading footers again each time is wasted work.
 _FILE_SCHEMAS: dict[str, T.StructType] = {}
@@ -142,13 +148,19 @@ class Ledger:
 
     spark: SparkSession
     base: str
+    # Folder holding the tables a run did not change; a committed run folder
+    # holds only the tables it changed, so it is read over its input.
+    fallback: str | None = None
 
     def __post_init__(self):
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = load_table(self.spark, self.base, name)
+            base = self.base
+            if self.fallback is not None and not path_exists(self.spark, table_path(self.base, name)):
+                base = self.fallback
+            self._cache[name] = load_table(self.spark, base, name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
