@@ -520,13 +520,17 @@ def _partner_requests(api_requests: DataFrame) -> DataFrame:
                   & (flat_t.isNull() | (flat_t.rlike(PLAIN_NUMBER_PATTERN) & flat.isNotNull())))
     names_ok = F.when(insert, F.coalesce((name != "") & (email != ""), F.lit(False))) \
         .otherwise(name.isNotNull() & email.isNotNull())
-    static_ok = (is_object() & names_ok & numbers_ok
-                 & (ctype.isNull() | F.coalesce(ctype.isin(*COMMISSION_TYPES), F.lit(False))))
+    type_ok = ctype.isNull() | F.coalesce(ctype.isin(*COMMISSION_TYPES), F.lit(False))
+    static_ok = is_object() & names_ok & numbers_ok & type_ok
+    static_reason = (F.when(~is_object(), F.lit("body is not a JSON object"))
+                     .when(~F.coalesce(names_ok, F.lit(False)), F.lit("name and email are required"))
+                     .when(~F.coalesce(numbers_ok, F.lit(False)), F.lit("rate or amount is not a number"))
+                     .when(~type_ok, F.lit("commission_type is not valid")))
     return req.select(
         "request_id", "received_at", "seq",
         F.when(insert, F.lit("insert")).otherwise(F.lit("update")).alias("op"),
         F.when(insert, F.col("request_id")).otherwise(F.col("param_id")).alias("partner_id"),
-        static_ok.alias("static_ok"), name.alias("name"), email.alias("email"),
+        static_ok.alias("static_ok"), static_reason.alias("static_reason"), name.alias("name"), email.alias("email"),
         field("contact_info").alias("contact_info"),
         F.when(insert, F.coalesce(rate, F.lit("15.00").cast("decimal(5,2)"))).otherwise(rate).alias("commission_rate"),
         F.when(insert, F.coalesce(ctype, F.lit("percentage"))).otherwise(ctype).alias("commission_type"),
@@ -563,16 +567,7 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_ro
     previous = None
     for _ in range(max_rounds):
         acc = reqs.join(accepted, "request_id")
-        events = base_events.unionByName(acc.filter("accepted").select(
-            F.col("partner_id").alias("h_pid"), F.col("email").alias("h_email"), F.col("seq").alias("h_seq")))
-        # Each email-setting event holds its email until the partner's next event.
-        from pyspark.sql import Window
-        w = Window.partitionBy("h_pid").orderBy(F.col("h_seq").asc_nulls_first())
-        spans = events.withColumn("h_until", F.lead("h_seq").over(w))
-        before = F.col("h_seq.received_at").isNull() | (F.col("h_seq") < F.col("seq"))
-        active = F.col("h_until").isNull() | (F.col("h_until") >= F.col("seq"))
-        clash = (reqs.join(spans, (F.col("email") == F.col("h_email")) & (F.col("partner_id") != F.col("h_pid")))
-                 .filter(before & active).select("request_id").distinct().withColumn("_clash", F.lit(True)))
+        clash = _email_clashes(reqs, acc, base_events)
         inserted = acc.filter(F.col("accepted") & (F.col("op") == "insert")).select(
             "partner_id", F.col("seq").alias("_ins_seq"))
         nxt = (reqs.join(clash, "request_id", "left").join(existing, "partner_id", "left")
@@ -589,7 +584,31 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_ro
                 break
         previous = nxt
         accepted = nxt
-    return reqs.join(accepted, "request_id").drop("static_ok")
+    out = reqs.join(accepted, "request_id")
+    reason = (F.when(F.col("accepted"), F.lit(None).cast("string"))
+              .when(F.col("static_reason").isNotNull(), F.col("static_reason"))
+              .when(F.col("_clash").isNotNull(), F.lit("email belongs to another partner"))
+              .otherwise(F.lit("unknown partner id")))
+    return (out.join(_email_clashes(reqs, out, base_events), "request_id", "left")
+            .withColumn("reject_reason", reason).drop("static_ok", "static_reason", "_clash"))
+
+
+def _email_clashes(reqs: DataFrame, acc: DataFrame, base_events: DataFrame) -> DataFrame:
+    """Requests whose email another partner holds at that moment.
+
+    Holders are the stored partners and the accepted requests in ``acc``; each
+    email-setting event holds its email until the same partner's next event.
+    """
+    from pyspark.sql import Window
+    events = base_events.unionByName(acc.filter("accepted").select(
+        F.col("partner_id").alias("h_pid"), F.col("email").alias("h_email"), F.col("seq").alias("h_seq")))
+    w = Window.partitionBy("h_pid").orderBy(F.col("h_seq").asc_nulls_first())
+    spans = events.withColumn("h_until", F.lead("h_seq").over(w))
+    before = F.col("h_seq.received_at").isNull() | (F.col("h_seq") < F.col("seq"))
+    active = F.col("h_until").isNull() | (F.col("h_until") >= F.col("seq"))
+    return (reqs.select("request_id", "email", "partner_id", "seq")
+            .join(spans, (F.col("email") == F.col("h_email")) & (F.col("partner_id") != F.col("h_pid")))
+            .filter(before & active).select("request_id").distinct().withColumn("_clash", F.lit(True)))
 
 
 def upsert_partners(api_requests: DataFrame, partners: DataFrame) -> DataFrame:

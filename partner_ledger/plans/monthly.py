@@ -21,19 +21,26 @@ from partner_ledger.sources import sinks
 from partner_ledger.sources.tables import Ledger
 
 
-def run_invoicing(spark: SparkSession, base: str, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                   run_ts: dt.datetime = DEFAULT_RUN_TS, rules: Rules = DEFAULT_RULES) -> str:
-    """Invoice every partner for the next cycle and commit bookings, invoices, line items and documents."""
-    t = Ledger(spark, base)
+    """Invoice every partner for the next cycle and commit bookings, invoices, line items, documents and
+    Invoice Created notifications together."""
+    t = _ledger(spark, source)
     ch = billing.invoicing_changes(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items, as_of, run_ts,
                                    rules)
     invoices = _persist(ch["invoices"], spark)
     lines = _persist(ch["invoice_line_items"], spark)
     new_ids = ch["new_invoices"].select("id")
     docs = payments.invoice_documents(invoices.join(new_ids, "id", "left_semi"), lines, t.partners, rules)
+    created = reporting.event_notifications(
+        ch["new_invoices"].select("id", "partner_id", "amount"),
+        spark.createDataFrame([], "invoice_id bigint, partner_id bigint, amount decimal(10,2)"),
+        spark.createDataFrame([], "id bigint, partner_id bigint, retreat_date date, created_at timestamp_ntz"),
+        t.partners, run_ts)
+    notifications = append_with_ids(t.notifications, _as_notifications(created, "related_invoice_id"), "_key")
     return sinks.commit_snapshot({
         "retreat_bookings": ch["retreat_bookings"], "invoices": invoices, "invoice_line_items": lines,
-        "invoicing_outcomes": ch["outcomes"], "invoice_documents": docs,
+        "invoicing_outcomes": ch["outcomes"], "invoice_documents": docs, "notifications": notifications,
     }, out_dir, run_ts)
 
 
@@ -130,8 +137,14 @@ def run_payments(spark: SparkSession, source: str | Ledger, out_dir: str,
     notifications = append_with_ids(t.notifications, _as_notifications(paid_notes, "related_invoice_id"),
                                     "_key")
     outbox = reporting.invoice_messages(sent, t.partners)
-    return sinks.commit_snapshot({"invoices": invoices, "notifications": notifications, "outbox": outbox},
-                                 out_dir, run_ts)
+    worklist = payments.poll_reconcile(payments.apply_paid(t.invoices, hooks, run_ts), t.payment_events)
+    summary = worklist.agg(F.count(F.lit(1)).alias("checked"), F.count_if("paid").alias("paid"),
+                           F.count_if(~F.col("paid")).alias("still_pending")).crossJoin(
+        hooks.agg(F.count(F.lit(1)).alias("paid_by_webhook"))).crossJoin(
+        sent.agg(F.count(F.lit(1)).alias("marked_sent")))
+    return sinks.commit_snapshot({"invoices": invoices, "notifications": notifications, "outbox": outbox,
+                                  "email_log": _log_messages(t.email_log, outbox, "invoice_issued", run_ts),
+                                  "payment_summary": summary}, out_dir, run_ts)
 
 
 def _as_notifications(rows: DataFrame, key_col: str) -> DataFrame:
@@ -201,7 +214,10 @@ def run_reports(spark: SparkSession, source: str | Ledger, out_dir: str, as_of:
     run = reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, forms, month, as_of, run_ts, secret)
     reports = reporting.monthly_reports(t.partners, t.traffic_reports, t.retreat_bookings, month, as_of)
     outbox = reporting.report_messages(reports, run, t.partners, month)
+    summary = run.agg(F.count(F.lit(1)).alias("partners"), F.count(F.lit(1)).alias("successful"),
+                      F.lit(0).cast("bigint").alias("failed"), F.count_if("new_form").alias("forms_issued"))
     return sinks.commit_snapshot({"verification_forms": forms, "report_run": run, "outbox": outbox,
+                                  "run_summary": summary,
                                   "email_log": _log_messages(t.email_log, outbox, "partner_monthly_summary", run_ts)},
                                  out_dir, run_ts)
 
@@ -263,4 +279,6 @@ def run_request_changes(spark: SparkSession, source: str | Ledger, out_dir: str,
         "notes": changes.surviving_notes(t.api_requests, t.partners),
         "email_templates": changes.patch_templates_full(t.api_requests, t.email_templates),
         "partner_deletions": removed_p["report"], "booking_deletions": removed_b["report"],
+        "partner_rejects": changes.partner_upsert_outcomes(t.api_requests, t.partners)
+        .filter(~F.col("accepted")).select("request_id", "op", "partner_id", "reject_reason"),
     }, out_dir, run_ts)

@@ -74,3 +74,27 @@ def test_verification_then_billing_commits(spark, sf_dir, tmp_path):
     b = Ledger(spark, billed, fallback=sf_dir)
     lines = b.invoice_line_items
     assert lines.count() == lines.select("invoice_id", "booking_id").distinct().count()
+
+
+def test_invoice_export_round_trip(spark, sf_dir, tmp_path):
+    import glob
+    from partner_ledger.plans import jobs
+    out = str(tmp_path / "export")
+    back = jobs.invoice_export_csv(spark, sf_dir, out_dir=out)
+    files = glob.glob(out + "/*.csv")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        assert fh.readline().strip() == "id,partner_id,amount,status,due_date,billing_cycle,days_overdue"
+    want = jobs.invoice_aging(spark, sf_dir).select("id", "days_overdue")
+    assert sorted(back.select("id", "days_overdue").collect()) == sorted(want.collect())
+    src = Ledger(spark, sf_dir).invoices.select("id", "partner_id", "amount", "status", "due_date", "billing_cycle")
+    assert sorted(back.drop("days_overdue").collect()) == sorted(src.collect())
+
+
+def test_invoicing_commit_raises_invoice_created(spark, small_dir, tmp_path):
+    out = monthly.run_invoicing(spark, small_dir, str(tmp_path / "inv"))
+    t = Ledger(spark, out, fallback=small_dir)
+    created = t.notifications.filter("title = 'Invoice Created'").count() - \
+        Ledger(spark, small_dir).notifications.filter("title = 'Invoice Created'").count()
+    assert created == spark.read.parquet(out + "/invoicing_outcomes.parquet").filter("outcome = 'invoiced'").count()
+    assert t.notifications.count() == t.notifications.select("id").distinct().count()

@@ -87,10 +87,7 @@ def test_committed_invoicing_rerun_adds_nothing(spark, small_dir, tmp_path):
     assert created == sum(1 for r in spark.read.parquet(first + "/invoicing_outcomes.parquet").collect()
                           if r.outcome == "invoiced")
     assert "invoiced" in outcomes
-    for name in ("partners", "verification_forms", "traffic_reports", "notifications", "email_templates",
-                 "email_log", "csv_uploads", "payment_events", "api_requests"):
-        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(f"{first}/{name}.parquet")
-    second = monthly.run_invoicing(spark, first, str(tmp_path / "run2"))
+    second = monthly.run_invoicing(spark, Ledger(spark, first, fallback=small_dir), str(tmp_path / "run2"))
     again = spark.read.parquet(second + "/invoicing_outcomes.parquet")
     assert again.filter("outcome = 'invoiced'").count() == 0
     assert Ledger(spark, second).invoices.count() == t.invoices.count()
