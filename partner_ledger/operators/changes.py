@@ -636,3 +636,41 @@ def upsert_partners_snapshot(api_requests: DataFrame, partners: DataFrame) -> Da
         else:
             cols.append(F.col(c))
     return merged.select(*cols)
+
+
+# -- generic appends -------------------------------------------------------------------------------------------------
+
+
+def insert_if_absent(target: DataFrame, rows: DataFrame, key: list[str] | str) -> DataFrame:
+    """Idempotent load: add ``rows`` whose key is not in ``target``; existing keys win.
+
+    Repeated keys among the new rows keep one row (the least by all columns, so
+    the choice does not depend on partitioning). Loading the same rows twice adds
+    nothing the second time.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    fresh = rows.select(*target.columns).join(target.select(*keys), keys, "left_anti")
+    others = [c for c in target.columns if c not in keys]
+    if others:
+        fresh = (fresh.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row"))
+                 .select(*keys, *[F.col("_row." + c).alias(c) for c in others]))
+    else:
+        fresh = fresh.distinct()
+    return target.unionByName(fresh.select(*target.columns))
+
+
+def log_email_activity(email_log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Append delivery results to the email log; a missing status is recorded as 'sent'.
+
+    ``deliveries`` carries the log's columns except ``id`` (missing ones are
+    null). New ids are the current maximum plus Spark's partition-based unique
+    id, so numbering needs no global sort.
+    """
+    present = set(deliveries.columns)
+    cols = [F.col(c) if c in present else F.lit(None).cast(email_log.schema[c].dataType).alias(c)
+            for c in email_log.columns if c != "id"]
+    rows = deliveries.select(*cols).withColumn("status", F.coalesce("status", F.lit("sent")))
+    top = email_log.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_max_id"))
+    new = rows.crossJoin(F.broadcast(top)).withColumn(
+        "id", F.col("_max_id") + F.monotonically_increasing_id() + 1).drop("_max_id")
+    return email_log.unionByName(new.select(*email_log.columns))
