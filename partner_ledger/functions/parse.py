@@ -23,11 +23,11 @@ def leading_int_text(value: Column) -> Column:
 
 
 def leading_int(value: Column) -> Column:
-    """Leading integer as int: '12abc' is 12, '1,250' is 1, '3.9' is 3, blank is 0.
+    """Leading integer as int: '12abc' is 12, '1,250' is 1, '3.9' is 3, blank or missing is 0.
 
     A value whose leading integer does not fit an int gives null.
     """
-    text = leading_int_text(value)
+    text = F.coalesce(leading_int_text(value), F.lit(""))
     return F.when(text == "", F.lit(0)).otherwise(_try_int(text))
 
 
@@ -37,7 +37,7 @@ def _try_int(text: Column) -> Column:
 
 def leading_int_in_range(value: Column) -> Column:
     """False when the value's leading integer lies outside the int range."""
-    text = leading_int_text(value)
+    text = F.coalesce(leading_int_text(value), F.lit(""))
     return (text == "") | _try_int(text).isNotNull()
 
 

@@ -71,8 +71,8 @@ def _brute_force_rows(base):
         for n, row in enumerate(parsed[1:], start=1):
             def cell(i, row=row):
                 return row[i].strip() if i < len(row) else None
-            t, t_ok = _leading_int(cell(it)) if cell(it) is not None else (None, True)
-            w, w_ok = _leading_int(cell(il)) if cell(il) is not None else (None, True)
+            t, t_ok = _leading_int(cell(it) or "")
+            w, w_ok = _leading_int(cell(il) or "")
             out.append((upload_id, n, cell(ie), t, w, t_ok and w_ok))
     return sorted(out, key=repr)
 
