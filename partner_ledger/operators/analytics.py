@@ -304,9 +304,12 @@ SELECT status, count(*) AS count, CAST(sum(amount) AS DECIMAL(20,2)) AS total_am
 
 def invoice_summary(invoices: DataFrame, partners: DataFrame, line_items: DataFrame) -> DataFrame:
     """Consolidated invoices with partner, line count and sorted distinct guest names."""
-    lines = line_items.groupBy("invoice_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.array_join(F.array_sort(F.collect_set("guest_name")), ", ").alias("guest_names"))
+    # Names are de-duplicated by a parallel distinct before they are gathered per invoice.
+    names = (line_items.select("invoice_id", "guest_name").filter(F.col("guest_name").isNotNull()).distinct()
+             .groupBy("invoice_id").agg(F.array_join(F.array_sort(F.collect_list("guest_name")), ", ")
+                                        .alias("guest_names")))
+    lines = line_items.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("line_count")).join(
+        names, "invoice_id", "left")
     return (invoices.filter(F.col("billing_cycle").isNotNull())
             .select(F.col("id").alias("invoice_id"), "partner_id", "billing_cycle", "amount", "status", "due_date")
             .join(partners.select(F.col("id").alias("partner_id"), F.col("name").alias("partner_name"),
@@ -364,33 +367,29 @@ def partner_profiles(partners: DataFrame, bookings: DataFrame, invoices: DataFra
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per partner, one nested profile with its bookings and invoices.
 
-    Arrays are sorted by a leading key struct and the key is then dropped, so
-    the order is built into the aggregate instead of a separate per-partner sort.
+    Both arrays are built by ``ordered_arrays``: sorted per partner and month
+    first, then concatenated, so a partner with a large share of the bookings
+    does not sort them all in one task.
     """
-    day = F.datediff(F.col("retreat_date"), F.lit("1970-01-01").cast("date"))
-    bk = bookings.select(
-        "partner_id",
-        F.struct(F.struct((-day).alias("k1"), F.col("id").alias("k2")).alias("k"),
-                 F.struct(F.col("id"), "guest_name", "retreat_date", "status", shown_revenue().alias("shown_revenue"),
-                          booking_severity().alias("severity")).alias("v")).alias("e"))
-    b = bk.groupBy("partner_id").agg(F.sort_array(F.collect_list("e")).alias("b"))
-    created = F.coalesce(-F.unix_micros(F.col("created_at").cast("timestamp")), F.lit(2 ** 62).cast("bigint"))
-    iv = invoices.select(
-        "partner_id",
-        F.struct(F.struct(created.alias("k1"), F.col("id").alias("k2")).alias("k"),
-                 F.struct("id", "amount", "status", "due_date", days_overdue(as_of).alias("days_overdue"),
-                          invoice_severity(as_of).alias("severity")).alias("v")).alias("e"))
-    i = iv.groupBy("partner_id").agg(F.sort_array(F.collect_list("e")).alias("i"))
-    empty_b = F.array().cast(b.schema["b"].dataType)
-    empty_i = F.array().cast(i.schema["i"].dataType)
+    from partner_ledger.operators.nesting import ordered_arrays
+    b = ordered_arrays(bookings, "partner_id", "retreat_date", "id",
+                       F.struct(F.col("id"), "guest_name", "retreat_date", "status",
+                                shown_revenue().alias("shown_revenue"), booking_severity().alias("severity")),
+                       "bookings", descending=True)
+    i = ordered_arrays(invoices, "partner_id", "created_at", "id",
+                       F.struct("id", "amount", "status", "due_date", days_overdue(as_of).alias("days_overdue"),
+                                invoice_severity(as_of).alias("severity")),
+                       "invoices", descending=True)
+    empty_b = F.array().cast(b.schema["bookings"].dataType)
+    empty_i = F.array().cast(i.schema["invoices"].dataType)
     return (partners.select(F.col("id").alias("partner_id"), "name",
                             F.coalesce("commission_rate", F.lit(rules.default_commission_rate))
                             .cast("decimal(5,2)").alias("rate"),
                             F.coalesce("commission_type", F.lit("percentage")).alias("type"), "flat_rate_amount")
             .join(b, "partner_id", "left").join(i, "partner_id", "left")
             .select("partner_id", "name", "rate", "type", "flat_rate_amount",
-                    F.transform(F.coalesce("b", empty_b), lambda e: e["v"]).alias("bookings"),
-                    F.transform(F.coalesce("i", empty_i), lambda e: e["v"]).alias("invoices"))
+                    F.coalesce("bookings", empty_b).alias("bookings"),
+                    F.coalesce("invoices", empty_i).alias("invoices"))
             .withColumn("booking_count", F.size("bookings"))
             .withColumn("invoice_count", F.size("invoices")))
 

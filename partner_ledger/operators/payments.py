@@ -157,15 +157,13 @@ def invoice_documents(invoices: DataFrame, line_items: DataFrame, partners: Data
         F.concat(F.lit("Flat rate: $"), two_decimals(F.col("flat_rate_amount"))),
     ).otherwise(F.concat(two_decimals(F.coalesce("commission_rate", F.lit(rules.default_commission_rate))),
                          F.lit("% of $"), two_decimals(F.col("revenue"))))
-    items = line_items.select(
-        "invoice_id",
-        F.struct(F.struct("retreat_date", "booking_id").alias("k"),
-                 F.struct(F.concat(F.lit("Retreat - "), F.col("guest_name")).alias("name"),
-                          F.lit("1").alias("quantity"), two_decimals(F.col("line_item_amount")).alias("value"))
-                 .alias("item"),
-                 F.concat(F.col("guest_name"), F.lit(" on "), iso_date(F.col("retreat_date")), F.lit(": "),
-                          described).alias("text")).alias("e"))
-    per_invoice = items.groupBy("invoice_id").agg(F.sort_array(F.collect_list("e")).alias("es"))
+    from partner_ledger.operators.nesting import ordered_arrays
+    entry = F.struct(
+        F.struct(F.concat(F.lit("Retreat - "), F.col("guest_name")).alias("name"), F.lit("1").alias("quantity"),
+                 two_decimals(F.col("line_item_amount")).alias("value")).alias("item"),
+        F.concat(F.col("guest_name"), F.lit(" on "), iso_date(F.col("retreat_date")), F.lit(": "),
+                 described).alias("text"))
+    per_invoice = ordered_arrays(line_items, "invoice_id", "retreat_date", "booking_id", entry, "es")
     head = (invoices.filter(F.col("billing_cycle").isNotNull() & (F.col("status") == "pending"))
             .select(F.col("id").alias("invoice_id"), "partner_id", "created_at", "due_date", "billing_cycle", "amount"))
     people = partners.select(F.col("id").alias("partner_id"), F.col("name").alias("recipient_name"),

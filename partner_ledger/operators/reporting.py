@@ -30,18 +30,13 @@ FORM_LINK_BASE = "https://partners.example.com/verification/"
 
 def _open_bookings(bookings: DataFrame, as_of: dt.date) -> DataFrame:
     """Per partner: upcoming and to-verify booking arrays, ordered by date then id."""
+    from partner_ledger.operators.nesting import ordered_arrays
     a = lit_date(as_of)
-    item = F.struct("retreat_date", "id", "guest_name", "expected_net_revenue")
+    item = F.struct("id", "guest_name", "retreat_date", "expected_net_revenue")
     sched = bookings.filter(F.col("status") == "scheduled")
-    grouped = sched.groupBy("partner_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("retreat_date") > a, item))).alias("_up"),
-        F.sort_array(F.collect_list(F.when(F.col("retreat_date") <= a, item))).alias("_tv"))
-
-    def reorder(c: str) -> Column:
-        return F.transform(F.col(c), lambda e: F.struct(e["id"].alias("id"), e["guest_name"].alias("guest_name"),
-                                                        e["retreat_date"].alias("retreat_date"),
-                                                        e["expected_net_revenue"].alias("expected_net_revenue")))
-    return grouped.select("partner_id", reorder("_up").alias("upcoming"), reorder("_tv").alias("to_verify"))
+    up = ordered_arrays(sched, "partner_id", "retreat_date", "id", item, "upcoming", keep=F.col("retreat_date") > a)
+    tv = ordered_arrays(sched, "partner_id", "retreat_date", "id", item, "to_verify", keep=F.col("retreat_date") <= a)
+    return up.join(tv, "partner_id", "full")
 
 
 def monthly_reports(partners: DataFrame, traffic: DataFrame, bookings: DataFrame, month: dt.date,
@@ -63,8 +58,9 @@ def form_token(secret: str, partner_id: Column, month: Column) -> Column:
 
 
 def _to_verify_ids(bookings: DataFrame, as_of: dt.date) -> DataFrame:
-    return (bookings.filter((F.col("status") == "scheduled") & (F.col("retreat_date") <= lit_date(as_of)))
-            .groupBy("partner_id").agg(F.sort_array(F.collect_list("id")).alias("booking_ids")))
+    from partner_ledger.operators.nesting import ordered_arrays
+    due = bookings.filter((F.col("status") == "scheduled") & (F.col("retreat_date") <= lit_date(as_of)))
+    return ordered_arrays(due, "partner_id", "id", "id", F.col("id"), "booking_ids")
 
 
 def issue_forms(partners: DataFrame, bookings: DataFrame, forms: DataFrame, month: dt.date, as_of: dt.date,
