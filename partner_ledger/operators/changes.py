@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from partner_ledger.functions.parse import PLAIN_NUMBER_PATTERN, iso_date
 from partner_ledger.rules import BOOKING_STATUSES, COMMISSION_TYPES
+from partner_ledger.operators.sizing import checked_broadcast
 from partner_ledger.sources.requests import field, is_object, is_string, request_log
 
 # -- notes -----------------------------------------------------------------------------------------------------------
@@ -338,7 +339,7 @@ def delete_bookings(api_requests: DataFrame, bookings: DataFrame, line_items: Da
                     notifications: DataFrame, email_log: DataFrame) -> dict[str, DataFrame]:
     """Remove bookings with their line items and notifications; unlink the email log; keep invoices."""
     reqs = _first_effective_delete(api_requests, "booking_delete", bookings)
-    gone = reqs.filter("existed").select(F.col("target").alias("booking_id"), "request_id")
+    gone = checked_broadcast(reqs.filter("existed").select(F.col("target").alias("booking_id"), "request_id"))
     li = line_items.join(gone, "booking_id", "left")
     nt = notifications.join(gone.withColumnRenamed("booking_id", "related_booking_id"), "related_booking_id", "left")
     el = email_log.join(gone.withColumnRenamed("booking_id", "related_booking_id"), "related_booking_id", "left")
@@ -397,8 +398,8 @@ def delete_partners(api_requests: DataFrame, partners: DataFrame, bookings: Data
     request that removes it, so counts add up to the rows removed.
     """
     reqs = _first_effective_delete(api_requests, "partner_delete", partners)
-    gone = reqs.filter("existed").select(F.col("target").alias("_pid"), F.col("request_id").alias("_rid"),
-                                         F.col("seq").alias("_seq"))
+    gone = checked_broadcast(reqs.filter("existed").select(
+        F.col("target").alias("_pid"), F.col("request_id").alias("_rid"), F.col("seq").alias("_seq")))
 
     def owned(df: DataFrame, key: str) -> DataFrame:
         return df.join(gone, F.col(key) == F.col("_pid"), "left")
@@ -408,8 +409,11 @@ def delete_partners(api_requests: DataFrame, partners: DataFrame, bookings: Data
     f = owned(forms, "partner_id")
     t = owned(traffic, "partner_id")
     e = owned(email_log, "partner_id")
-    removed_b = b.filter(F.col("_rid").isNotNull()).select(F.col("id").alias("_bid"), F.col("_seq").alias("_bseq"))
-    removed_i = i.filter(F.col("_rid").isNotNull()).select(F.col("id").alias("_iid"), F.col("_seq").alias("_iseq"))
+    # Rows of the deleted partners; a hot partner can own many, so their size is checked before broadcasting.
+    removed_b = checked_broadcast(
+        b.filter(F.col("_rid").isNotNull()).select(F.col("id").alias("_bid"), F.col("_seq").alias("_bseq")))
+    removed_i = checked_broadcast(
+        i.filter(F.col("_rid").isNotNull()).select(F.col("id").alias("_iid"), F.col("_seq").alias("_iseq")))
     seq_to_rid = gone.select(F.col("_seq").alias("_rseq"), F.col("_rid").alias("_rrid"))
 
     def earliest(*cols):

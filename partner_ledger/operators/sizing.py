@@ -1,0 +1,24 @@
+"""Broadcast a join side only after checking its size.
+
+Change sets (partners or bookings being deleted, notifications touched by the
+request log) are usually tiny next to the tables they are joined with, but
+nothing bounds them in principle. ``checked_broadcast`` materialises such a
+side once, counts it, and marks it for broadcast only when it is below a row
+limit; above the limit the join stays a shuffle join. Either way the big table
+is never shuffled just to meet a handful of keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row limit for broadcasting a change set (a few tens of MB of keys).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df``, persisted, with a broadcast hint only if it has at most ``max_rows`` rows."""
+    from partner_ledger.operators.changes import _persist
+    kept = _persist(df, df.sparkSession)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
