@@ -38,6 +38,9 @@ def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of
         spark.createDataFrame([], "id bigint, partner_id bigint, retreat_date date, created_at timestamp_ntz"),
         t.partners, run_ts)
     notifications = append_with_ids(t.notifications, _as_notifications(created, "related_invoice_id"), "_key")
+    docs = _persist(docs, spark)
+    # The payment documents also go out as JSON, one object per invoice, for the provider client.
+    sinks.write_json_documents(docs, f"{out_dir}/invoice_documents.json")
     return sinks.commit_snapshot({
         "retreat_bookings": ch["retreat_bookings"], "invoices": invoices, "invoice_line_items": lines,
         "invoicing_outcomes": ch["outcomes"], "invoice_documents": docs, "notifications": notifications,
