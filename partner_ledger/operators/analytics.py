@@ -422,3 +422,54 @@ WITH d AS (
 SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS FIRST, partner_id) AS INTEGER) AS rank, *
 FROM d ORDER BY total_revenue DESC NULLS FIRST, partner_id LIMIT 10
 """
+
+
+def partner_statement(invoices: DataFrame, partners: DataFrame) -> DataFrame:
+    """Per partner and month of issue: invoices issued, amount billed, paid and still outstanding.
+
+    The month is the billing cycle for consolidated invoices and the month of
+    creation for per-booking ones, so both generations land on one statement.
+    """
+    month = F.coalesce(F.col("billing_cycle"), F.trunc(F.to_date("created_at"), "MM"))
+    per = (invoices.withColumn("month", month).filter(F.col("month").isNotNull())
+           .groupBy("partner_id", "month").agg(
+               F.count(F.lit(1)).alias("invoice_count"),
+               F.sum("amount").cast(SUM).alias("billed_amount"),
+               _sum_if(F.col("status") == "paid", "amount").alias("paid_amount"),
+               _sum_if(F.col("status").isin(*OUTSTANDING_STATUSES), "amount").alias("outstanding_amount")))
+    names = partners.select(F.col("id").alias("partner_id"), F.col("name").alias("partner_name"))
+    return per.join(names, "partner_id", "inner").select(
+        "partner_id", "partner_name", "month", "invoice_count", "billed_amount", "paid_amount", "outstanding_amount")
+
+
+PARTNER_STATEMENT_SQL = """
+WITH i AS (
+  SELECT *, COALESCE(billing_cycle, CAST(date_trunc('month', created_at) AS DATE)) AS month FROM invoices
+)
+SELECT i.partner_id, p.name AS partner_name, i.month, count(*) AS invoice_count,
+       CAST(sum(i.amount) AS DECIMAL(20,2)) AS billed_amount,
+       CAST(sum(i.amount) FILTER (WHERE i.status = 'paid') AS DECIMAL(20,2)) AS paid_amount,
+       CAST(sum(i.amount) FILTER (WHERE i.status IN ('pending', 'sent')) AS DECIMAL(20,2)) AS outstanding_amount
+FROM i JOIN partners p ON p.id = i.partner_id
+WHERE i.month IS NOT NULL
+GROUP BY i.partner_id, p.name, i.month
+"""
+
+
+def email_delivery_summary(email_log: DataFrame) -> DataFrame:
+    """Per template and day sent: messages logged, and how many were sent, failed or bounced."""
+    return (email_log.filter(F.col("sent_at").isNotNull())
+            .groupBy("template_key", F.to_date("sent_at").alias("day")).agg(
+                F.count(F.lit(1)).alias("messages"),
+                F.count_if(F.col("status") == "sent").alias("sent"),
+                F.count_if(F.col("status") == "failed").alias("failed"),
+                F.count_if(F.col("status") == "bounced").alias("bounced")))
+
+
+EMAIL_DELIVERY_SUMMARY_SQL = """
+SELECT template_key, CAST(sent_at AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE status = 'sent') AS sent, count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'bounced') AS bounced
+FROM email_log WHERE sent_at IS NOT NULL
+GROUP BY template_key, CAST(sent_at AS DATE)
+"""

@@ -546,3 +546,12 @@ def email_activity_feed(spark: SparkSession, base: str, limit: int = 100) -> Dat
 
 def partner_email_activity(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
     return listings.partner_email_activity(Ledger(spark, base).email_log, limit)
+
+
+def partner_statement(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return analytics.partner_statement(t.invoices, t.partners)
+
+
+def email_delivery_summary(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.email_delivery_summary(Ledger(spark, base).email_log)

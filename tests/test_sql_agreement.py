@@ -40,6 +40,8 @@ CASES = {
     "notification_feed": (jobs.notification_feed, listings.NOTIFICATION_FEED_SQL),
     "email_activity_feed": (jobs.email_activity_feed, listings.EMAIL_ACTIVITY_FEED_SQL),
     "partner_email_activity": (jobs.partner_email_activity, listings.PARTNER_EMAIL_ACTIVITY_SQL),
+    "partner_statement": (jobs.partner_statement, analytics.PARTNER_STATEMENT_SQL),
+    "email_delivery_summary": (jobs.email_delivery_summary, analytics.EMAIL_DELIVERY_SUMMARY_SQL),
 }
 
 
@@ -51,7 +53,7 @@ def test_job_agrees_with_sql(spark, sf_dir, name):
 
 @pytest.mark.parametrize("name", ["booking_stats", "partner_status_overview", "invoice_details", "latest_form",
                                   "notification_feed", "email_activity_feed", "partner_email_activity",
-                                  "top_partners"])
+                                  "top_partners", "partner_statement", "email_delivery_summary"])
 def test_job_agrees_with_sql_on_odd_rows(spark, name):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
