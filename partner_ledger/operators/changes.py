@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from partner_ledger.functions.parse import PLAIN_NUMBER_PATTERN, iso_date
 from partner_ledger.rules import BOOKING_STATUSES, COMMISSION_TYPES
 from partner_ledger.operators.sizing import checked_broadcast
+from partner_ledger.session import materialize
 from partner_ledger.sources.requests import field, is_object, is_string, request_log
 
 # -- notes -----------------------------------------------------------------------------------------------------------
@@ -541,16 +542,6 @@ def _partner_requests(api_requests: DataFrame) -> DataFrame:
         flat.alias("flat_rate_amount"))
 
 
-def _persist(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Cut lineage through the session's shared checkpoint folder, else keep it recomputable in cache."""
-    from partner_ledger.session import checkpoint_dir
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    df = df.persist()
-    df.count()
-    return df
-
-
 def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Accept or reject every partner insert and update in log order.
 
@@ -561,8 +552,7 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_ro
     stops changing: after round k the first k requests are final, and the only
     fixpoint is the sequential one. Rounds usually number two or three.
     """
-    spark = api_requests.sparkSession
-    reqs = _persist(_partner_requests(api_requests), spark)
+    reqs = materialize(_partner_requests(api_requests))
     base_events = partners.select(F.col("id").alias("h_pid"), F.col("email").alias("h_email"),
                                   F.struct(F.lit(None).cast("timestamp_ntz").alias("received_at"),
                                            F.lit(None).cast("bigint").alias("request_id")).alias("h_seq"))
@@ -580,7 +570,7 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_ro
                    F.col("static_ok") & F.col("_clash").isNull()
                    & ((F.col("op") == "insert") | F.col("_exists").isNotNull()
                       | F.coalesce(F.col("_ins_seq") < F.col("seq"), F.lit(False))), F.lit(False)).alias("accepted")))
-        nxt = _persist(nxt, spark)
+        nxt = materialize(nxt)
         if previous is not None:
             changed = nxt.join(previous.withColumnRenamed("accepted", "_prev"), "request_id") \
                 .filter(F.col("accepted") != F.col("_prev")).limit(1).count()

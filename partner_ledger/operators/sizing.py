@@ -19,6 +19,6 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df``, persisted, with a broadcast hint only if it has at most ``max_rows`` rows."""
-    from partner_ledger.operators.changes import _persist
-    kept = _persist(df, df.sparkSession)
+    from partner_ledger.session import materialize
+    kept = materialize(df)
     return F.broadcast(kept) if kept.count() <= max_rows else kept

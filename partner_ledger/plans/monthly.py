@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partner_ledger.operators import alerts, billing, payments, reporting, traffic, verification
-from partner_ledger.operators.changes import _persist
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
+from partner_ledger.session import materialize
 from partner_ledger.sources import sinks
 from partner_ledger.sources.tables import Ledger
 
@@ -28,8 +28,8 @@ def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of
     t = _ledger(spark, source)
     ch = billing.invoicing_changes(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items, as_of, run_ts,
                                    rules)
-    invoices = _persist(ch["invoices"], spark)
-    lines = _persist(ch["invoice_line_items"], spark)
+    invoices = materialize(ch["invoices"])
+    lines = materialize(ch["invoice_line_items"])
     new_ids = ch["new_invoices"].select("id")
     docs = payments.invoice_documents(invoices.join(new_ids, "id", "left_semi"), lines, t.partners, rules)
     created = reporting.event_notifications(
@@ -38,7 +38,7 @@ def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of
         spark.createDataFrame([], "id bigint, partner_id bigint, retreat_date date, created_at timestamp_ntz"),
         t.partners, run_ts)
     notifications = append_with_ids(t.notifications, _as_notifications(created, "related_invoice_id"), "_key")
-    docs = _persist(docs, spark)
+    docs = materialize(docs)
     # The payment documents also go out as JSON, one object per invoice, for the provider client.
     sinks.write_json_documents(docs, f"{out_dir}/invoice_documents.json")
     return sinks.commit_snapshot({
@@ -67,7 +67,7 @@ def month_end_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_
         "invoice_id", F.lit(run_ts).cast("timestamp_ntz").alias("paid_date"))
     invoices = payments.apply_paid(invoices, polled, run_ts)
     sent = payments.mark_invoices_sent_changes(invoices, t.payment_events)
-    invoices = _persist(payments.apply_sent(invoices, sent, run_ts), spark)
+    invoices = materialize(payments.apply_sent(invoices, sent, run_ts))
     count("payments", "paid by webhook", paid_hooks)
     count("payments", "paid by poll", polled)
     count("payments", "marked sent", sent)
@@ -76,21 +76,21 @@ def month_end_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_
     count("alerts", "notifications raised", raised)
     # 3. Traffic import.
     imported = traffic.traffic_import(t.csv_uploads, t.partners, t.traffic_reports)
-    traffic_now = _persist(imported["traffic_reports"], spark)
+    traffic_now = materialize(imported["traffic_reports"])
     count("traffic", "uploads", imported["summary"])
     count("traffic", "rejected rows", imported["rejected_rows"])
     # 4. Reports and forms for the month; reminders for forms still open.
     issued = reporting.issue_forms(t.partners, t.retreat_bookings, t.verification_forms, month, as_of, run_ts, secret)
-    forms = _persist(t.verification_forms.unionByName(reporting.new_form_rows(issued, t.verification_forms)), spark)
+    forms = materialize(t.verification_forms.unionByName(reporting.new_form_rows(issued, t.verification_forms)))
     run = reporting.report_run(t.partners, traffic_now, t.retreat_bookings, forms, month, as_of, run_ts, secret)
     reminders = reporting.verification_reminders(forms, t.partners, month, as_of)
     count("reports", "partners reported", run)
     count("reports", "forms issued", issued)
     count("reports", "reminders", reminders)
-    forms = _persist(reporting.mark_forms_overdue(forms, reminders, run_ts), spark)
+    forms = materialize(reporting.mark_forms_overdue(forms, reminders, run_ts))
     # 5. Verification submissions.
     verified = verification.apply_to_snapshots(t.api_requests, forms, t.retreat_bookings)
-    bookings = _persist(verified["retreat_bookings"], spark)
+    bookings = materialize(verified["retreat_bookings"])
     count("verification", "submissions accepted",
           verified["submission_outcomes"].filter(F.col("outcome") == verification.OUTCOME_ACCEPTED))
     # 6. Invoicing on the verified bookings.
@@ -131,7 +131,7 @@ def run_payments(spark: SparkSession, source: str | Ledger, out_dir: str,
     invoices = payments.apply_paid(invoices, polled.select(
         "invoice_id", F.lit(run_ts).cast("timestamp_ntz").alias("paid_date")), run_ts)
     sent = payments.mark_invoices_sent_changes(invoices, t.payment_events)
-    invoices = _persist(payments.apply_sent(invoices, sent, run_ts), spark)
+    invoices = materialize(payments.apply_sent(invoices, sent, run_ts))
     paid_notes = reporting.event_notifications(
         polled.limit(0).select(F.col("invoice_id").alias("id"), "partner_id", "amount"),
         polled.select("invoice_id", "partner_id", "amount"),
@@ -213,7 +213,7 @@ def run_reports(spark: SparkSession, source: str | Ledger, out_dir: str, as_of:
     t = _ledger(spark, source)
     month = previous_month(as_of)
     issued = reporting.issue_forms(t.partners, t.retreat_bookings, t.verification_forms, month, as_of, run_ts, secret)
-    forms = _persist(t.verification_forms.unionByName(reporting.new_form_rows(issued, t.verification_forms)), spark)
+    forms = materialize(t.verification_forms.unionByName(reporting.new_form_rows(issued, t.verification_forms)))
     run = reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, forms, month, as_of, run_ts, secret)
     reports = reporting.monthly_reports(t.partners, t.traffic_reports, t.retreat_bookings, month, as_of)
     outbox = reporting.report_messages(reports, run, t.partners, month)
@@ -264,8 +264,8 @@ def run_request_changes(spark: SparkSession, source: str | Ledger, out_dir: str,
     notification read state and template patches; commit every changed snapshot."""
     from partner_ledger.operators import changes
     t = _ledger(spark, source)
-    partners = _persist(changes.upsert_partners_snapshot(t.api_requests, t.partners), spark)
-    bookings = _persist(changes.update_bookings_snapshot(t.api_requests, t.retreat_bookings), spark)
+    partners = materialize(changes.upsert_partners_snapshot(t.api_requests, t.partners))
+    bookings = materialize(changes.update_bookings_snapshot(t.api_requests, t.retreat_bookings))
     removed_b = changes.delete_bookings(t.api_requests, t.retreat_bookings, t.invoice_line_items, t.notifications,
                                         t.email_log)
     notifications = changes.update_notifications(t.api_requests, removed_b["notifications"])

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every ledger session needs for correct results: timestamps carry no
 # zone, so the session zone is pinned to UTC; ANSI mode makes bad casts fail
@@ -51,13 +49,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    current = checkpoint_dir(spark)
-    if current:
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage for the steps that reuse it.
+
+    With a shared checkpoint folder named by the session (``spark.checkpoint.dir``)
+    the rows are checkpointed there, so a lost executor does not force the
+    whole lineage to be recomputed. Without one (a local run) the rows are
+    persisted, which stays correct because Spark recomputes lost blocks.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
         if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    os.makedirs(fallback, exist_ok=True) if "://" not in fallback else None
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+            spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    kept = df.persist()
+    kept.count()
+    return kept
