@@ -555,3 +555,8 @@ def partner_statement(spark: SparkSession, base: str) -> DataFrame:
 
 def email_delivery_summary(spark: SparkSession, base: str) -> DataFrame:
     return analytics.email_delivery_summary(Ledger(spark, base).email_log)
+
+
+def commission_accrual(spark: SparkSession, base: str) -> DataFrame:
+    t = Ledger(spark, base)
+    return billing.commission_accrual(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items)
