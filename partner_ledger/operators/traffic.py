@@ -149,3 +149,26 @@ def traffic_import(uploads: DataFrame, partners: DataFrame, traffic: DataFrame)
             "upload_id", "line_no", "partner_email", "reason"),
         "upload_history": history,
     }
+
+
+def read_traffic_csv(spark, path: str) -> DataFrame:
+    """Read traffic CSV files from ``path`` with Spark's CSV reader, binding columns by header name.
+
+    All cells are read as text (a declared schema would bind by position and
+    misread reordered headers), trimmed, with quotes honoured, line breaks
+    inside quotes allowed and blank lines skipped. Files lacking one of the
+    three columns give no rows. Counts parse as in the upload import; the
+    source file and the row's position are kept for last-row-wins ordering.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+           .option("inferSchema", False).csv(path))
+    renamed = raw.toDF(*[c.strip() for c in raw.columns])
+    if not all(c in renamed.columns for c in REQUIRED_COLUMNS):
+        return spark.createDataFrame([], "partner_email string, traffic_delivered int, warm_leads_sent int, "
+                                         "in_range boolean, source_file string, row_order bigint")
+    t, w = F.col("traffic_delivered"), F.col("warm_leads_sent")
+    return renamed.select(
+        F.trim("partner_email").alias("partner_email"), leading_int(t).alias("traffic_delivered"),
+        leading_int(w).alias("warm_leads_sent"), (leading_int_in_range(t) & leading_int_in_range(w)).alias("in_range"),
+        F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("row_order"))

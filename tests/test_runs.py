@@ -97,3 +97,17 @@ def test_traffic_import_counts_add_up(spark, sf_dir):
             assert (s.records_total, s.records_success, s.records_failed) == (0, 0, 0)
     upserted = jobs.traffic_upsert(spark, sf_dir)
     assert upserted.count() == upserted.select("partner_id", "report_month").distinct().count()
+
+
+def test_read_traffic_csv_by_header_name(spark, tmp_path):
+    from partner_ledger.operators.traffic import read_traffic_csv
+    # Made-up traffic file: reordered header, padded names, quoted comma, a quoted line break, a blank line.
+    text = ('warm_leads_sent, traffic_delivered ,partner_email,notes\r\n'
+            '12abc,"1,250",a@example.com,x\r\n'
+            '\r\n'
+            '3.9,-5, b@example.com ,"two\nlines"\r\n'
+            ',99999999999,c@example.com,\r\n')
+    (tmp_path / "upload.csv").write_text(text, encoding="utf-8")
+    rows = sorted((r.partner_email, r.traffic_delivered, r.warm_leads_sent, r.in_range)
+                  for r in read_traffic_csv(spark, str(tmp_path / "upload.csv")).collect())
+    assert rows == [("a@example.com", 1, 12, True), ("b@example.com", -5, 3, True), ("c@example.com", None, 0, False)]
