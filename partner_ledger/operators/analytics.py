@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partner_ledger.functions.dates import lit_date
+from partner_ledger.functions.text import contains_ci
 from partner_ledger.operators.listings import booking_severity, days_overdue, invoice_severity, latest_form, \
     shown_revenue
+from partner_ledger.operators.nesting import ordered_arrays
 from partner_ledger.rules import DEFAULT_RULES, OUTSTANDING_STATUSES, Rules
 
 SUM = "decimal(20,2)"
@@ -212,7 +214,6 @@ LEFT JOIN i ON i.partner_id = p.id
 
 def partner_search(overview: DataFrame, term: str = "cedar", segment: str = "payment_overdue") -> DataFrame:
     """Filter the status overview by a name or email fragment and a segment."""
-    from partner_ledger.functions.text import contains_ci
     match = contains_ci(F.col("name"), term) | contains_ci(F.col("email"), term)
     segments = {
         "verification_overdue": F.col("form_overdue"),
@@ -371,7 +372,6 @@ def partner_profiles(partners: DataFrame, bookings: DataFrame, invoices: DataFra
     first, then concatenated, so a partner with a large share of the bookings
     does not sort them all in one task.
     """
-    from partner_ledger.operators.nesting import ordered_arrays
     b = ordered_arrays(bookings, "partner_id", "retreat_date", "id",
                        F.struct(F.col("id"), "guest_name", "retreat_date", "status",
                                 shown_revenue().alias("shown_revenue"), booking_severity().alias("severity")),
@@ -396,7 +396,6 @@ def partner_profiles(partners: DataFrame, bookings: DataFrame, invoices: DataFra
 
 def top_partners(partners: DataFrame, bookings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` partners with the most completed revenue (nulls first), with rank."""
-    from pyspark.sql import Window
     done = bookings.filter(F.col("status") == "completed").groupBy("partner_id").agg(
         F.sum("final_net_revenue").cast(SUM).alias("total_revenue"),
         F.count(F.lit(1)).alias("booking_count"),

@@ -12,7 +12,7 @@ updates, is resolved by iterating to a fixpoint (see ``upsert_partners``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,7 +93,6 @@ SELECT note_id, partner_id, note, 'admin' AS created_by, received_at AS created_
 
 def notes_feed(notes: DataFrame, partners: DataFrame, limit: int = 50) -> DataFrame:
     """The newest ``limit`` notes with partner name and 1-based rank."""
-    from pyspark.sql import Window
     order = [F.col("created_at").desc(), F.col("id").desc()]
     top = notes.orderBy(*order).limit(limit)
     return (top.join(partners.select(F.col("id").alias("partner_id"), F.col("name").alias("partner_name")),
@@ -593,7 +592,6 @@ def _email_clashes(reqs: DataFrame, acc: DataFrame, base_events: DataFrame) -> D
     Holders are the stored partners and the accepted requests in ``acc``; each
     email-setting event holds its email until the same partner's next event.
     """
-    from pyspark.sql import Window
     events = base_events.unionByName(acc.filter("accepted").select(
         F.col("partner_id").alias("h_pid"), F.col("email").alias("h_email"), F.col("seq").alias("h_seq")))
     w = Window.partitionBy("h_pid").orderBy(F.col("h_seq").asc_nulls_first())

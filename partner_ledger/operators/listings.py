@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partner_ledger.functions.dates import lit_date, long_date, month_end, month_key, month_start
 from partner_ledger.functions.text import contains_ci
+from partner_ledger.operators.billing import billable_bookings
 from partner_ledger.rules import DEFAULT_RULES, OUTSTANDING_STATUSES, Rules
 
 
@@ -143,7 +144,6 @@ WHERE b.status = 'scheduled' AND b.retreat_date <= DATE '2026-03-10'
 def billable_partners(partners: DataFrame, bookings: DataFrame, as_of: dt.date,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Partners the invoicing run will process, by name."""
-    from partner_ledger.operators.billing import billable_bookings
     billable = billable_bookings(bookings, as_of, rules).select(F.col("partner_id").alias("id"))
     return partners.join(billable, "id", "left_semi").select("id", "name").orderBy("name", "id")
 
@@ -430,7 +430,6 @@ def _ranked_top(df: DataFrame, order: list[Column], limit: int) -> DataFrame:
     The limit is applied first (a top-k sort that keeps at most ``limit`` rows
     per partition), so the ranking window only ever sees ``limit`` rows.
     """
-    from pyspark.sql import Window
     return df.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
@@ -484,7 +483,6 @@ def partner_email_activity(email_log: DataFrame, limit: int = 50) -> DataFrame:
     ``limit`` rows per partner in each task before the shuffle, so a partner
     with a large share of the log sends at most ``limit`` rows per task.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy("partner_id").orderBy(F.col("sent_at").desc_nulls_first(), F.col("id").desc())
     return (email_log.filter(F.col("partner_id").isNotNull())
             .select("partner_id", "id", "recipient_email", "subject", "sent_at", "status")

@@ -17,6 +17,17 @@ REQUIRED_CONF = {
 }
 
 
+# Sizing for large clusters, applied only where the cluster's own configuration
+# leaves a setting unset: adaptive execution picks the shuffle width from the
+# data (starting wide, coalescing to ~128 MB partitions) and splits skewed ones.
+CLUSTER_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "partner-ledger",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the ledger's required settings.
@@ -37,6 +48,10 @@ def build_session(master: str | None = None, app_name: str = "partner-ledger",
     spark = builder.getOrCreate()
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    if not master or not master.startswith("local"):
+        for key, value in CLUSTER_DEFAULTS.items():
+            if key not in conf and spark.sparkContext.getConf().get(key, None) is None:
+                spark.conf.set(key, value)
     return spark
 
 
