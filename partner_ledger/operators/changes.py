@@ -281,7 +281,7 @@ def update_bookings_snapshot(api_requests: DataFrame, bookings: DataFrame) -> Da
                  "guest_name", "retreat_date", "status", "expected_net_revenue", "final_net_revenue", "received_at"),
                  F.col("seq")).alias("e")))
     deleted = (request_log(api_requests, ("booking_delete",)).select(F.col("param_id").alias("id")))
-    b = bookings.join(deleted, "id", "left_anti").join(edits, "id", "left")
+    b = bookings.join(checked_broadcast(deleted), "id", "left_anti").join(checked_broadcast(edits), "id", "left")
     hit = F.col("e").isNotNull()
     replaced = ("guest_name", "retreat_date", "status", "expected_net_revenue", "final_net_revenue")
     return b.select(*[

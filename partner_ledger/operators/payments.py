@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from partner_ledger.functions.dates import iso_date, lit_ts, month_year
 from partner_ledger.functions.money import two_decimals
+from partner_ledger.operators.sizing import checked_broadcast
 from partner_ledger.rules import DEFAULT_RULES, Rules
 
 PAID_WEBHOOK = "INVOICING.INVOICE.PAID"
@@ -69,7 +70,7 @@ def apply_sent(invoices: DataFrame, changes: DataFrame, run_ts: dt.datetime) ->
     c = changes.select(F.col("invoice_id").alias("id"), F.col("provider_invoice_id").alias("_pid"),
                        F.col("sent_date").alias("_sent"))
     hit = F.col("_pid").isNotNull()
-    j = invoices.join(c, "id", "left")
+    j = invoices.join(checked_broadcast(c), "id", "left")
     return j.select(*[
         F.when(hit, F.col("_pid")).otherwise(F.col(c_)).alias(c_) if c_ == "provider_invoice_id" else
         F.when(hit, F.lit("sent")).otherwise(F.col(c_)).alias(c_) if c_ == "status" else
@@ -140,7 +141,7 @@ WHERE i.status IS DISTINCT FROM 'paid'
 def apply_paid(invoices: DataFrame, paid: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Invoices snapshot with ``paid`` (invoice_id, paid_date) rows marked paid."""
     p = paid.select(F.col("invoice_id").alias("id"), F.col("paid_date").alias("_paid_at"), F.lit(True).alias("_hit"))
-    j = invoices.join(p, "id", "left")
+    j = invoices.join(checked_broadcast(p), "id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return j.select(*[
         F.when(hit, F.lit("paid")).otherwise(F.col(c)).alias(c) if c == "status" else

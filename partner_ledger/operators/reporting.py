@@ -20,6 +20,7 @@ from partner_ledger.functions.dates import iso_date, lit_date, lit_ts, long_date
 from partner_ledger.functions.money import two_decimals
 from partner_ledger.functions.text import html_escape
 from partner_ledger.operators.listings import traffic_with_defaults
+from partner_ledger.operators.sizing import checked_broadcast
 
 BOOKING_ITEM = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("guest_name", T.StringType()),
@@ -133,7 +134,7 @@ WHERE f.report_month = DATE '2026-02-01' AND f.status = 'sent'
 
 def mark_forms_overdue(forms: DataFrame, reminders: DataFrame, run_ts: dt.datetime) -> DataFrame:
     hit_ids = reminders.select(F.col("form_id").alias("id"), F.lit(True).alias("_hit"))
-    j = forms.join(hit_ids, "id", "left")
+    j = forms.join(checked_broadcast(hit_ids), "id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return j.select(*[
         F.when(hit, F.lit("overdue")).otherwise(F.col(c)).alias(c) if c == "status" else
