@@ -97,3 +97,46 @@ def test_overview_does_not_fan_out(spark):
     idle = [r for r in analytics.partner_metrics(_partners(spark), bookings, invoices, AS_OF).collect()
             if r.partner_id == 2][0]
     assert idle.completed_count == 0 and idle.total_revenue is None
+
+
+def test_traffic_upload_last_row_wins_and_existing_rows_keep_ids(spark):
+    from partner_ledger.operators import traffic
+    partners = _partners(spark)
+    existing = _df(spark, "traffic_reports", [(500, 1, dt.date(2026, 1, 1), 5, 1, dt.datetime(2026, 1, 3))],
+                   "id long, partner_id long, report_month date, traffic_delivered int, warm_leads_sent int, "
+                   "created_at timestamp_ntz")
+    # Made-up uploads: a repeated email, an unknown and an other-case email, '12abc' and a blank count.
+    first = "partner_email,traffic_delivered,warm_leads_sent\na@example.com,100,12abc\nb@example.com, ,3\n" \
+            "nobody@example.com,1,1\nA@EXAMPLE.COM,9,9\na@example.com,150,4\n"
+    second = "warm_leads_sent,partner_email,traffic_delivered\r\n7,a@example.com,170\r\n"
+    uploads = spark.createDataFrame(
+        [(1, "jan.csv", dt.date(2026, 1, 1), "admin", dt.datetime(2026, 2, 1), first),
+         (2, "jan-fix.csv", dt.date(2026, 1, 1), "admin", dt.datetime(2026, 2, 2), second)], SCHEMAS["csv_uploads"])
+    result = traffic.traffic_import(uploads, partners, existing)
+    summary = {r.upload_id: (r.status, r.records_total, r.records_success, r.records_failed)
+               for r in result["summary"].collect()}
+    assert summary == {1: ("ok", 5, 3, 2), 2: ("ok", 1, 1, 0)}
+    rows = {(r.partner_id, r.report_month): r for r in result["traffic_reports"].collect()}
+    a = rows[(1, dt.date(2026, 1, 1))]
+    assert (a.traffic_delivered, a.warm_leads_sent, a.id, a.created_at) == (170, 7, 500, dt.datetime(2026, 1, 3))
+    b = rows[(2, dt.date(2026, 1, 1))]
+    assert (b.traffic_delivered, b.warm_leads_sent) == (0, 3) and b.id > 500
+    reasons = sorted(r.reason for r in result["rejected_rows"].collect())
+    assert reasons == ["Partner not found", "Partner not found"]
+
+
+def test_audit_lists_each_rule(spark):
+    from partner_ledger.operators.audit import constraint_audit
+    partners = _df(spark, "partners", [(1, "A" * 256, "x@example.com", "percentage"),
+                                       (2, "B", "x@example.com", "weekly"), (3, None, "c@example.com", None)],
+                   "id long, name string, email string, commission_type string")
+    bookings = _df(spark, "retreat_bookings",
+                   [(10, 1, "G", dt.date(2026, 1, 1), Decimal("1"), "completed"),
+                    (11, 9, "H", dt.date(2026, 1, 1), Decimal("1"), "Completed")],
+                   "id long, partner_id long, guest_name string, retreat_date date, "
+                   "expected_net_revenue decimal(10,2), status string")
+    found = {tuple(r) for r in constraint_audit({"partners": partners, "retreat_bookings": bookings}).collect()}
+    assert found == {("partners", 1, "length", "name"), ("partners", 1, "unique", "email"),
+                     ("partners", 2, "unique", "email"), ("partners", 2, "enum", "commission_type"),
+                     ("partners", 3, "not_null", "name"), ("retreat_bookings", 11, "enum", "status"),
+                     ("retreat_bookings", 11, "fk", "partner_id")}
