@@ -28,7 +28,7 @@ COMMITS = {
 
 def _job(name: str):
     fn = getattr(jobs, name, None)
-    if fn is None or not callable(fn) or name.startswith("_"):
+    if fn is None or name.startswith("_") or getattr(fn, "__module__", None) != jobs.__name__:
         raise SystemExit(f"unknown job {name!r}")
     return fn
 

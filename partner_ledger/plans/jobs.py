@@ -474,20 +474,15 @@ def constraint_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit.constraint_audit({name: t.table(name) for name in audit.CONSTRAINT_AUDIT_TABLES})
 
 
-EXPORT_SCHEMA = "id bigint, partner_id bigint, amount decimal(10,2), status string, due_date date, " \
-                "billing_cycle date, days_overdue int"
-
-
 def invoice_export_csv(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                        out_dir: str | None = None) -> DataFrame:
     """Export the invoice list with days overdue as one CSV file, and read that file back."""
-    from pyspark.sql import types as T
     t = Ledger(spark, base)
     rows = t.invoices.select("id", "partner_id", "amount", "status", "due_date", "billing_cycle",
                              listings.days_overdue(as_of).alias("days_overdue"))
     target = out_dir or sinks.work_dir(spark, "invoice-export")
     path = sinks.export_csv(rows, target)
-    return sinks.read_csv(spark, path, T._parse_datatype_string(EXPORT_SCHEMA))
+    return sinks.read_csv(spark, path, rows.schema)
 
 
 # -- streams ---------------------------------------------------------------------------------------------------------
