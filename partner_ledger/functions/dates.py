@@ -18,11 +18,6 @@ def lit_ts(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (negative when ``later`` is before)."""
-    return F.datediff(later, earlier)
-
-
 def month_start(d: Column) -> Column:
     return F.trunc(d, "MM")
 

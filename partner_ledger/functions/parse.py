@@ -41,12 +41,6 @@ def leading_int_in_range(value: Column) -> Column:
     return (text == "") | _try_int(text).isNotNull()
 
 
-def plain_money(value: Column) -> Column:
-    """Parse a plain number with at most two decimals into decimal(10,2), else null."""
-    text = F.trim(value)
-    return F.when(text.rlike(PLAIN_MONEY_PATTERN), text.try_cast("decimal(10,2)"))
-
-
 def plain_decimal(value: Column) -> Column:
     """Parse a plain decimal number into decimal(10,2) (rounded), else null."""
     text = F.trim(value)

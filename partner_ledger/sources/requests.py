@@ -99,8 +99,3 @@ def is_object() -> Column:
 
 def is_string(name: str) -> Column:
     return F.coalesce(field_kind(name) == "STRING", F.lit(False))
-
-
-def is_number(name: str) -> Column:
-    kind = field_kind(name)
-    return F.coalesce(kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "DOUBLE", "FLOAT"), F.lit(False))

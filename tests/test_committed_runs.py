@@ -98,3 +98,10 @@ def test_invoicing_commit_raises_invoice_created(spark, small_dir, tmp_path):
         Ledger(spark, small_dir).notifications.filter("title = 'Invoice Created'").count()
     assert created == spark.read.parquet(out + "/invoicing_outcomes.parquet").filter("outcome = 'invoiced'").count()
     assert t.notifications.count() == t.notifications.select("id").distinct().count()
+
+
+def test_only_finished_runs_are_committed(spark, small_dir, tmp_path):
+    from partner_ledger.sources import sinks
+    done = monthly.run_alerts(spark, small_dir, str(tmp_path / "done"))
+    assert sinks.is_committed(spark, done)
+    assert not sinks.is_committed(spark, str(tmp_path / "never-written"))
