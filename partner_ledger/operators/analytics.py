@@ -259,6 +259,7 @@ SELECT strftime(retreat_date, '%Y-%m') AS month, CAST(sum(final_net_revenue) AS
 FROM retreat_bookings
 WHERE status = 'completed' AND retreat_date >= DATE '2025-03-10'
 GROUP BY 1
+ORDER BY 1
 """
 
 

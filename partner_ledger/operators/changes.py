@@ -88,6 +88,7 @@ ORDER BY a.received_at DESC, a.note_id DESC LIMIT 50
 PARTNER_NOTES_SQL = f"""
 WITH {NOTES_CTE}
 SELECT note_id, partner_id, note, 'admin' AS created_by, received_at AS created_at FROM alive WHERE partner_id = 1
+ORDER BY created_at DESC, note_id DESC
 """
 
 

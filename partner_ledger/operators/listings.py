@@ -72,6 +72,7 @@ SELECT id, partner_id, guest_name, retreat_date, status,
        CASE status WHEN 'scheduled' THEN 'info' WHEN 'completed' THEN 'success' WHEN 'canceled' THEN 'danger'
                    WHEN 'rescheduled' THEN 'warning' ELSE 'secondary' END AS severity
 FROM retreat_bookings
+ORDER BY retreat_date DESC, id
 """
 
 
@@ -99,6 +100,7 @@ SELECT id, partner_id, amount, status, due_date, d AS days_overdue,
        CASE WHEN d > 0 THEN 'danger' WHEN status = 'paid' THEN 'success' WHEN status = 'sent' THEN 'info'
             ELSE 'warning' END AS severity
 FROM a
+ORDER BY created_at DESC NULLS LAST, id
 """
 
 
@@ -121,6 +123,7 @@ SELECT b.id, b.partner_id, b.guest_name, b.retreat_date, b.expected_net_revenue,
 FROM retreat_bookings b JOIN partners p ON p.id = b.partner_id
 WHERE b.status = 'scheduled' AND b.retreat_date > DATE '2026-03-10'
   AND b.retreat_date <= DATE '2026-03-10' + INTERVAL 30 DAY
+ORDER BY b.retreat_date, b.id
 """
 
 
@@ -138,6 +141,7 @@ SELECT b.id, b.partner_id, b.guest_name, b.retreat_date, p.name AS partner_name,
        CAST(DATE '2026-03-10' - b.retreat_date AS INTEGER) AS days_elapsed
 FROM retreat_bookings b JOIN partners p ON p.id = b.partner_id
 WHERE b.status = 'scheduled' AND b.retreat_date <= DATE '2026-03-10'
+ORDER BY b.retreat_date, b.id
 """
 
 
@@ -152,6 +156,7 @@ BILLABLE_PARTNERS_SQL = """
 SELECT id, name FROM partners p
 WHERE EXISTS (SELECT 1 FROM retreat_bookings b WHERE b.partner_id = p.id AND b.status = 'completed'
               AND b.invoiced = false AND b.retreat_date <= DATE '2026-03-10' - INTERVAL 30 DAY)
+ORDER BY name, id
 """
 
 
@@ -190,6 +195,7 @@ SELECT b.id, b.partner_id, b.guest_name, b.retreat_date, b.final_net_revenue,
        p.name AS partner_name, p.email AS partner_email
 FROM retreat_bookings b JOIN partners p ON p.id = b.partner_id
 WHERE b.status = 'completed' AND b.id NOT IN (SELECT booking_id FROM links WHERE booking_id IS NOT NULL)
+ORDER BY b.retreat_date, b.id
 """
 
 
@@ -215,6 +221,7 @@ SELECT b.id AS booking_id, i.id AS invoice_id, b.partner_id, b.guest_name, b.ret
 FROM retreat_bookings b JOIN links l ON l.booking_id = b.id JOIN invoices i ON i.id = l.invoice_id
 JOIN partners p ON p.id = b.partner_id
 WHERE b.status = 'completed'
+ORDER BY i.sent_date DESC NULLS FIRST, i.id, b.id
 """
 
 
@@ -246,6 +253,7 @@ SELECT i.id AS invoice_id, i.partner_id, i.amount, i.status, p.name AS partner_n
                  THEN DATE '2026-03-10' - i.due_date ELSE 0 END AS INTEGER) AS days_overdue
 FROM invoices i JOIN links l ON l.invoice_id = i.id JOIN retreat_bookings b ON b.id = l.booking_id
 JOIN partners p ON p.id = i.partner_id
+ORDER BY i.created_at DESC NULLS LAST, i.id, b.id
 """
 
 
@@ -303,6 +311,7 @@ FROM verification_forms f JOIN partners p ON p.id = f.partner_id
 JOIN retreat_bookings b ON b.partner_id = f.partner_id
 WHERE f.status IN ('sent', 'overdue')
   AND b.retreat_date BETWEEN DATE '2025-12-10' AND DATE '2027-03-10'
+ORDER BY f.unique_token, b.retreat_date, b.id
 """
 
 
@@ -355,6 +364,7 @@ SELECT t.partner_id, p.name AS partner_name, p.email AS partner_email, t.report_
        t.warm_leads_sent
 FROM traffic_reports t JOIN partners p ON p.id = t.partner_id
 WHERE t.report_month = DATE '2026-02-01'
+ORDER BY p.name, t.partner_id
 """
 
 
@@ -385,6 +395,7 @@ def payment_worklist(invoices: DataFrame) -> DataFrame:
 PAYMENT_WORKLIST_SQL = """
 SELECT id, partner_id, provider_invoice_id, amount, sent_date FROM invoices
 WHERE status = 'sent' AND provider_invoice_id IS NOT NULL
+ORDER BY sent_date ASC NULLS FIRST, id
 """
 
 
@@ -397,6 +408,7 @@ def template_list(templates: DataFrame, template_key: str | None = None) -> Data
 
 TEMPLATE_LIST_SQL = """
 SELECT id, template_key, name, subject, is_active, send_trigger, send_delay_days, variables FROM email_templates
+ORDER BY name, id
 """
 
 
