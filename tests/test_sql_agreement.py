@@ -59,3 +59,18 @@ def test_job_agrees_with_sql_on_odd_rows(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql)
+
+
+ORDERED = ["partner_list", "booking_list", "invoice_aging", "upcoming_bookings", "bookings_needing_verification",
+           "billable_partners", "uninvoiced_bookings", "invoiced_bookings", "invoice_details", "verification_worklist",
+           "traffic_for_month", "payment_worklist", "template_list", "monthly_revenue", "top_partners",
+           "notification_feed", "email_activity_feed"]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ordered_job_keeps_the_sql_order(spark, sf_dir, name):
+    from tests.oracle import duck, normalise
+    job, sql = CASES[name]
+    got = [tuple(normalise(v) for v in r) for r in job(spark, sf_dir).collect()]
+    want = [tuple(normalise(v) for v in r) for r in duck(sf_dir).execute(sql).fetchall()]
+    assert got == want
