@@ -110,15 +110,33 @@ def _unique_rules(name: str, df: DataFrame) -> list[DataFrame]:
     return out
 
 
-def _fk_rules(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> list[DataFrame]:
-    out = []
+def _fk_rules(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Dangling references, one anti-join per referenced table.
+
+    All references to the same table (for example every booking id held by line
+    items, notifications and the email log) are gathered first, so the
+    referenced table's ids are shuffled once rather than once per column.
+    """
+    by_target: dict[str, list[tuple[str, str]]] = {}
     for (table, col), target in FOREIGN_KEYS.items():
-        if table != name or target not in tables:
+        by_target.setdefault(target, []).append((table, col))
+    out = []
+    for target, refs in by_target.items():
+        if target not in tables:
+            continue
+        candidates = None
+        for table, col in refs:
+            if table not in tables:
+                continue
+            part = tables[table].filter(F.col(col).isNotNull()).select(
+                F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(col).alias("column_name"),
+                F.col(col).alias("_ref"))
+            candidates = part if candidates is None else candidates.unionByName(part)
+        if candidates is None:
             continue
         ids = tables[target].select(F.col("id").alias("_ref"))
-        out.append(df.filter(F.col(col).isNotNull()).join(ids, F.col(col) == F.col("_ref"), "left_anti").select(
-            F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.lit("fk").alias("rule"),
-            F.lit(col).alias("column_name")))
+        out.append(candidates.join(ids, "_ref", "left_anti").select(
+            "table_name", "row_id", F.lit("fk").alias("rule"), "column_name"))
     return out
 
 
@@ -131,7 +149,7 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[name]
         parts.append(_row_rules(name, df))
         parts.extend(_unique_rules(name, df))
-        parts.extend(_fk_rules(name, df, tables))
+    parts.extend(_fk_rules(tables))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
