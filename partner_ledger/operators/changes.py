@@ -430,9 +430,10 @@ def delete_partners(api_requests: DataFrame, partners: DataFrame, bookings: Data
           .withColumn("_seq", earliest(F.col("_pseq"), F.col("_bseq"), F.col("_iseq"))))
 
     # Every removed row, tagged with what it is and the request that removed it; one aggregate counts them all.
+    # Removed bookings and invoices are counted from the sets already materialised above, not rescanned.
     removed = [
-        (b.filter(F.col("_rid").isNotNull()), "_seq", "bookings_removed"),
-        (i.filter(F.col("_rid").isNotNull()), "_seq", "invoices_removed"),
+        (removed_b, "_bseq", "bookings_removed"),
+        (removed_i, "_iseq", "invoices_removed"),
         (li.filter(F.col("_seq").isNotNull()), "_seq", "line_items_removed"),
         (f.filter(F.col("_rid").isNotNull()), "_seq", "forms_removed"),
         (t.filter(F.col("_rid").isNotNull()), "_seq", "traffic_removed"),
