@@ -30,6 +30,8 @@ def work_dir(spark: SparkSession, purpose: str, base: str | None = None) -> str:
     """
     root = base or checkpoint_dir(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("no output folder: pass one, or name a shared spark.checkpoint.dir for the cluster")
         import tempfile
         return tempfile.mkdtemp(prefix=f"ledger-{purpose}-")
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
