@@ -24,7 +24,7 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 def normalise(value):
     if isinstance(value, Decimal):
-        return format(value.normalize(), "f") if value == value.to_integral() else format(value.normalize(), "f")
+        return format(value.normalize(), "f")
     if isinstance(value, float):
         return repr(round(value, 6))
     if isinstance(value, (dt.datetime, dt.date)):
