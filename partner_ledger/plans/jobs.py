@@ -555,3 +555,12 @@ def email_delivery_summary(spark: SparkSession, base: str) -> DataFrame:
 def commission_accrual(spark: SparkSession, base: str) -> DataFrame:
     t = Ledger(spark, base)
     return billing.commission_accrual(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items)
+
+
+def partner_overview_export_csv(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                                out_dir: str | None = None) -> DataFrame:
+    """Export the partner status overview as one CSV file with a header, and read that file back."""
+    rows = partner_status_overview(spark, base, as_of).orderBy("partner_id")
+    target = out_dir or sinks.work_dir(spark, "partner-overview-export")
+    path = sinks.export_csv(rows, target)
+    return sinks.read_csv(spark, path, rows.schema)

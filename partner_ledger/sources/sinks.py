@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from partner_ledger.session import checkpoint_dir
 
 MANIFEST = "_manifest"
+# Timestamps in exported files keep their microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def work_dir(spark: SparkSession, purpose: str, base: str | None = None) -> str:
@@ -67,13 +69,14 @@ def export_csv(df: DataFrame, out_dir: str) -> str:
     """Write ``df`` as exactly one CSV file with a header into ``out_dir``; return the file's path.
 
     Fields holding a comma, quote or line break are quoted with doubled inner
-    quotes; nulls are empty fields. One file means one writing task: the
+    quotes; nulls are empty fields; leading and trailing blanks are kept. One file means one writing task: the
     partitions are streamed to it in order, without a sort or a driver collect.
     """
     (df.coalesce(1).write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .csv(out_dir))
     jvm = df.sparkSession._jvm
     conf = df.sparkSession._jsc.hadoopConfiguration()
@@ -87,7 +90,9 @@ def export_csv(df: DataFrame, out_dir: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("dateFormat", "yyyy-MM-dd").csv(path))
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", True).option("dateFormat", "yyyy-MM-dd")
+            .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))
 
 
 def write_json_documents(df: DataFrame, out_dir: str) -> str:

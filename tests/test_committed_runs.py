@@ -1,5 +1,6 @@
 """Committed runs: reruns add nothing, and deletions leave no dangling references."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from partner_ledger.operators import audit, payments, reporting
@@ -105,3 +106,15 @@ def test_only_finished_runs_are_committed(spark, small_dir, tmp_path):
     done = monthly.run_alerts(spark, small_dir, str(tmp_path / "done"))
     assert sinks.is_committed(spark, done)
     assert not sinks.is_committed(spark, str(tmp_path / "never-written"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_partner_overview_export_round_trip(spark, folder, tmp_path):
+    import glob
+    import os
+    from partner_ledger.plans import jobs
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    out = str(tmp_path / "overview")
+    back = jobs.partner_overview_export_csv(spark, base, out_dir=out)
+    assert len(glob.glob(out + "/*.csv")) == 1
+    assert sorted(back.collect()) == sorted(jobs.partner_status_overview(spark, base).collect())
