@@ -27,35 +27,41 @@ DEFAULT_MONTH = previous_month(DEFAULT_AS_OF)
 
 def billable_bookings(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Completed, uninvoiced bookings old enough to bill at as_of."""
     t = Ledger(spark, base)
     return billing.billable_bookings(t.retreat_bookings, as_of, rules)
 
 
 def commission_lines(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every billable booking priced at its partner's terms."""
     t = Ledger(spark, base)
     return billing.commission_lines(t.retreat_bookings, t.partners, as_of, rules)
 
 
 def invoicing_run(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Outcome of the monthly invoicing run per partner with billable bookings."""
     t = Ledger(spark, base)
     return billing.invoicing_outcomes(t.retreat_bookings, t.partners, t.invoices, as_of, rules)
 
 
 def cycle_invoices(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The pending consolidated invoices the run would create for the next cycle."""
     t = Ledger(spark, base)
     return billing.cycle_invoices(t.retreat_bookings, t.partners, t.invoices, as_of, rules)
 
 
 def post_line_items(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The priced lines attached to the cycle's new invoices."""
     t = Ledger(spark, base)
     return billing.post_line_items(t.retreat_bookings, t.partners, t.invoices, as_of, rules)
 
 
 def invoice_line_reconciliation(spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Consolidated invoices checked against their stored lines."""
     t = Ledger(spark, base)
     return billing.line_reconciliation(t.invoices, t.invoice_line_items, rules)
 
@@ -63,46 +69,55 @@ def invoice_line_reconciliation(spark: SparkSession, base: str, rules: Rules = D
 # -- listings and joins ----------------------------------------------------------------------------------------------
 
 def partner_list(spark: SparkSession, base: str, ids=None) -> DataFrame:
+    """Partners and their terms, by name."""
     return listings.partner_list(Ledger(spark, base).partners, ids)
 
 
 def booking_list(spark: SparkSession, base: str, partner_id: int | None = None) -> DataFrame:
+    """Bookings newest first, with the revenue to show and a severity."""
     return listings.booking_list(Ledger(spark, base).retreat_bookings, partner_id)
 
 
 def invoice_aging(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                   partner_id: int | None = None) -> DataFrame:
+    """Every invoice with days overdue and a severity at as_of."""
     return listings.invoice_aging(Ledger(spark, base).invoices, as_of, partner_id)
 
 
 def upcoming_bookings(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                       days: int | None = DEFAULT_RULES.upcoming_days) -> DataFrame:
+    """Scheduled bookings in the days after as_of, with partner contact."""
     t = Ledger(spark, base)
     return listings.upcoming_bookings(t.retreat_bookings, t.partners, as_of, days)
 
 
 def bookings_needing_verification(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Past scheduled bookings still awaiting confirmation."""
     t = Ledger(spark, base)
     return listings.bookings_needing_verification(t.retreat_bookings, t.partners, as_of)
 
 
 def billable_partners(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Partners the invoicing run will process."""
     t = Ledger(spark, base)
     return listings.billable_partners(t.partners, t.retreat_bookings, as_of)
 
 
 def uninvoiced_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Completed bookings on no invoice of either generation."""
     t = Ledger(spark, base)
     return listings.uninvoiced_bookings(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items)
 
 
 def invoiced_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Completed bookings with the invoices that bill them."""
     t = Ledger(spark, base)
     return listings.invoiced_bookings(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items)
 
 
 def invoice_details(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, status: str | None = None,
                     partner_id: int | None = None) -> DataFrame:
+    """Each invoice and billed booking with partner, guest and days overdue."""
     t = Ledger(spark, base)
     return listings.invoice_details(t.invoices, t.partners, t.retreat_bookings, t.invoice_line_items, as_of,
                                     status, partner_id)
@@ -110,99 +125,120 @@ def invoice_details(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_
 
 def invoice_search(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, term: str = "ka",
                    status: str = "overdue") -> DataFrame:
+    """Invoice details filtered by a name fragment and a status."""
     return listings.invoice_search(invoice_details(spark, base, as_of), term, status)
 
 
 def verification_worklist(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, tokens=None) -> DataFrame:
+    """Open forms with their partner's bookings in the verification window."""
     t = Ledger(spark, base)
     return listings.verification_worklist(t.verification_forms, t.partners, t.retreat_bookings, as_of, tokens)
 
 
 def latest_form(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each partner's latest verification form and whether it is overdue."""
     t = Ledger(spark, base)
     return listings.latest_form(t.partners, t.verification_forms, as_of)
 
 
 def traffic_for_month(spark: SparkSession, base: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
+    """A month's traffic and leads per partner, by name."""
     t = Ledger(spark, base)
     return listings.traffic_for_month(t.traffic_reports, t.partners, month)
 
 
 def traffic_with_defaults(spark: SparkSession, base: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
+    """Every partner's traffic and leads for a month, zero when missing."""
     t = Ledger(spark, base)
     return listings.traffic_with_defaults(t.partners, t.traffic_reports, month)
 
 
 def payment_worklist(spark: SparkSession, base: str) -> DataFrame:
+    """Sent invoices whose provider status must be checked."""
     return listings.payment_worklist(Ledger(spark, base).invoices)
 
 
 def template_list(spark: SparkSession, base: str, template_key: str | None = None) -> DataFrame:
+    """Stored message templates by name."""
     return listings.template_list(Ledger(spark, base).email_templates, template_key)
 
 
 def booking_calendar(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Calendar facts per booking: passed, days until, net-30 and month bounds."""
     return listings.booking_calendar(Ledger(spark, base).retreat_bookings, as_of)
 
 
 # -- aggregates ------------------------------------------------------------------------------------------------------
 
 def booking_stats(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One row of booking counts and revenue at as_of."""
     return analytics.booking_stats(Ledger(spark, base).retreat_bookings, as_of)
 
 
 def invoice_stats(spark: SparkSession, base: str) -> DataFrame:
+    """One row of invoice counts and paid and outstanding amounts."""
     return analytics.invoice_stats(Ledger(spark, base).invoices)
 
 
 def partner_metrics(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                     partner_id: int | None = None) -> DataFrame:
+    """Per partner: booking counts, revenue and invoice totals."""
     t = Ledger(spark, base)
     return analytics.partner_metrics(t.partners, t.retreat_bookings, t.invoices, as_of, partner_id)
 
 
 def partner_status_overview(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The admin overview per partner."""
     t = Ledger(spark, base)
     return analytics.partner_status_overview(t.partners, t.verification_forms, t.retreat_bookings, t.invoices, as_of)
 
 
 def partner_search(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, term: str = "cedar",
                    segment: str = "payment_overdue") -> DataFrame:
+    """The overview filtered by a name or email fragment and a segment."""
     return analytics.partner_search(partner_status_overview(spark, base, as_of), term, segment)
 
 
 def monthly_revenue(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Completed revenue and fixed-rate commission per month over the trend window."""
     return analytics.monthly_revenue(Ledger(spark, base).retreat_bookings, as_of)
 
 
 def financial_totals(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Totals over the monthly revenue rows."""
     return analytics.financial_totals(monthly_revenue(spark, base, as_of))
 
 
 def payment_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Invoice count and amount per status."""
     return analytics.payment_status_summary(Ledger(spark, base).invoices)
 
 
 def invoice_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Consolidated invoices with line counts and guest names."""
     t = Ledger(spark, base)
     return analytics.invoice_summary(t.invoices, t.partners, t.invoice_line_items)
 
 
 def notification_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Unread and total admin notifications."""
     return analytics.notification_counts(Ledger(spark, base).notifications)
 
 
 def dashboard_overview(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One row of dashboard totals."""
     t = Ledger(spark, base)
     return analytics.dashboard_overview(t.partners, t.retreat_bookings, t.invoices, as_of)
 
 
 def partner_profiles(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One nested profile per partner with its bookings and invoices."""
     t = Ledger(spark, base)
     return analytics.partner_profiles(t.partners, t.retreat_bookings, t.invoices, as_of)
 
 
 def top_partners(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The partners with the most completed revenue."""
     t = Ledger(spark, base)
     return analytics.top_partners(t.partners, t.retreat_bookings, k)
 
@@ -210,72 +246,86 @@ def top_partners(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 # -- request log: verification, intake, admin changes ----------------------------------------------------------------
 
 def decode_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """Verification submissions decoded into one decision per booking."""
     return verification.decode_submissions(Ledger(spark, base).api_requests)
 
 
 def close_forms(spark: SparkSession, base: str) -> DataFrame:
+    """The outcome of every verification submission."""
     t = Ledger(spark, base)
     return verification.close_forms(t.api_requests, t.verification_forms)
 
 
 def apply_verifications(spark: SparkSession, base: str) -> DataFrame:
+    """Booking values after the accepted verification decisions."""
     t = Ledger(spark, base)
     return verification.apply_verifications(t.api_requests, t.verification_forms, t.retreat_bookings)
 
 
 def verification_run(spark: SparkSession, base: str) -> DataFrame:
+    """Per submission: accepted, and how many decisions applied."""
     t = Ledger(spark, base)
     return verification.verification_outcomes(t.api_requests, t.verification_forms, t.retreat_bookings)
 
 
 def booking_intake(spark: SparkSession, base: str) -> DataFrame:
+    """Every booking-creation request accepted or rejected with a reason."""
     t = Ledger(spark, base)
     return intake.booking_intake(t.api_requests, t.partners, t.verification_forms)
 
 
 def update_notes(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every note addition and deletion."""
     t = Ledger(spark, base)
     return changes.update_notes(t.api_requests, t.partners)
 
 
 def notes_feed(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
+    """The newest surviving partner notes."""
     t = Ledger(spark, base)
     return changes.notes_feed(changes.surviving_notes(t.api_requests, t.partners), t.partners, limit)
 
 
 def partner_notes(spark: SparkSession, base: str, partner_id: int = 1) -> DataFrame:
+    """One partner's surviving notes, newest first."""
     t = Ledger(spark, base)
     return changes.partner_notes(changes.surviving_notes(t.api_requests, t.partners), partner_id)
 
 
 def update_notifications(spark: SparkSession, base: str) -> DataFrame:
+    """Read state of every notification left after the request log."""
     t = Ledger(spark, base)
     return changes.update_notifications(t.api_requests, t.notifications)
 
 
 def patch_templates(spark: SparkSession, base: str) -> DataFrame:
+    """Templates after the partial edits of the request log."""
     t = Ledger(spark, base)
     return changes.patch_templates(t.api_requests, t.email_templates)
 
 
 def update_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome and resulting values of every admin booking edit."""
     t = Ledger(spark, base)
     return changes.update_bookings(t.api_requests, t.retreat_bookings)
 
 
 def delete_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """What each booking deletion removed or unlinked."""
     t = Ledger(spark, base)
     return changes.delete_bookings(t.api_requests, t.retreat_bookings, t.invoice_line_items, t.notifications,
                                    t.email_log)["report"]
 
 
 def delete_partners(spark: SparkSession, base: str) -> DataFrame:
+    """What each partner deletion removed."""
     t = Ledger(spark, base)
     return changes.delete_partners(t.api_requests, t.partners, t.retreat_bookings, t.invoices, t.invoice_line_items,
                                    t.verification_forms, t.traffic_reports, t.notifications, t.email_log)["report"]
 
 
 def upsert_partners(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every partner creation and update."""
     t = Ledger(spark, base)
     return changes.upsert_partners(t.api_requests, t.partners)
 
@@ -283,26 +333,31 @@ def upsert_partners(spark: SparkSession, base: str) -> DataFrame:
 # -- payments --------------------------------------------------------------------------------------------------------
 
 def mark_invoices_sent(spark: SparkSession, base: str) -> DataFrame:
+    """Pending invoices a provider receipt marks sent, with the payment link."""
     t = Ledger(spark, base)
     return payments.mark_invoices_sent(t.invoices, t.payment_events)
 
 
 def payment_poll_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Sent invoices with the provider's latest polled status."""
     t = Ledger(spark, base)
     return payments.payment_poll_reconcile(t.invoices, t.payment_events)
 
 
 def payment_webhook_apply(spark: SparkSession, base: str) -> DataFrame:
+    """Invoices a PAID webhook marks paid."""
     t = Ledger(spark, base)
     return payments.payment_webhook_apply(t.invoices, t.payment_events)
 
 
 def invoice_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Payment documents of the pending consolidated invoices."""
     t = Ledger(spark, base)
     return payments.invoice_documents(t.invoices, t.invoice_line_items, t.partners)
 
 
 def legacy_invoice_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Payment documents of the per-booking invoices."""
     t = Ledger(spark, base)
     return payments.legacy_invoice_documents(t.invoices, t.retreat_bookings, t.partners)
 
@@ -310,16 +365,19 @@ def legacy_invoice_documents(spark: SparkSession, base: str) -> DataFrame:
 # -- alerts ----------------------------------------------------------------------------------------------------------
 
 def overdue_verification_alerts(spark: SparkSession, base: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Partners to alert about forms left unsubmitted."""
     t = Ledger(spark, base)
     return alerts.overdue_verification_alerts(t.verification_forms, t.partners, t.notifications, run_ts)
 
 
 def overdue_payment_alerts(spark: SparkSession, base: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Invoices to alert about as overdue."""
     t = Ledger(spark, base)
     return alerts.overdue_payment_alerts(t.invoices, t.partners, t.notifications, run_ts)
 
 
 def daily_alert_run(spark: SparkSession, base: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """All alerts the daily run raises."""
     t = Ledger(spark, base)
     return alerts.daily_alert_run(t.verification_forms, t.invoices, t.partners, t.notifications, run_ts)
 
@@ -333,6 +391,7 @@ def form_secret(spark: SparkSession) -> str:
 
 def monthly_reports(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                     month: dt.date | None = None) -> DataFrame:
+    """One nested monthly report per partner."""
     t = Ledger(spark, base)
     return reporting.monthly_reports(t.partners, t.traffic_reports, t.retreat_bookings,
                                      month or previous_month(as_of), as_of)
@@ -340,6 +399,7 @@ def monthly_reports(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_
 
 def issue_forms(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, month: dt.date | None = None,
                 run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """New verification forms for the reporting month."""
     t = Ledger(spark, base)
     return reporting.issue_forms(t.partners, t.retreat_bookings, t.verification_forms, month or previous_month(as_of),
                                  as_of, run_ts, form_secret(spark))
@@ -347,6 +407,7 @@ def issue_forms(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
 
 def report_run(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, month: dt.date | None = None,
                run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Per partner: traffic, open bookings and the form token of the month."""
     t = Ledger(spark, base)
     return reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, t.verification_forms,
                                 month or previous_month(as_of), as_of, run_ts, form_secret(spark))
@@ -354,12 +415,14 @@ def report_run(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, m
 
 def verification_reminders(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                            month: dt.date | None = None) -> DataFrame:
+    """Reminders for forms of the month still unreturned."""
     t = Ledger(spark, base)
     return reporting.verification_reminders(t.verification_forms, t.partners, month or previous_month(as_of), as_of)
 
 
 def event_notifications(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Notifications for invoices created or paid and portal bookings."""
     t = Ledger(spark, base)
     created = billing.assign_new_ids(
         billing.cycle_invoices(t.retreat_bookings, t.partners, t.invoices, as_of), t.invoices, "partner_id")
@@ -374,6 +437,7 @@ def event_notifications(spark: SparkSession, base: str, as_of: dt.date = DEFAULT
 
 def email_outbox(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, month: dt.date | None = None,
                  run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The partner messages of a monthly run."""
     t = Ledger(spark, base)
     month = month or previous_month(as_of)
     run = reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, t.verification_forms, month, as_of,
@@ -442,6 +506,7 @@ def template_requests(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_A
 
 def render_templates(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                      run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Stored templates filled for the run's messages, or rejected with a reason."""
     t = Ledger(spark, base)
     return reporting.render_templates(t.email_templates, template_requests(spark, base, as_of, run_ts))
 
@@ -449,20 +514,24 @@ def render_templates(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS
 # -- traffic import --------------------------------------------------------------------------------------------------
 
 def traffic_csv_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Typed rows of every uploaded traffic file."""
     return traffic.traffic_csv_rows(Ledger(spark, base).csv_uploads)
 
 
 def traffic_resolution(spark: SparkSession, base: str) -> DataFrame:
+    """Uploaded traffic rows matched to partners or rejected."""
     t = Ledger(spark, base)
     return traffic.traffic_resolution(t.csv_uploads, t.partners)
 
 
 def traffic_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The traffic snapshot after all uploads."""
     t = Ledger(spark, base)
     return traffic.traffic_upsert(t.csv_uploads, t.partners, t.traffic_reports)
 
 
 def traffic_import(spark: SparkSession, base: str) -> DataFrame:
+    """Status and row counts of every upload."""
     t = Ledger(spark, base)
     return traffic.traffic_import(t.csv_uploads, t.partners, t.traffic_reports)["summary"]
 
@@ -470,6 +539,7 @@ def traffic_import(spark: SparkSession, base: str) -> DataFrame:
 # -- audit and export ------------------------------------------------------------------------------------------------
 
 def constraint_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every schema-rule violation in the snapshot."""
     t = Ledger(spark, base)
     return audit.constraint_audit({name: t.table(name) for name in audit.CONSTRAINT_AUDIT_TABLES})
 
@@ -530,29 +600,35 @@ def month_end_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_
 # -- feeds -----------------------------------------------------------------------------------------------------------
 
 def notification_feed(spark: SparkSession, base: str, unread: bool = True, limit: int | None = None) -> DataFrame:
+    """The newest notifications with partner names."""
     t = Ledger(spark, base)
     return listings.notification_feed(t.notifications, t.partners, unread, limit)
 
 
 def email_activity_feed(spark: SparkSession, base: str, limit: int = 100) -> DataFrame:
+    """The newest logged messages with partner names."""
     t = Ledger(spark, base)
     return listings.email_activity_feed(t.email_log, t.partners, limit)
 
 
 def partner_email_activity(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
+    """Each partner's newest logged messages."""
     return listings.partner_email_activity(Ledger(spark, base).email_log, limit)
 
 
 def partner_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Per partner and month: invoices issued, paid and outstanding."""
     t = Ledger(spark, base)
     return analytics.partner_statement(t.invoices, t.partners)
 
 
 def email_delivery_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per template and day: messages sent, failed and bounced."""
     return analytics.email_delivery_summary(Ledger(spark, base).email_log)
 
 
 def commission_accrual(spark: SparkSession, base: str) -> DataFrame:
+    """Per partner and month: commission earned against invoiced."""
     t = Ledger(spark, base)
     return billing.commission_accrual(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items)
 
