@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partner_ledger.session import checkpoint_dir
 
 
-def kept(df: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Compute ``df`` once and read it back from the session's shared checkpoint folder.
-
-    The rows survive the loss of executors. Where the session names no folder, as on a single machine, ``scratch`` is
-    used, or else a new temporary folder.
-    """
-    spark = df.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints that the session names. On a single machine that names none, a new temporary one."""
+    folder = checkpoint_dir(spark)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="corpus-")
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark) or scratch or _local_folder(spark))
-    return df.checkpoint()
-
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
-def _local_folder(spark: SparkSession) -> str:
-    import tempfile
 
-    if not spark.sparkContext.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="corpus-")
+def kept(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from the shared folder, where it survives the loss of executors."""
+    scratch_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
