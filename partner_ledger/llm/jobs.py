@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partner_ledger.llm import byte_bpe, language_id, mixing, secrets, simhash
+from partner_ledger.llm import byte_bpe, language_id, mixing, secrets, simhash, suffix_array, suffix_tree
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +34,13 @@ def even_mix(spark: SparkSession, folder: str) -> DataFrame:
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where do documents hold passwords, keys or tokens?"""
     return secrets.secret_report(documents(spark, folder))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without long byte strings that also stand elsewhere?"""
+    return suffix_array.without_repeated_strings(documents(spark, folder), digest=True)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that an earlier document has?"""
+    return suffix_tree.without_repeated_passages(documents(spark, folder), digest=True)
