@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partner_ledger.llm import byte_bpe, language_id, mixing, secrets, simhash, suffix_array, suffix_tree
+from partner_ledger.llm import byte_bpe, language_id, mixing, secrets, simhash, spotsigs, suffix_array, suffix_tree
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +44,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that an earlier document has?"""
     return suffix_tree.without_repeated_passages(documents(spark, folder), digest=True)
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a document's fingerprint survives an edit, and how much does an unrelated document share?"""
+    return spotsigs.edit_report(documents(spark, folder))
