@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partner_ledger.llm import byte_bpe, language_id, mixing, secrets, simhash, spotsigs, suffix_array, suffix_tree
+from partner_ledger.llm import byte_bpe, language_id, mixing, neighbours, secrets, simhash, spotsigs, suffix_array, \
+    suffix_tree, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +50,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """How much of a document's fingerprint survives an edit, and how much does an unrelated document share?"""
     return spotsigs.edit_report(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document to be labelled toxic, judged by its text alone?"""
+    return toxicity.held_out_scores(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ten vectors are nearest to each hundredth one?"""
+    vectors = neighbours.usable(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
