@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from partner_ledger.functions.parse import PLAIN_NUMBER_PATTERN, iso_date
 from partner_ledger.rules import BOOKING_STATUSES, COMMISSION_TYPES
-from partner_ledger.operators.sizing import checked_broadcast
 from partner_ledger.session import materialize
 from partner_ledger.sources.requests import field, is_object, is_string, request_log
 
@@ -282,7 +281,7 @@ def update_bookings_snapshot(api_requests: DataFrame, bookings: DataFrame) -> Da
                  "guest_name", "retreat_date", "status", "expected_net_revenue", "final_net_revenue", "received_at"),
                  F.col("seq")).alias("e")))
     deleted = (request_log(api_requests, ("booking_delete",)).select(F.col("param_id").alias("id")))
-    b = bookings.join(checked_broadcast(deleted), "id", "left_anti").join(checked_broadcast(edits), "id", "left")
+    b = bookings.join(deleted, "id", "left_anti").join(edits, "id", "left")
     hit = F.col("e").isNotNull()
     replaced = ("guest_name", "retreat_date", "status", "expected_net_revenue", "final_net_revenue")
     return b.select(*[
@@ -340,7 +339,7 @@ def delete_bookings(api_requests: DataFrame, bookings: DataFrame, line_items: Da
                     notifications: DataFrame, email_log: DataFrame) -> dict[str, DataFrame]:
     """Remove bookings with their line items and notifications; unlink the email log; keep invoices."""
     reqs = _first_effective_delete(api_requests, "booking_delete", bookings)
-    gone = checked_broadcast(reqs.filter("existed").select(F.col("target").alias("booking_id"), "request_id"))
+    gone = materialize(reqs.filter("existed").select(F.col("target").alias("booking_id"), "request_id"))
     li = line_items.join(gone, "booking_id", "left")
     nt = notifications.join(gone.withColumnRenamed("booking_id", "related_booking_id"), "related_booking_id", "left")
     el = email_log.join(gone.withColumnRenamed("booking_id", "related_booking_id"), "related_booking_id", "left")
@@ -399,7 +398,7 @@ def delete_partners(api_requests: DataFrame, partners: DataFrame, bookings: Data
     request that removes it, so counts add up to the rows removed.
     """
     reqs = _first_effective_delete(api_requests, "partner_delete", partners)
-    gone = checked_broadcast(reqs.filter("existed").select(
+    gone = materialize(reqs.filter("existed").select(
         F.col("target").alias("_pid"), F.col("request_id").alias("_rid"), F.col("seq").alias("_seq")))
 
     def owned(df: DataFrame, key: str) -> DataFrame:
@@ -410,10 +409,9 @@ def delete_partners(api_requests: DataFrame, partners: DataFrame, bookings: Data
     f = owned(forms, "partner_id")
     t = owned(traffic, "partner_id")
     e = owned(email_log, "partner_id")
-    # Rows of the deleted partners; a hot partner can own many, so their size is checked before broadcasting.
-    removed_b = checked_broadcast(
+    removed_b = (
         b.filter(F.col("_rid").isNotNull()).select(F.col("id").alias("_bid"), F.col("_seq").alias("_bseq")))
-    removed_i = checked_broadcast(
+    removed_i = (
         i.filter(F.col("_rid").isNotNull()).select(F.col("id").alias("_iid"), F.col("_seq").alias("_iseq")))
     seq_to_rid = gone.select(F.col("_seq").alias("_rseq"), F.col("_rid").alias("_rrid"))
 
@@ -543,7 +541,7 @@ def _partner_requests(api_requests: DataFrame) -> DataFrame:
         flat.alias("flat_rate_amount"))
 
 
-def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_rounds: int = 50) -> DataFrame:
+def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame) -> DataFrame:
     """Accept or reject every partner insert and update in log order.
 
     Whether a request may take an email depends on who holds that email at that
@@ -551,7 +549,8 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_ro
     only on strictly earlier requests, so iterating "recompute every outcome
     from the previous round's outcomes" reaches the sequential result and then
     stops changing: after round k the first k requests are final, and the only
-    fixpoint is the sequential one. Rounds usually number two or three.
+    fixpoint is the sequential one. Rounds usually number two or three; a chain of
+    dependent requests takes as many as it is long.
     """
     reqs = materialize(_partner_requests(api_requests))
     base_events = partners.select(F.col("id").alias("h_pid"), F.col("email").alias("h_email"),
@@ -560,7 +559,7 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame, max_ro
     existing = partners.select(F.col("id").alias("partner_id"), F.lit(True).alias("_exists"))
     accepted = reqs.select("request_id", F.coalesce(F.col("static_ok"), F.lit(False)).alias("accepted"))
     previous = None
-    for _ in range(max_rounds):
+    while True:
         acc = reqs.join(accepted, "request_id")
         clash = _email_clashes(reqs, acc, base_events)
         inserted = acc.filter(F.col("accepted") & (F.col("op") == "insert")).select(
@@ -593,16 +592,31 @@ def _email_clashes(reqs: DataFrame, acc: DataFrame, base_events: DataFrame) -> D
 
     Holders are the stored partners and the accepted requests in ``acc``; each
     email-setting event holds its email until the same partner's next event.
+    Running sums over each email's changes of hands tell how many partners hold
+    it, and whether the requesting one does, so holders and requests for one
+    email are never paired.
     """
     events = base_events.unionByName(acc.filter("accepted").select(
         F.col("partner_id").alias("h_pid"), F.col("email").alias("h_email"), F.col("seq").alias("h_seq")))
     w = Window.partitionBy("h_pid").orderBy(F.col("h_seq").asc_nulls_first())
-    spans = events.withColumn("h_until", F.lead("h_seq").over(w))
-    before = F.col("h_seq.received_at").isNull() | (F.col("h_seq") < F.col("seq"))
-    active = F.col("h_until").isNull() | (F.col("h_until") >= F.col("seq"))
-    return (reqs.select("request_id", "email", "partner_id", "seq")
-            .join(spans, (F.col("email") == F.col("h_email")) & (F.col("partner_id") != F.col("h_pid")))
-            .filter(before & active).select("request_id").distinct().withColumn("_clash", F.lit(True)))
+    spans = events.withColumn("h_until", F.lead("h_seq").over(w)).filter(F.col("h_email").isNotNull())
+
+    def change(at: str, by: int) -> DataFrame:
+        return spans.select(F.col("h_email").alias("email"), F.col("h_pid").alias("partner_id"), F.col(at).alias("seq"),
+                            F.lit(by).alias("_change"), F.lit(None).cast("bigint").alias("request_id"))
+
+    asked = reqs.filter(F.col("email").isNotNull()).select(
+        "email", "partner_id", "seq", F.lit(0).alias("_change"), "request_id")
+    moves = asked.unionByName(change("h_seq", 1)).unionByName(change("h_until", -1).filter(F.col("seq").isNotNull()))
+    # A change counts only for later requests, so at one moment the request comes first.
+    order = [F.col("seq.received_at").asc_nulls_first(), F.col("seq.request_id").asc_nulls_first(),
+             F.col("request_id").isNull()]
+    until_now = (Window.unboundedPreceding, Window.currentRow)
+    holders = F.sum("_change").over(Window.partitionBy("email").orderBy(*order).rowsBetween(*until_now))
+    own = F.sum("_change").over(Window.partitionBy("email", "partner_id").orderBy(*order).rowsBetween(*until_now))
+    return (moves.withColumns({"_holders": holders, "_own": own})
+            .filter(F.col("request_id").isNotNull() & (F.col("_holders") > F.col("_own")))
+            .select("request_id").distinct().withColumn("_clash", F.lit(True)))
 
 
 def upsert_partners(api_requests: DataFrame, partners: DataFrame) -> DataFrame:

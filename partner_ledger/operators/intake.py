@@ -34,9 +34,9 @@ def validated_intake(api_requests: DataFrame, partners: DataFrame, forms: DataFr
     body_pid = F.when(raw_pid.rlike(r"^[0-9]+$"), raw_pid.try_cast("bigint"))
     known = partners.select(F.col("id").alias("_known_id"))
     tokens = forms.select(F.col("unique_token").alias("param"), F.col("partner_id").alias("_token_pid"))
-    df = (req.withColumn("_body_pid", F.when(F.col("channel") != "portal", body_pid))
-          .join(tokens, "param", "left")
-          .withColumn("_cand", F.when(F.col("channel") == "portal", F.col("_token_pid")).otherwise(F.col("_body_pid")))
+    # Only portal requests carry a token; the others would all meet under one null key.
+    portal = req.filter(F.col("channel") == "portal").join(tokens, "param", "left").withColumnRenamed("_token_pid", "_cand")
+    df = (req.filter(F.col("channel") != "portal").withColumn("_cand", body_pid).unionByName(portal)
           .join(known, F.col("_cand") == F.col("_known_id"), "left"))
     guest = field("guest_name")
     date = iso_date(field("retreat_date"))

@@ -214,7 +214,8 @@ def run_reports(spark: SparkSession, source: str | Ledger, out_dir: str, as_of:
     month = previous_month(as_of)
     issued = reporting.issue_forms(t.partners, t.retreat_bookings, t.verification_forms, month, as_of, run_ts, secret)
     forms = materialize(t.verification_forms.unionByName(reporting.new_form_rows(issued, t.verification_forms)))
-    run = reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, forms, month, as_of, run_ts, secret)
+    run = reporting.report_run(t.partners, t.traffic_reports, t.retreat_bookings, t.verification_forms, month, as_of,
+                               run_ts, secret)
     reports = reporting.monthly_reports(t.partners, t.traffic_reports, t.retreat_bookings, month, as_of)
     outbox = reporting.report_messages(reports, run, t.partners, month)
     summary = run.agg(F.count(F.lit(1)).alias("partners"), F.count(F.lit(1)).alias("successful"),
