@@ -84,11 +84,14 @@ def fit(docs: DataFrame, learnable: Column | None = None, text: str = "text", la
     symbol[frequent] = np.arange(len(frequent))
     trees = ContextTrees(sorted(by_language), symbol[fold], [], [])
     for language in trees.languages:
-        runs = [_grams(p.data, trees.symbol)[s:e] for p in pieces(sorted(by_language[language]), lead=DEPTH)
-                for s, e in zip(p.starts, p.ends, strict=True)]
-        grams, counts = np.unique(np.concatenate(runs), return_counts=True)
+        counts = np.zeros(SYMBOLS ** (DEPTH + 1), np.int32)
+        for piece in pieces(by_language[language], lead=DEPTH):
+            runs = _grams(piece.data, trees.symbol)
+            for start, end in zip(piece.starts, piece.ends, strict=True):
+                np.add.at(counts, runs[start:end], 1)
+        grams = np.flatnonzero(counts)
         trees.grams.append(grams.astype(np.int32))
-        trees.counts.append(counts.astype(np.int32))
+        trees.counts.append(counts[grams])
     return trees
 
 
