@@ -71,7 +71,8 @@ def fit(docs: DataFrame, learnable: Column | None = None, text: str = "text", la
     ranked = rows.select("lang", "draw").withColumn(
         "place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     drawn = ranked.where(F.col("place") <= docs_per_language).select("lang", "draw").distinct()
-    sample = rows.join(drawn, ["lang", "draw"]).select("lang", "text").collect()
+    # At most docs_per_language small rows a language, so the texts needn't be shuffled.
+    sample = rows.join(F.broadcast(drawn), ["lang", "draw"]).select("lang", "text").collect()
     by_language: dict[str, list[bytes]] = {}
     for row in sample:
         by_language.setdefault(row.lang, []).append(row.text.encode())

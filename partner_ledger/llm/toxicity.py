@@ -182,7 +182,8 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -
         F.col("text").isNotNull() & (F.length("text") <= LONGEST_LEARNED))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEARNED_PER_LABEL)
-    rows = sorted(texts.join(drawn, "doc_id").select("text", "toxic").collect())
+    # Twice LEARNED_PER_LABEL small rows at most, so the texts needn't be shuffled.
+    rows = sorted(texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic").collect())
     return train([row.text.encode() for row in rows], np.array([row.toxic == 1 for row in rows], bool))
 
 
