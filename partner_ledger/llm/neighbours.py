@@ -21,6 +21,7 @@ SAMPLE_ROWS = 8000
 PARTITION_ROWS = 2500
 MOST_PARTITIONS = 256
 GRAPH_NEIGHBOURS = 10
+GRAPH_BLOCK = 100
 TRIED_ROWS = 1000
 RECALL = 0.95
 BLOCK_ROWS = 20_000
@@ -29,10 +30,12 @@ BLOCK_ROWS = 20_000
 def _graph(some: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """For each of some vectors, the places of its nearest ones; equal vectors are left out."""
     norms, near = (vectors ** 2).sum(axis=1), []
-    for at in range(0, len(some), 1000):
-        away = norms - 2 * some[at:at + 1000] @ vectors.T + (some[at:at + 1000] ** 2).sum(axis=1, keepdims=True)
+    for at in range(0, len(some), GRAPH_BLOCK):
+        block = some[at:at + GRAPH_BLOCK]
+        away = norms - 2 * block @ vectors.T + (block ** 2).sum(axis=1, keepdims=True)
         away[away < 1e-12 * norms.max()] = np.inf
-        near.append(np.argpartition(away, min(GRAPH_NEIGHBOURS, len(vectors) - 1), axis=1)[:, :GRAPH_NEIGHBOURS])
+        # A copy, because a slice would keep the places of all vectors in memory.
+        near.append(np.argpartition(away, min(GRAPH_NEIGHBOURS, len(vectors) - 1), axis=1)[:, :GRAPH_NEIGHBOURS].copy())
     return np.concatenate(near)
 
 
