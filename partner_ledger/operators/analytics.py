@@ -473,3 +473,39 @@ SELECT template_key, CAST(sent_at AS DATE) AS day, count(*) AS messages,
 FROM email_log WHERE sent_at IS NOT NULL
 GROUP BY template_key, CAST(sent_at AS DATE)
 """
+
+
+def verification_submission_rates(forms: DataFrame, deadline_day: int = 15) -> DataFrame:
+    """Per report month: forms, those submitted, and those submitted by ``deadline_day`` of the next month."""
+    submitted = F.coalesce(F.col("status") == "submitted", F.lit(False))
+    deadline = F.date_add(F.add_months(F.trunc("report_month", "month"), 1), deadline_day - 1)
+    on_time = submitted & F.coalesce(F.to_date("submitted_date") <= deadline, F.lit(False))
+    counts = forms.groupBy("report_month").agg(
+        F.count("*").alias("forms"), F.count_if(submitted).alias("submitted"), F.count_if(on_time).alias("on_time"))
+    return counts.select("report_month", "forms", "submitted", "on_time",
+                         (F.col("forms") - F.col("submitted")).alias("unreturned"),
+                         (F.col("submitted") / F.col("forms")).alias("submission_rate"),
+                         (F.col("on_time") / F.col("forms")).alias("on_time_rate"))
+
+
+def partner_funnel(traffic: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per partner and month: what the delivered traffic led to, with conversion rates per warm lead.
+
+    A booking counts in the month in which it was reported. Each side is summed before they meet.
+    """
+    keys = ["partner_id", "month"]
+    none = F.lit(0).cast("bigint")
+    delivered = traffic.groupBy("partner_id", F.trunc("report_month", "month").alias("month")).agg(
+        F.sum("traffic_delivered").alias("traffic"), F.sum("warm_leads_sent").alias("leads"))
+    done = F.col("status") == "completed"
+    reported = bookings.filter(F.col("reported_date").isNotNull()).groupBy(
+        "partner_id", F.trunc("reported_date", "month").alias("month")).agg(
+        F.count("*").alias("bookings"), F.count_if(done).alias("completed"),
+        F.sum(F.when(done, F.col("final_net_revenue"))).alias("revenue"))
+    leads = F.when(F.col("leads") > 0, F.col("leads"))
+    counted = F.coalesce("bookings", none)
+    revenue = F.coalesce(F.col("revenue").cast("decimal(20,2)"), F.lit(0).cast("decimal(20,2)"))
+    return delivered.join(reported, keys, "full").select(
+        *keys, F.coalesce("traffic", none).alias("traffic_delivered"), F.coalesce("leads", none).alias("warm_leads_sent"),
+        counted.alias("bookings"), F.coalesce("completed", none).alias("completed"), revenue.alias("revenue"),
+        (counted / leads).alias("booking_rate"), (revenue.cast("double") / leads).alias("revenue_per_lead"))

@@ -5,26 +5,26 @@ fields inside its own row with higher-order functions, so parsing needs no
 shuffle and scales with the number of uploads; the only shuffles are the
 partner lookup and the last-row-wins merge per (partner, month).
 
-Quoted fields are honoured within a line (a quoted comma, doubled quotes);
-columns are found by trimmed header name in any order.
+Quoted fields may hold commas, line breaks and doubled quotes; columns are found
+by trimmed header name in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partner_ledger.functions.parse import leading_int, leading_int_in_range
 
 REQUIRED_COLUMNS = ("partner_email", "traffic_delivered", "warm_leads_sent")
-# A comma outside double quotes (an even number of quotes follows it on the line).
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-LINE_BREAK = r"\r?\n"
+# One row of a file: fields between commas. A quoted field may span lines; a quote elsewhere stands for itself.
+FIELD = r'(?:[ \t]*+"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|[^,\n]*+)'
+RECORD = f"{FIELD}(?:,{FIELD})*+"
 
 
 def split_fields(line: Column) -> Column:
-    """The trimmed, unquoted fields of one CSV line."""
-    return F.transform(F.split(line, FIELD_SEPARATOR), _clean)
+    """The trimmed, unquoted fields of one CSV row."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"), F.lit(1)), _clean)
 
 
 def _clean(field: Column) -> Column:
@@ -37,7 +37,8 @@ def _clean(field: Column) -> Column:
 
 def parsed_uploads(uploads: DataFrame) -> DataFrame:
     """Per upload: header positions, data lines and whether the file is importable."""
-    lines = F.filter(F.split(F.coalesce(F.col("file_data"), F.lit("")), LINE_BREAK), lambda s: F.trim(s) != "")
+    records = F.regexp_extract_all(F.coalesce(F.col("file_data"), F.lit("")), F.lit(RECORD), F.lit(0))
+    lines = F.filter(F.transform(records, lambda s: F.rtrim(s, F.lit("\r"))), lambda s: F.trim(s) != "")
     df = uploads.select(F.col("id").alias("upload_id"), "report_month", "uploaded_at", lines.alias("_lines"))
     header = split_fields(F.element_at(F.col("_lines"), 1))
     df = df.withColumn("_header", F.when(F.size("_lines") > 0, header).otherwise(F.array().cast("array<string>")))
@@ -151,24 +152,15 @@ def traffic_import(uploads: DataFrame, partners: DataFrame, traffic: DataFrame)
     }
 
 
-def read_traffic_csv(spark, path: str) -> DataFrame:
-    """Read traffic CSV files from ``path`` with Spark's CSV reader, binding columns by header name.
+def read_traffic_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read traffic CSV files from ``path`` by the rules of the upload import, each file by its own header.
 
-    All cells are read as text (a declared schema would bind by position and
-    misread reordered headers), trimmed, with quotes honoured, line breaks
-    inside quotes allowed and blank lines skipped. Files lacking one of the
-    three columns give no rows. Counts parse as in the upload import; the
-    source file and the row's position are kept for last-row-wins ordering.
+    Files lacking one of the three columns give no rows. The source file and the
+    row's position are kept for last-row-wins ordering.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
-           .option("inferSchema", False).csv(path))
-    renamed = raw.toDF(*[c.strip() for c in raw.columns])
-    if not all(c in renamed.columns for c in REQUIRED_COLUMNS):
-        return spark.createDataFrame([], "partner_email string, traffic_delivered int, warm_leads_sent int, "
-                                         "in_range boolean, source_file string, row_order bigint")
-    t, w = F.col("traffic_delivered"), F.col("warm_leads_sent")
-    return renamed.select(
-        F.trim("partner_email").alias("partner_email"), leading_int(t).alias("traffic_delivered"),
-        leading_int(w).alias("warm_leads_sent"), (leading_int_in_range(t) & leading_int_in_range(w)).alias("in_range"),
-        F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("row_order"))
+    files = spark.read.format("binaryFile").load(path).select(
+        F.col("path").alias("id"), F.lit(None).cast("date").alias("report_month"),
+        F.col("modificationTime").alias("uploaded_at"), F.col("content").cast("string").alias("file_data"))
+    return csv_rows(files).select("partner_email", "traffic_delivered", "warm_leads_sent", "in_range",
+                                  F.col("upload_id").alias("source_file"),
+                                  F.col("line_no").cast("bigint").alias("row_order"))

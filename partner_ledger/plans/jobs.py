@@ -8,6 +8,7 @@ snapshots, plus keyword parameters with the defaults a monthly run uses.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from partner_ledger.operators import alerts, analytics, audit, billing, changes, intake, listings, payments, \
     reporting, traffic, verification
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
+from partner_ledger.plans import monthly
 from partner_ledger.sources import sinks
 from partner_ledger.streaming import feeds
 from partner_ledger.sources.tables import Ledger
@@ -231,10 +233,17 @@ def dashboard_overview(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_
     return analytics.dashboard_overview(t.partners, t.retreat_bookings, t.invoices, as_of)
 
 
-def partner_profiles(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """One nested profile per partner with its bookings and invoices."""
+def only(df: DataFrame, partner_id: int | None, column: str = "partner_id") -> DataFrame:
+    """The rows of one partner, or all if none is named."""
+    return df if partner_id is None else df.filter(F.col(column) == partner_id)
+
+
+def partner_profiles(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                     partner_id: int | None = None) -> DataFrame:
+    """One nested profile per partner, or of one partner, with its bookings and invoices."""
     t = Ledger(spark, base)
-    return analytics.partner_profiles(t.partners, t.retreat_bookings, t.invoices, as_of)
+    return analytics.partner_profiles(only(t.partners, partner_id, "id"), only(t.retreat_bookings, partner_id),
+                                      only(t.invoices, partner_id), as_of)
 
 
 def top_partners(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -385,15 +394,23 @@ def daily_alert_run(spark: SparkSession, base: str, run_ts: dt.datetime = DEFAUL
 # -- reports and forms -----------------------------------------------------------------------------------------------
 
 def form_secret(spark: SparkSession) -> str:
-    """Secret behind form tokens: the session setting ``partner_ledger.form_secret``, else a development value."""
-    return spark.conf.get("partner_ledger.form_secret", "development-only-form-secret")
+    """Secret behind form tokens: the session setting ``partner_ledger.form_secret``.
+
+    Where it is unset the session gets a random one, so nobody can compute tokens; they then differ between sessions.
+    """
+    secret = spark.conf.get("partner_ledger.form_secret", None)
+    if not secret:
+        secret = secrets.token_hex(32)
+        spark.conf.set("partner_ledger.form_secret", secret)
+    return secret
 
 
 def monthly_reports(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
-                    month: dt.date | None = None) -> DataFrame:
-    """One nested monthly report per partner."""
+                    month: dt.date | None = None, partner_id: int | None = None) -> DataFrame:
+    """One nested monthly report per partner, or that of one partner."""
     t = Ledger(spark, base)
-    return reporting.monthly_reports(t.partners, t.traffic_reports, t.retreat_bookings,
+    return reporting.monthly_reports(only(t.partners, partner_id, "id"), only(t.traffic_reports, partner_id),
+                                     only(t.retreat_bookings, partner_id),
                                      month or previous_month(as_of), as_of)
 
 
@@ -581,7 +598,7 @@ def stream_verifications(spark: SparkSession, base: str, as_of: dt.date = DEFAUL
     state, checkpoint = _stream_dirs(spark, "stream-verifications")
     t = Ledger(spark, base)
     return feeds.stream_verifications(spark, base, t.verification_forms, t.retreat_bookings, t.partners, t.invoices,
-                                      state, checkpoint, as_of, run_ts)
+                                      t.invoice_line_items, state, checkpoint, as_of, run_ts)
 
 
 def stream_traffic_uploads(spark: SparkSession, base: str) -> DataFrame:
@@ -592,9 +609,25 @@ def stream_traffic_uploads(spark: SparkSession, base: str) -> DataFrame:
 
 def month_end_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
                     run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The whole month-end cycle in order, reported as rows changed per step."""
-    from partner_ledger.plans import monthly
-    return monthly.month_end_close(spark, base, as_of, run_ts, form_secret(spark))
+    """Run and commit the whole month-end cycle; the result is the number of rows that each step changed."""
+    out = monthly.close_month(spark, base, sinks.work_dir(spark, "month-end"), form_secret(spark), as_of, run_ts)
+    return spark.read.parquet(f"{out}/close_report.parquet").orderBy("order").drop("order")
+
+
+def committed_month_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                          run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Run and commit the whole month-end cycle; the result is each partner's position afterwards."""
+    out = monthly.close_month(spark, base, sinks.work_dir(spark, "month-end"), form_secret(spark), as_of, run_ts)
+    return spark.read.parquet(f"{out}/partner_positions.parquet")
+
+
+def log_email_activity(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The email log rows that a monthly run's messages add, each exactly once."""
+    log = Ledger(spark, base).email_log
+    new = monthly.unlogged_messages(email_outbox(spark, base, as_of, run_ts=run_ts), log, run_ts)
+    return monthly.logged_messages(new, log, run_ts).select(
+        "id", "partner_id", "template_key", "recipient_email", "subject", "sent_at", "status", "related_invoice_id")
 
 
 # -- feeds -----------------------------------------------------------------------------------------------------------
@@ -611,9 +644,20 @@ def email_activity_feed(spark: SparkSession, base: str, limit: int = 100) -> Dat
     return listings.email_activity_feed(t.email_log, t.partners, limit)
 
 
-def partner_email_activity(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
-    """Each partner's newest logged messages."""
-    return listings.partner_email_activity(Ledger(spark, base).email_log, limit)
+def partner_email_activity(spark: SparkSession, base: str, limit: int = 50, partner_id: int | None = None) -> DataFrame:
+    """Each partner's newest logged messages, or those of one partner."""
+    return listings.partner_email_activity(only(Ledger(spark, base).email_log, partner_id), limit)
+
+
+def verification_submission_rates(spark: SparkSession, base: str, deadline_day: int = 15) -> DataFrame:
+    """Per month: how many verification forms came back, and how many by the deadline."""
+    return analytics.verification_submission_rates(Ledger(spark, base).verification_forms, deadline_day)
+
+
+def partner_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per partner and month: traffic, leads, bookings, completed retreats and revenue."""
+    t = Ledger(spark, base)
+    return analytics.partner_funnel(t.traffic_reports, t.retreat_bookings)
 
 
 def partner_statement(spark: SparkSession, base: str) -> DataFrame:

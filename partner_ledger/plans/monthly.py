@@ -2,7 +2,7 @@
 
 Each run reads the snapshot folder, computes its changes with the operators and
 commits every table it changes, together, under a new output folder (see
-``sources.sinks.commit_snapshot``). ``month_end_close`` chains the steps in the
+``sources.sinks.commit_snapshot``). ``close_month`` chains the steps in the
 order an operator runs them at month end, each step reading the previous
 step's snapshots; intermediate snapshots are checkpointed to keep plans short.
 """
@@ -10,10 +10,12 @@ step's snapshots; intermediate snapshots are checkpointed to keep plans short.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from partner_ledger.functions.dates import lit_ts
 from partner_ledger.operators import alerts, billing, payments, reporting, traffic, verification
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
 from partner_ledger.session import materialize
@@ -32,12 +34,7 @@ def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of
     lines = materialize(ch["invoice_line_items"])
     new_ids = ch["new_invoices"].select("id")
     docs = payments.invoice_documents(invoices.join(new_ids, "id", "left_semi"), lines, t.partners, rules)
-    created = reporting.event_notifications(
-        ch["new_invoices"].select("id", "partner_id", "amount"),
-        spark.createDataFrame([], "invoice_id bigint, partner_id bigint, amount decimal(10,2)"),
-        spark.createDataFrame([], "id bigint, partner_id bigint, retreat_date date, created_at timestamp_ntz"),
-        t.partners, run_ts)
-    notifications = append_with_ids(t.notifications, _as_notifications(created, "related_invoice_id"), "_key")
+    notifications = append_with_ids(t.notifications, _created_notes(spark, ch["new_invoices"], t.partners, run_ts), "_key")
     docs = materialize(docs)
     # The payment documents also go out as JSON, one object per invoice, for the provider client.
     sinks.write_json_documents(docs, f"{out_dir}/invoice_documents.json")
@@ -47,66 +44,99 @@ def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of
     }, out_dir, run_ts)
 
 
-def month_end_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
-                    run_ts: dt.datetime = DEFAULT_RUN_TS, secret: str = "development-only-form-secret",
-                    rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Run the month-end steps in order and report what each changed: (step, item, rows)."""
-    t = Ledger(spark, base)
+def close_month(spark: SparkSession, source: str | Ledger, out_dir: str, secret: str,
+                as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                rules: Rules = DEFAULT_RULES) -> str:
+    """Run the month-end steps in order, each on the results of those before, and commit all changed tables together.
+
+    Besides the ledger tables the run folder holds what was rejected and why, the outbox, ``close_report`` (rows changed
+    by each step) and ``partner_positions`` (what the close did for each partner). A close of the committed folder adds
+    nothing: paid invoices, closed forms, billed cycles and logged messages are recognised.
+    """
+    t = _ledger(spark, source)
     month = previous_month(as_of)
-    report: list[DataFrame] = []
+    counts: list[DataFrame] = []
 
     def count(step: str, item: str, df: DataFrame) -> None:
-        report.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(len(report)).alias("order"), F.lit(step).alias("step"), F.lit(item).alias("item"), "rows"))
-
-    # 1. Payments: webhooks, then polls, then receipts of newly created provider invoices.
-    invoices = t.invoices
-    paid_hooks = payments.webhook_changes(invoices, t.payment_events)
-    invoices = payments.apply_paid(invoices, paid_hooks, run_ts)
-    polled = payments.poll_reconcile(invoices, t.payment_events).filter("paid").select(
-        "invoice_id", F.lit(run_ts).cast("timestamp_ntz").alias("paid_date"))
-    invoices = payments.apply_paid(invoices, polled, run_ts)
-    sent = payments.mark_invoices_sent_changes(invoices, t.payment_events)
-    invoices = materialize(payments.apply_sent(invoices, sent, run_ts))
-    count("payments", "paid by webhook", paid_hooks)
-    count("payments", "paid by poll", polled)
+        counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(len(counts)).alias("order"), F.lit(step).alias("step"), F.lit(item).alias("item"), "rows"))
+
+    # 1. Payments: receipts of newly created provider invoices, then webhooks, then polls.
+    sent = payments.mark_invoices_sent_changes(t.invoices, t.payment_events)
+    invoices = payments.apply_sent(t.invoices, sent, run_ts)
+    hooks = payments.webhook_changes(invoices, t.payment_events)
+    invoices = payments.apply_paid(invoices, hooks, run_ts)
+    polled = payments.poll_reconcile(invoices, t.payment_events).filter("paid").withColumn("paid_date", lit_ts(run_ts))
+    invoices = materialize(payments.apply_paid(invoices, polled, run_ts))
     count("payments", "marked sent", sent)
+    count("payments", "paid by webhook", hooks)
+    count("payments", "paid by poll", polled)
     # 2. Alerts on the updated invoices.
-    raised = alerts.daily_alerts(t.verification_forms, invoices, t.partners, t.notifications, run_ts, rules)
+    raised = materialize(alerts.daily_alerts(t.verification_forms, invoices, t.partners, t.notifications, run_ts, rules))
     count("alerts", "notifications raised", raised)
     # 3. Traffic import.
     imported = traffic.traffic_import(t.csv_uploads, t.partners, t.traffic_reports)
     traffic_now = materialize(imported["traffic_reports"])
     count("traffic", "uploads", imported["summary"])
     count("traffic", "rejected rows", imported["rejected_rows"])
-    # 4. Reports and forms for the month; reminders for forms still open.
+    # 4. Reports, on the forms as they were before this run issued new ones.
     issued = reporting.issue_forms(t.partners, t.retreat_bookings, t.verification_forms, month, as_of, run_ts, secret)
     forms = materialize(t.verification_forms.unionByName(reporting.new_form_rows(issued, t.verification_forms)))
-    run = reporting.report_run(t.partners, traffic_now, t.retreat_bookings, forms, month, as_of, run_ts, secret)
-    reminders = reporting.verification_reminders(forms, t.partners, month, as_of)
+    run = reporting.report_run(t.partners, traffic_now, t.retreat_bookings, t.verification_forms, month, as_of, run_ts,
+                               secret)
+    reports = reporting.monthly_reports(t.partners, traffic_now, t.retreat_bookings, month, as_of)
     count("reports", "partners reported", run)
-    count("reports", "forms issued", issued)
-    count("reports", "reminders", reminders)
-    forms = materialize(reporting.mark_forms_overdue(forms, reminders, run_ts))
+    count("reports", "forms issued", run.filter("new_form"))
     # 5. Verification submissions.
     verified = verification.apply_to_snapshots(t.api_requests, forms, t.retreat_bookings)
     bookings = materialize(verified["retreat_bookings"])
+    changed = verification.apply_verifications(t.api_requests, forms, t.retreat_bookings).select("booking_id").distinct()
     count("verification", "submissions accepted",
           verified["submission_outcomes"].filter(F.col("outcome") == verification.OUTCOME_ACCEPTED))
     # 6. Invoicing on the verified bookings.
     billed = billing.invoicing_changes(bookings, t.partners, invoices, t.invoice_line_items, as_of, run_ts, rules)
     count("invoicing", "invoices created", billed["new_invoices"])
     count("invoicing", "lines billed", billed["new_line_items"])
-    # 7. Dispatch: the outbox of the run.
-    reports = reporting.monthly_reports(t.partners, traffic_now, bookings, month, as_of)
-    outbox = (reporting.report_messages(reports, run, t.partners, month)
-              .unionByName(reporting.reminder_messages(reminders, t.partners, month))
-              .unionByName(reporting.invoice_messages(sent, t.partners)))
+    # 7. Dispatch: the messages of the run that haven't gone out before.
+    outbox = materialize(unlogged_messages(
+        reporting.report_messages(reports, run, t.partners, month).unionByName(
+            reporting.invoice_messages(sent, t.partners)), t.email_log, run_ts))
     count("dispatch", "messages queued", outbox)
-    result = report[0]
-    for r in report[1:]:
-        result = result.unionByName(r)
-    return result.orderBy("order").drop("order")
+
+    notifications = append_with_ids(append_with_ids(t.notifications, _alert_rows(raised), "_key"),
+                                    _created_notes(spark, billed["new_invoices"], t.partners, run_ts), "_key")
+    return sinks.commit_snapshot({
+        "invoices": billed["invoices"], "invoice_line_items": billed["invoice_line_items"],
+        "retreat_bookings": billed["retreat_bookings"], "verification_forms": verified["verification_forms"],
+        "traffic_reports": traffic_now, "notifications": notifications,
+        "email_log": t.email_log.unionByName(logged_messages(outbox, t.email_log, run_ts)), "outbox": outbox,
+        "upload_summary": imported["summary"], "traffic_rejects": imported["rejected_rows"],
+        "submission_outcomes": verified["submission_outcomes"], "invoicing_outcomes": billed["outcomes"],
+        "partner_positions": partner_positions(
+            t.partners, hooks.select("partner_id").unionByName(polled.select("partner_id")),
+            t.retreat_bookings.join(changed, F.col("id") == F.col("booking_id"), "left_semi"), billed["outcomes"],
+            billed["invoices"]),
+        "close_report": reduce(DataFrame.unionByName, counts),
+    }, out_dir, run_ts)
+
+
+def partner_positions(partners: DataFrame, paid: DataFrame, verified: DataFrame, outcomes: DataFrame,
+                      invoices: DataFrame) -> DataFrame:
+    """Per partner: invoices paid and bookings verified in a close, its invoicing outcome, and what it still owes.
+
+    ``paid`` and ``verified`` have one row per invoice or booking, with its ``partner_id``.
+    """
+    owed = invoices.filter(F.col("status").isin("pending", "sent")).groupBy("partner_id").agg(
+        F.sum("amount").cast("decimal(20,2)").alias("owed"))
+    none = F.lit(0).cast("bigint")
+    return (partners.select(F.col("id").alias("partner_id"))
+            .join(paid.groupBy("partner_id").agg(F.count("*").alias("paid")), "partner_id", "left")
+            .join(verified.groupBy("partner_id").agg(F.count("*").alias("verified")), "partner_id", "left")
+            .join(outcomes.select("partner_id", "outcome", "invoice_amount"), "partner_id", "left")
+            .join(owed, "partner_id", "left")
+            .select("partner_id", F.coalesce("paid", none).alias("paid_count"),
+                    F.coalesce("verified", none).alias("verified_count"), "outcome", "invoice_amount",
+                    F.coalesce("owed", F.lit(0).cast("decimal(20,2)")).alias("outstanding")))
 
 
 # -- committed runs of the other monthly and daily jobs --------------------------------------------------------------
@@ -146,7 +176,7 @@ def run_payments(spark: SparkSession, source: str | Ledger, out_dir: str,
         hooks.agg(F.count(F.lit(1)).alias("paid_by_webhook"))).crossJoin(
         sent.agg(F.count(F.lit(1)).alias("marked_sent")))
     return sinks.commit_snapshot({"invoices": invoices, "notifications": notifications, "outbox": outbox,
-                                  "email_log": _log_messages(t.email_log, outbox, "invoice_issued", run_ts),
+                                  "email_log": _log_messages(t.email_log, outbox, run_ts),
                                   "payment_summary": summary}, out_dir, run_ts)
 
 
@@ -156,14 +186,27 @@ def _as_notifications(rows: DataFrame, key_col: str) -> DataFrame:
                        F.col(key_col).alias("_key"))
 
 
+def _created_notes(spark: SparkSession, new_invoices: DataFrame, partners: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    created = reporting.event_notifications(
+        new_invoices.select("id", "partner_id", "amount"),
+        spark.createDataFrame([], "invoice_id bigint, partner_id bigint, amount decimal(10,2)"),
+        spark.createDataFrame([], "id bigint, partner_id bigint, retreat_date date, created_at timestamp_ntz"),
+        partners, run_ts)
+    return _as_notifications(created, "related_invoice_id")
+
+
+def _alert_rows(raised: DataFrame) -> DataFrame:
+    return raised.withColumn("_key", F.when(F.col("related_invoice_id").isNull(), F.col("related_partner_id") * 2)
+                             .otherwise(F.col("related_invoice_id") * 2 + 1))
+
+
 def run_alerts(spark: SparkSession, source: str | Ledger, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                rules: Rules = DEFAULT_RULES) -> str:
     """Raise the day's alerts and append them to notifications (a rerun the same day raises nothing)."""
     t = _ledger(spark, source)
     raised = alerts.daily_alerts(t.verification_forms, t.invoices, t.partners, t.notifications, run_ts, rules)
-    keyed = raised.withColumn("_key", F.when(F.col("related_invoice_id").isNull(), F.col("related_partner_id") * 2)
-                              .otherwise(F.col("related_invoice_id") * 2 + 1))
-    return sinks.commit_snapshot({"notifications": append_with_ids(t.notifications, keyed, "_key")}, out_dir, run_ts)
+    return sinks.commit_snapshot({"notifications": append_with_ids(t.notifications, _alert_rows(raised), "_key")},
+                                 out_dir, run_ts)
 
 
 def run_intake(spark: SparkSession, source: str | Ledger, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
@@ -207,9 +250,12 @@ def run_verification(spark: SparkSession, source: str | Ledger, out_dir: str, as
     return verified_dir, billing_dir
 
 
-def run_reports(spark: SparkSession, source: str | Ledger, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                run_ts: dt.datetime = DEFAULT_RUN_TS, secret: str = "development-only-form-secret") -> str:
-    """Issue missing forms, queue one report per partner, log the messages (a rerun issues no second form)."""
+def run_reports(spark: SparkSession, source: str | Ledger, out_dir: str, secret: str,
+                as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Issue missing forms, queue one report per partner, log the messages (a rerun issues no second form).
+
+    ``secret`` is what form tokens are derived from. A report fails if its partner has no email address.
+    """
     t = _ledger(spark, source)
     month = previous_month(as_of)
     issued = reporting.issue_forms(t.partners, t.retreat_bookings, t.verification_forms, month, as_of, run_ts, secret)
@@ -218,11 +264,14 @@ def run_reports(spark: SparkSession, source: str | Ledger, out_dir: str, as_of:
                                run_ts, secret)
     reports = reporting.monthly_reports(t.partners, t.traffic_reports, t.retreat_bookings, month, as_of)
     outbox = reporting.report_messages(reports, run, t.partners, month)
-    summary = run.agg(F.count(F.lit(1)).alias("partners"), F.count(F.lit(1)).alias("successful"),
-                      F.lit(0).cast("bigint").alias("failed"), F.count_if("new_form").alias("forms_issued"))
+    reachable = F.coalesce(F.trim("recipient_email") != "", F.lit(False))
+    summary = outbox.agg(F.count(F.lit(1)).alias("partners"), F.count_if(reachable).alias("successful"),
+                         F.count_if(~reachable).alias("failed")).crossJoin(
+        run.agg(F.count_if("new_form").alias("forms_issued")))
+    outbox = outbox.filter(reachable)
     return sinks.commit_snapshot({"verification_forms": forms, "report_run": run, "outbox": outbox,
                                   "run_summary": summary,
-                                  "email_log": _log_messages(t.email_log, outbox, "partner_monthly_summary", run_ts)},
+                                  "email_log": _log_messages(t.email_log, outbox, run_ts)},
                                  out_dir, run_ts)
 
 
@@ -235,18 +284,49 @@ def run_reminders(spark: SparkSession, source: str | Ledger, out_dir: str, as_of
     outbox = reporting.reminder_messages(reminders, t.partners, month)
     return sinks.commit_snapshot({
         "verification_forms": reporting.mark_forms_overdue(t.verification_forms, reminders, run_ts),
-        "outbox": outbox, "email_log": _log_messages(t.email_log, outbox, "verification_nudge", run_ts),
+        "outbox": outbox, "email_log": _log_messages(t.email_log, outbox, run_ts),
     }, out_dir, run_ts)
 
 
-def _log_messages(email_log: DataFrame, outbox: DataFrame, template_key: str, run_ts: dt.datetime) -> DataFrame:
+#: The stored template behind each kind of message.
+TEMPLATES = {"monthly_report": "partner_monthly_summary", "verification_reminder": "verification_nudge",
+             "invoice": "invoice_issued"}
+
+
+def _template_key() -> Column:
+    return F.element_at(F.create_map(*(F.lit(x) for pair in TEMPLATES.items() for x in pair)), F.col("kind"))
+
+
+def unlogged_messages(outbox: DataFrame, email_log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The messages of ``outbox`` that no earlier run with the same ``run_ts`` has logged.
+
+    Several messages of one partner can look the same in the log, so the logged ones are counted.
+    """
+    alike = ["partner_id", "template_key", "subject", "invoice"]
+    done = email_log.filter(F.col("sent_at") == lit_ts(run_ts)).groupBy(
+        "partner_id", "template_key", "subject", F.coalesce("related_invoice_id", F.lit(-1)).alias("invoice")).agg(
+        F.count("*").alias("logged"))
+    rows = outbox.withColumns({"template_key": _template_key(),
+                               "invoice": F.when(F.col("kind") == "invoice", F.col("ref_id")).otherwise(-1)})
+    place = F.row_number().over(Window.partitionBy(*alike).orderBy("ref_id"))
+    return rows.withColumn("place", place).join(done, alike, "left").filter(
+        F.col("place") > F.coalesce("logged", F.lit(0))).select(*outbox.columns)
+
+
+def logged_messages(outbox: DataFrame, email_log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """One new row of the email log for each message, with ids above every logged one."""
+    kinds = F.array(*(F.lit(kind) for kind in TEMPLATES))
     rows = outbox.select(
-        "partner_id", F.lit(template_key).alias("template_key"), "recipient_email", "subject",
-        F.lit(run_ts).cast("timestamp_ntz").alias("sent_at"), F.lit("sent").alias("status"),
+        "partner_id", _template_key().alias("template_key"), "recipient_email", "subject",
+        lit_ts(run_ts).alias("sent_at"), F.lit("sent").alias("status"),
         F.lit(None).cast("string").alias("error_message"), F.lit(None).cast("bigint").alias("related_booking_id"),
         F.when(F.col("kind") == "invoice", F.col("ref_id")).cast("bigint").alias("related_invoice_id"),
-        F.col("ref_id").alias("_key"))
-    return append_with_ids(email_log, rows, "_key")
+        (F.col("ref_id") * len(TEMPLATES) + F.array_position(kinds, F.col("kind"))).alias("_key"))
+    return billing.assign_new_ids(rows, email_log, "_key").select(*email_log.columns)
+
+
+def _log_messages(email_log: DataFrame, outbox: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    return email_log.unionByName(logged_messages(unlogged_messages(outbox, email_log, run_ts), email_log, run_ts))
 
 
 def run_traffic_import(spark: SparkSession, source: str | Ledger, out_dir: str,

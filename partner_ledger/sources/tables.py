@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from partner_ledger.sources.sinks import is_committed
+
 MONEY = T.DecimalType(10, 2)
 RATE = T.DecimalType(5, 2)
 TS = T.TimestampNTZType()
@@ -123,19 +125,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-# File schemas already read in this process, by path: a job scans the same
-# snapshot many times, and reading footers again each time is wasted work.
-_FILE_SCHEMAS: dict[str, T.StructType] = {}
-
-
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Typed scan of one snapshot table under ``base``."""
-    path = table_path(base, name)
-    known = _FILE_SCHEMAS.get(path)
-    df = spark.read.schema(known).parquet(path) if known is not None else spark.read.parquet(path)
-    if known is None:
-        _FILE_SCHEMAS[path] = df.schema
-    return conform(df, name)
+    return conform(spark.read.parquet(table_path(base, name)), name)
 
 
 @dataclass
@@ -149,10 +141,13 @@ class Ledger:
     spark: SparkSession
     base: str
     # Folder holding the tables a run did not change; a committed run folder
-    # holds only the tables it changed, so it is read over its input.
+    # holds only the tables it changed, so it is read over its input. A run
+    # folder whose job didn't finish is refused.
     fallback: str | None = None
 
     def __post_init__(self):
+        if self.fallback is not None and not is_committed(self.spark, self.base):
+            raise ValueError(f"the run in {self.base} was not committed")
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:

@@ -29,10 +29,15 @@ def test_payment_rerun_changes_nothing(spark, sf_dir, tmp_path):
 
 
 def test_report_rerun_issues_no_second_form(spark, sf_dir, tmp_path):
-    first = monthly.run_reports(spark, sf_dir, str(tmp_path / "r1"))
+    first = monthly.run_reports(spark, sf_dir, str(tmp_path / "r1"), "made up for this test")
+    summary = spark.read.parquet(first + "/run_summary.parquet").first()
+    assert summary.forms_issued == reporting.issue_forms(
+        *(getattr(Ledger(spark, sf_dir), n) for n in ("partners", "retreat_bookings", "verification_forms")),
+        previous_month(DEFAULT_AS_OF), DEFAULT_AS_OF, DEFAULT_RUN_TS, "made up for this test").count()
+    assert summary.successful + summary.failed == summary.partners
     t = Ledger(spark, first, fallback=sf_dir)
     again = reporting.issue_forms(t.partners, t.retreat_bookings, t.verification_forms, previous_month(DEFAULT_AS_OF),
-                                  DEFAULT_AS_OF, DEFAULT_RUN_TS, "development-only-form-secret")
+                                  DEFAULT_AS_OF, DEFAULT_RUN_TS, "made up for this test")
     assert again.count() == 0
     forms = t.verification_forms
     assert forms.count() == forms.select("unique_token").distinct().count()
@@ -101,11 +106,31 @@ def test_invoicing_commit_raises_invoice_created(spark, small_dir, tmp_path):
     assert t.notifications.count() == t.notifications.select("id").distinct().count()
 
 
+def test_second_close_adds_nothing(spark, small_dir, tmp_path):
+    first = monthly.close_month(spark, small_dir, str(tmp_path / "m1"), "made up for this test")
+    before, after_one = Ledger(spark, small_dir), Ledger(spark, first, fallback=small_dir)
+    second = monthly.close_month(spark, after_one, str(tmp_path / "m2"), "made up for this test")
+    after_two = Ledger(spark, second, fallback=small_dir)
+    for name in ("invoices", "invoice_line_items", "retreat_bookings", "verification_forms", "traffic_reports",
+                 "notifications", "email_log"):
+        one, two = after_one.table(name), after_two.table(name)
+        assert one.select("id").distinct().count() == one.count(), name
+        assert two.count() == one.count() >= before.table(name).count(), name
+    assert after_one.invoices.count() > before.invoices.count()
+    assert spark.read.parquet(second + "/outbox.parquet").count() == 0
+    positions = spark.read.parquet(first + "/partner_positions.parquet")
+    assert positions.count() == before.partners.count()
+    newly_paid = after_one.invoices.filter("status = 'paid'").count() - before.invoices.filter("status = 'paid'").count()
+    assert positions.agg(F.sum("paid_count")).first()[0] == newly_paid
+
+
 def test_only_finished_runs_are_committed(spark, small_dir, tmp_path):
     from partner_ledger.sources import sinks
     done = monthly.run_alerts(spark, small_dir, str(tmp_path / "done"))
     assert sinks.is_committed(spark, done)
     assert not sinks.is_committed(spark, str(tmp_path / "never-written"))
+    with pytest.raises(ValueError, match="not committed"):
+        Ledger(spark, str(tmp_path / "never-written"), fallback=small_dir)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -60,10 +60,9 @@ def _brute_force_rows(base):
     uploads = con.execute(f"SELECT id, file_data FROM '{base}/csv_uploads.parquet'").fetchall()
     out = []
     for upload_id, data in uploads:
-        lines = [ln for ln in (data or "").replace("\r\n", "\n").split("\n") if ln.strip() != ""]
-        if not lines:
+        parsed = [row for row in csv.reader(io.StringIO(data or "", newline="")) if "".join(row).strip() or len(row) > 1]
+        if not parsed:
             continue
-        parsed = list(csv.reader(lines, skipinitialspace=False))
         header = [h.strip() for h in parsed[0]]
         if not all(c in header for c in ("partner_email", "traffic_delivered", "warm_leads_sent")):
             continue
@@ -99,6 +98,28 @@ def test_traffic_import_counts_add_up(spark, sf_dir):
     assert upserted.count() == upserted.select("partner_id", "report_month").distinct().count()
 
 
+def test_quoted_line_breaks_stay_in_one_row(spark):
+    from partner_ledger.operators.traffic import traffic_csv_rows
+    # Made-up upload: a quoted line break and quotes, a quote inside a plain field, blank lines.
+    text = ('partner_email,notes,traffic_delivered,warm_leads_sent\r\n'
+            'a@example.com,"two\r\nlines, ""quoted""",5,1\r\n\r\n'
+            'b@example.com,5" wide,6,2\r\n'
+            'c@example.com,plain,7,3')
+    uploads = spark.createDataFrame([(1, None, None, text)],
+                                    "id long, report_month date, uploaded_at timestamp_ntz, file_data string")
+    rows = [tuple(r)[1:5] for r in traffic_csv_rows(uploads).orderBy("line_no").collect()]
+    assert rows == [(1, "a@example.com", 5, 1), (2, "b@example.com", 6, 2), (3, "c@example.com", 7, 3)]
+
+
+def test_files_are_read_by_their_own_headers(spark, tmp_path):
+    from partner_ledger.operators.traffic import read_traffic_csv
+    (tmp_path / "a.csv").write_text("partner_email,traffic_delivered,warm_leads_sent\na@example.com,1,2\n")
+    (tmp_path / "b.csv").write_text("warm_leads_sent,partner_email,traffic_delivered\n4,b@example.com,3\n")
+    (tmp_path / "c.csv").write_text("other\n9\n")
+    rows = sorted(tuple(r)[:3] for r in read_traffic_csv(spark, str(tmp_path)).collect())
+    assert rows == [("a@example.com", 1, 2), ("b@example.com", 3, 4)]
+
+
 def test_read_traffic_csv_by_header_name(spark, tmp_path):
     from partner_ledger.operators.traffic import read_traffic_csv
     # Made-up traffic file: reordered header, padded names, quoted comma, a quoted line break, a blank line.
