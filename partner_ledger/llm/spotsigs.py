@@ -1,14 +1,18 @@
 """Document fingerprints from word chains behind common words (SpotSigs).
 
 Prose is full of common words, while menus and boilerplate have few, so the content words that follow common ones mark a
-document's own text. A fingerprint is the set of those chains, hashed. Only built-in column functions are used.
+document's own text. A fingerprint is the set of those chains, hashed. Near-duplicates are found among fingerprints of
+similar length that share a rare chain. Only built-in column functions are used.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partner_ledger.llm.components import connected_components, kept
 from partner_ledger.llm.texts import narrowed
 
 #: Common words of English, German, French and Spanish.
@@ -32,8 +36,15 @@ def signatures(text: Column) -> Column:
 
     The text as a whole is one more signature, so no set is empty, and texts without chains agree only if equal.
     """
-    chains = F.regexp_extract_all(F.lower(text), F.lit(CHAIN), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(F.concat(chains, F.array(text)), lambda chain: F.hash(chain))))
+    return _hashed(F.concat(_chains(text), F.array(text)))
+
+
+def _chains(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(CHAIN), F.lit(1))
+
+
+def _hashed(strings: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.transform(strings, lambda string: F.hash(string))))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -42,6 +53,56 @@ def likeness(one: Column, other: Column) -> Column:
     return shared / (F.size(one) + F.size(other) - shared)
 
 
+def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` of ``key`` whose sets ``own`` have at least this Jaccard similarity; every one is found.
+
+    Sets are dealt to bands of length, so that similar ones lie in one band or in adjacent ones. In order of rarity, two
+    similar sets share an element among their first few. A shared element so late that too few can follow is no
+    candidate. ``sets`` has one row per key, and no set is empty.
+    """
+    elements = sets.select("key", F.size("own").alias("n"), F.explode("own").alias("element"))
+    rarity = elements.groupBy("element").agg(F.count("*").alias("seen"))
+    ordered = elements.join(rarity, "element").groupBy("key", "n").agg(
+        F.sort_array(F.collect_list(F.struct("seen", "element"))).alias("ordered"))
+    first = F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1
+    band = F.floor(F.log("n") / -math.log(similarity) + 1e-9)
+    index = ordered.select("key", "n", band.alias("band"), F.posexplode(F.slice("ordered", F.lit(1), first)).alias(
+        "at", "found")).select("key", "n", "band", "at", "found.element")
+    asked = index.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), "element",
+                         F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    enough = (F.col("n_a") + F.col("n")) * (similarity / (1 + similarity)) - 1e-6
+    hits = asked.join(index, ["element", "band"]).where(
+        (F.struct("n_a", "a") < F.struct(F.col("n").alias("n_a"), F.col("key").alias("a")))
+        & (F.col("n_a") >= F.col("n") * similarity - 1e-9)
+        & (F.least(F.col("n_a") - F.col("at_a"), F.col("n") - F.col("at")) >= enough))
+    pairs = hits.select("a", F.col("key").alias("b")).distinct()
+    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("own").alias("own_a")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("own").alias("own_b")), "b")
+            .where(likeness(F.col("own_a"), F.col("own_b")) >= similarity - 1e-12).select("a", "b"))
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id``, ``component_id`` and ``n_links``.
+
+    Documents with the same chains form a class, named by its smallest id, and are compared once. ``n_links`` is the
+    number of other classes that are similar, and ``component_id`` the smallest id reachable through such links. Texts
+    without chains are alike only if equal. Null texts count as empty. Null ids are kept, but name no class.
+    """
+    rows = narrowed(docs, doc_id=doc_id, text=text).withColumn("text", F.coalesce("text", F.lit("")))
+    chains = _chains(F.col("text"))
+    marked = rows.select("doc_id", _hashed(F.when(F.size(chains) > 0, chains).otherwise(F.array("text"))).alias("own"))
+    marked = marked.withColumn("key", F.xxhash64("own"))
+    classes = kept(marked.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.any_value("own").alias("own")))
+    links = kept(similar_sets(classes, similarity))
+    counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
+    reached = connected_components(links).withColumnRenamed("node", "key")
+    known = classes.select("key", "class_id").join(reached, "key", "left").join(counts, "key", "left").withColumns(
+        {"component": F.coalesce("component", "key"), "n_links": F.coalesce("n_links", F.lit(0))})
+    names = known.groupBy("component").agg(F.min("class_id").alias("component_id"))
+    return marked.select("doc_id", "key").join(known.join(names, "component"), "key").select(
+        "doc_id", "class_id", "component_id", "n_links")
+
+
 def printed(found: Column) -> Column:
     """A fingerprint as text: eight hexadecimal digits for each signature."""
     return F.array_join(F.transform(found, lambda s: F.right(F.lpad(F.hex(s), 16, "0"), F.lit(8))), "")
