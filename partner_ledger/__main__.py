@@ -22,7 +22,7 @@ COMMITS = {
     "invoicing": monthly.run_invoicing, "payments": monthly.run_payments, "alerts": monthly.run_alerts,
     "intake": monthly.run_intake, "verification": monthly.run_verification, "reports": monthly.run_reports,
     "reminders": monthly.run_reminders, "traffic": monthly.run_traffic_import,
-    "requests": monthly.run_request_changes,
+    "requests": monthly.run_request_changes, "close": monthly.close_month,
 }
 
 
@@ -59,7 +59,10 @@ def main(argv: list[str] | None = None) -> None:
         fn = COMMITS.get(args.name)
         if fn is None or not args.target:
             raise SystemExit(f"commit needs one of {sorted(COMMITS)} and a target folder")
-        print(fn(spark, args.snapshot, args.target, **_params(fn, args)))
+        params = _params(fn, args)
+        if "secret" in inspect.signature(fn).parameters:
+            params["secret"] = jobs.form_secret(spark)
+        print(fn(spark, args.snapshot, args.target, **params))
         return
     fn = _job(args.name)
     df = fn(spark, args.snapshot, **_params(fn, args))
