@@ -1,10 +1,11 @@
 """Toxicity by a support vector machine with a subsequence string kernel.
 
 The kernel counts three-letter subsequences that two strings share. Letters may have up to three others between or among
-them, at a discount, so an insult is recognised with letters inserted, left out or spaced apart. The machine is trained on
-strings from labelled sentences by the Nyström method: each string is described by its kernel with some landmarks. Since
-the kernel is a product of subsequence counts, the trained machine folds into one weight for each subsequence, and every
-stretch of a text can be scored. A text is as toxic as its worst stretch.
+them, at a discount, so an insult is recognised with letters inserted or left out. Where signs or blanks stand between all
+letters of a word, the text is scored a second time without them. The machine is trained on strings from labelled sentences
+by the Nyström method: each string is described by its kernel with some landmarks. Since the kernel is a product of
+subsequence counts, the trained machine folds into one weight for each subsequence, and every stretch of a text can be
+scored. A text is as toxic as its worst stretch.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ SYMBOLS = 32
 #: Distances of a subsequence's second and third letter from its first.
 GAPS = [(second, third) for third in range(2, REACH + 1) for second in range(1, third)]
 
+#: A letter or digit, or a sign that can stand in for a letter unless it is repeated.
+SINGLE = r"(?:[^\W_]|(?<![@$])[@$](?![@$]))"
+#: Three or more single letters with signs or blanks between them. The first lookahead rules out most places at once.
+SPACED = re.compile(rf"(?<![^\W_])(?=[\w@$][\W_]){SINGLE}(?:[\W_]{{1,3}}?{SINGLE}(?![^\W_])){{2,}}")
+BETWEEN = re.compile(rf"({SINGLE})[\W_]{{1,3}}?(?={SINGLE})")
+
 
 def _symbols() -> np.ndarray:
     """Letters without case; digits and signs that stand in for letters; bytes of other scripts folded; the rest 0."""
@@ -95,6 +102,12 @@ def worst_stretches(texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray
     return worst, where
 
 
+def closed_up(text: bytes) -> bytes:
+    """A text without the signs and blanks that stand between single letters, as in "w.o.r.d"."""
+    return SPACED.sub(lambda run: BETWEEN.sub(r"\1", run[0]), text.decode("utf-8", "surrogateescape")).encode(
+        "utf-8", "surrogateescape")
+
+
 @dataclass
 class Machine:
     """A weight for each subsequence, and the line that turns the worst stretch's sum into a log-odds."""
@@ -104,6 +117,14 @@ class Machine:
     offset: float
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
+        """Each text's score as it stands or closed up, whichever is higher."""
+        scores = self._scores(texts)
+        closed = {row: other for row, text in enumerate(texts) if (other := closed_up(text)) != text}
+        rows = list(closed)
+        scores[rows] = np.maximum(scores[rows], self._scores(list(closed.values())))
+        return scores
+
+    def _scores(self, texts: list[bytes]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst_stretches(texts, self.weights)[0] + self.offset, -30, 30)))
 
 

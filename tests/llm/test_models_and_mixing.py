@@ -27,6 +27,22 @@ def test_toxicity_tolerates_changed_insults(spark, docs_of):
     assert [scored[i].predicted for i in tests] == [1, 0, 0, 0]
 
 
+def test_toxicity_sees_insults_with_signs_between_all_letters():
+    # Made-up sentences and insults.
+    draw = random.Random(4)
+    words = ["".join(draw.choices(["an", "re", "to", "li", "se", "mo"], k=3)) for _ in range(400)]
+    toxic = np.arange(400) % 4 == 0
+    texts = [" ".join(draw.choices(words, k=20) + ["blockhead"] * bad + draw.choices(words, k=20)) for bad in toxic.tolist()]
+    machine = toxicity.train([text.encode() for text in texts], toxic)
+
+    def marked(word: str, between: str) -> bool:
+        return machine.scores([f"retoli {between.join(word)} anrean".encode()])[0] >= toxicity.THRESHOLD
+
+    for between in ("", ".", "-", " ", "_", "@", " . ", "·"):
+        assert marked("blockhead", between) and not marked("toseli", between), between
+    assert toxicity.closed_up(b"a table of $$ 5$$, a b, \xff") == b"a table of $$ 5$$, a b, \xff"
+
+
 def test_neighbours_equal_brute_force_when_all_partitions_are_searched(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PARTITION_ROWS", 150)
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
