@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,6 +192,16 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Machine:
     return Machine(weights, *_log_odds_line(sums, toxic))
 
 
+def drawn(known: DataFrame) -> DataFrame:
+    """The ``LEARNED_PER_LABEL`` toxic and as many clean rows with the smallest hashes of their ids.
+
+    Every partition keeps only its own first rows, so no task gets all rows of a label.
+    """
+    toxic, clean = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARNED_PER_LABEL)
+                    for label in (1, 0))
+    return toxic.unionByName(clean)
+
+
 def fit(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> Machine:
     """Learn from at most ``LEARNED_PER_LABEL`` toxic and as many clean documents outside the held-out fold.
 
@@ -201,10 +211,8 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -
         "doc_id").agg(F.max("toxic").alias("toxic"))
     texts = narrowed(docs, doc_id="doc_id", text="text").where(
         F.col("text").isNotNull() & (F.length("text") <= LONGEST_LEARNED))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEARNED_PER_LABEL)
     # Twice LEARNED_PER_LABEL small rows at most, so the texts needn't be shuffled.
-    rows = sorted(texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic").collect())
+    rows = sorted(texts.join(F.broadcast(drawn(known)), "doc_id").select("text", "toxic").collect())
     return train([row.text.encode() for row in rows], np.array([row.toxic == 1 for row in rows], bool))
 
 

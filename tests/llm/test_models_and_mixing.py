@@ -43,6 +43,17 @@ def test_toxicity_sees_insults_with_signs_between_all_letters():
     assert toxicity.closed_up(b"a table of $$ 5$$, a b, \xff") == b"a table of $$ 5$$, a b, \xff"
 
 
+def test_learned_rows_are_cut_before_they_meet(spark):
+    known = spark.range(20_000).selectExpr("id AS doc_id", "int(id % 10 = 0) AS toxic")
+    drawn = toxicity.drawn(known)
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") == 2 and "Window" not in plan
+    for label in (0, 1):
+        rows = known.where(F.col("toxic") == label).select("doc_id", F.xxhash64("doc_id").alias("hash")).collect()
+        first = {r.doc_id for r in sorted(rows, key=lambda r: (r.hash, r.doc_id))[:toxicity.LEARNED_PER_LABEL]}
+        assert {r.doc_id for r in drawn.where(F.col("toxic") == label).collect()} == first
+
+
 def test_neighbours_equal_brute_force_when_all_partitions_are_searched(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PARTITION_ROWS", 150)
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
