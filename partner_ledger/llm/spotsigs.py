@@ -47,6 +47,11 @@ def _hashed(strings: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(strings, lambda string: F.hash(string))))
 
 
+def without_whole(own: Column, text: Column) -> Column:
+    """A text's signatures without the one for the text as a whole, unless it is the only one."""
+    return F.when(F.size(own) > 1, F.array_remove(own, F.hash(text))).otherwise(own)
+
+
 def likeness(one: Column, other: Column) -> Column:
     """Jaccard similarity of two sets of signatures, neither of them empty."""
     shared = F.size(F.array_intersect(one, other))
@@ -88,10 +93,23 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text"
     number of other classes that are similar, and ``component_id`` the smallest id reachable through such links. Texts
     without chains are alike only if equal. Null texts count as empty. Null ids are kept, but name no class.
     """
+    marked = _marked(docs, text, doc_id)
+    return marked.select("doc_id", "key").join(similar_classes(marked, similarity), "key").select(
+        "doc_id", "class_id", "component_id", "n_links")
+
+
+def _marked(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id``, the set of chains ``own`` and its hash ``key`` of each document."""
     rows = narrowed(docs, doc_id=doc_id, text=text).withColumn("text", F.coalesce("text", F.lit("")))
-    chains = _chains(F.col("text"))
-    marked = rows.select("doc_id", _hashed(F.when(F.size(chains) > 0, chains).otherwise(F.array("text"))).alias("own"))
-    marked = marked.withColumn("key", F.xxhash64("own"))
+    return rows.select("doc_id", without_whole(signatures(F.col("text")), F.col("text")).alias("own")).withColumn(
+        "key", F.xxhash64("own"))
+
+
+def similar_classes(marked: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``key``, ``class_id``, ``component_id`` and ``n_links`` of each set ``own`` of chains, as in ``near_duplicates``.
+
+    ``marked`` has a row per document: ``doc_id``, ``own`` and its hash ``key``.
+    """
     classes = kept(marked.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.any_value("own").alias("own")))
     links = kept(similar_sets(classes, similarity))
     counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
@@ -99,8 +117,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text"
     known = classes.select("key", "class_id").join(reached, "key", "left").join(counts, "key", "left").withColumns(
         {"component": F.coalesce("component", "key"), "n_links": F.coalesce("n_links", F.lit(0))})
     names = known.groupBy("component").agg(F.min("class_id").alias("component_id"))
-    return marked.select("doc_id", "key").join(known.join(names, "component"), "key").select(
-        "doc_id", "class_id", "component_id", "n_links")
+    return known.join(names, "component").select("key", "class_id", "component_id", "n_links")
 
 
 def printed(found: Column) -> Column:
@@ -136,17 +153,21 @@ def with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Da
 
 
 def edit_report(docs: DataFrame) -> DataFrame:
-    """How alike are each document's fingerprint, that of an edited copy, and that of the next document?
+    """How alike are each document's fingerprint, that of an edited copy, and that of the next document? And which
+    documents of the whole table are near-duplicates of it?
 
-    In the edited copy, the next document's beginning replaces the second half of the text.
+    In the edited copy, the next document's beginning replaces the second half of the text. ``class_id``,
+    ``component_id`` and ``n_links`` are those of ``near_duplicates``.
     """
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
     rows = with_next(docs).withColumn("edited", edited)
     prints = rows.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        "own", signatures(F.col("edited")).alias("changed"), "next_own")
-    return prints.select("doc_id", "n_chars", "edited_sha256", printed(F.col("own")).alias("fingerprint"),
+        "own", signatures(F.col("edited")).alias("changed"), "next_own",
+        F.xxhash64(without_whole(F.col("own"), F.col("text"))).alias("key"))
+    return prints.join(similar_classes(_marked(docs)), "key").select("doc_id", "n_chars", "edited_sha256", printed(F.col("own")).alias("fingerprint"),
                          printed(F.col("changed")).alias("edited_fingerprint"),
                          likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                         likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+                         likeness(F.col("own"), F.col("next_own")).alias("near_next"),
+                         "class_id", "component_id", "n_links")

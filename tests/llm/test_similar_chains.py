@@ -34,3 +34,5 @@ def test_edited_copies_share_a_component(spark):
     assert found == {4: (2, 2, 1), 2: (2, 2, 1), 7: (7, 2, 1), 5: (5, 5, 0), 1: (1, 1, 0), 3: (1, 1, 0),
                      None: (None, None, 0), 9: (9, 9, 0)}
     assert spotsigs.near_duplicates(docs.limit(0)).count() == 0
+    report = spotsigs.edit_report(docs).select("doc_id", "class_id", "component_id", "n_links").collect()
+    assert len(report) == len(rows) and {r.doc_id: tuple(r)[1:] for r in report} == found
