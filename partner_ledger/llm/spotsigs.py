@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,6 +126,22 @@ def printed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.right(F.lpad(F.hex(s), 16, "0"), F.lit(8))), "")
 
 
+def neighbourhood(rows: DataFrame) -> Column:
+    """The number of each row's neighbourhood: about ``NEIGHBOURHOOD`` rows with consecutive ids, however ids are spread.
+
+    A sample of the ids, the same in every run, gives the borders. Null ids have a neighbourhood of their own, -1.
+    """
+    every = max(1, NEIGHBOURHOOD // 20)
+    sample = rows.select(F.col("doc_id").cast("long")).where(
+        F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)).toArrow()["doc_id"]
+    borders = np.unique(np.sort(sample.to_numpy())[::NEIGHBOURHOOD // every])
+    known, steps = F.lit(borders), [1 << bit for bit in reversed(range(len(borders).bit_length()))]
+    # A binary search for the number of borders up to the id.
+    below = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+        F.get(known, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)) if steps else F.lit(0)
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(below)
+
+
 def with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``text`` and its signatures ``own``, with ``next_text`` and ``next_own`` of the next smaller id.
 
@@ -134,10 +151,7 @@ def with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Da
     dealt to neighbourhoods that are ordered each on its own; only one row of each neighbourhood is ordered globally.
     """
     rows = narrowed(docs, doc_id=doc_id, text=text).withColumn("text", F.coalesce("text", F.lit("")))
-    least, most, count = docs.agg(F.min(doc_id), F.max(doc_id), F.count("*")).first()
-    width = max(1, ((most or 0) - (least or 0)) * NEIGHBOURHOOD // max(1, count))
-    hood = F.coalesce(F.floor((F.col("doc_id") - F.lit(least or 0)) / width), F.lit(-1))
-    rows = rows.withColumns({"hood": hood, "own": signatures(F.col("text")),
+    rows = rows.withColumns({"hood": neighbourhood(rows), "own": signatures(F.col("text")),
                              "place": F.struct("doc_id", F.xxhash64("text").alias("hash"))})
     edges = rows.groupBy("hood").agg(F.max("place").alias("place"))
     around = Window.orderBy(F.desc("hood"))
