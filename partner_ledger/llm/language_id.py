@@ -2,7 +2,8 @@
 
 Each language has a tree of byte contexts up to three bytes deep. A byte's probability comes from the longest context
 in which it was seen; each shorter context costs an escape, whose probability grows with the number of distinct bytes
-that followed the longer one (escape method C). The counts are frozen after learning, so the code length of a text is
+that followed the longer one (escape method C). Rare bytes share a symbol in the contexts, and which of them it was costs
+bits by its own frequency in the language. The counts are frozen after learning, so the code length of a text is
 exactly the sum of its bytes' code lengths. The language that codes a text in the fewest bits is predicted.
 """
 
@@ -33,12 +34,14 @@ class ContextTrees:
     """Frozen counts of every language: how often each run of ``DEPTH + 1`` symbols was seen.
 
     ``symbol`` folds bytes to symbols: letters lose their case, and bytes beyond the most frequent ones share one.
+    ``within`` has the bits that tell a byte from the others of its symbol, for each byte (rows) and language (columns).
     """
 
     languages: list[str]
     symbol: np.ndarray
     grams: list[np.ndarray]
     counts: list[np.ndarray]
+    within: np.ndarray
     key: str = field(default_factory=lambda: uuid4().hex)
 
 
@@ -57,6 +60,19 @@ def _folded_case() -> np.ndarray:
     return fold
 
 
+def bits_within(seen: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Bits that each byte costs once its symbol is known, if the bytes ``shared`` have one symbol and were ``seen`` so
+    often in a language. Bytes never seen share an escape, as in the contexts; bytes with a symbol of their own are free.
+    """
+    counts, bits = seen[shared], np.zeros(256, np.float32)
+    if len(shared):
+        known, missing = (counts > 0).sum(), (counts == 0).sum()
+        escape = known / (counts.sum() + known) if known and missing else 1.0
+        whole = counts.sum() + (known if missing else 0)
+        bits[shared] = -np.log2(np.where(counts > 0, counts / max(1, whole), escape / max(1, missing)))
+    return bits
+
+
 def fit(docs: DataFrame, learnable: Column | None = None, text: str = "text", lang: str = "lang",
         doc_id: str = "doc_id", docs_per_language: int = DOCS_PER_LANGUAGE) -> ContextTrees:
     """Learn from at most ``docs_per_language`` documents a language, none over ``LONGEST_LEARNED`` characters.
@@ -77,13 +93,16 @@ def fit(docs: DataFrame, learnable: Column | None = None, text: str = "text", la
     for row in sample:
         by_language.setdefault(row.lang, []).append(row.text.encode())
     fold = _folded_case()
-    seen = np.zeros(256, np.int64)
-    for texts in by_language.values():
-        seen += np.bincount(fold[np.frombuffer(b"".join(texts), np.uint8)], minlength=256)
+    seen_by = {language: np.bincount(fold[np.frombuffer(b"".join(texts), np.uint8)], minlength=256)
+               for language, texts in by_language.items()}
+    seen = sum(seen_by.values(), np.zeros(256, np.int64))
     symbol = np.full(256, SYMBOLS - 1, np.int32)
     frequent = [byte for byte in np.argsort(-seen, kind="stable")[:SYMBOLS - 1] if seen[byte]]
     symbol[frequent] = np.arange(len(frequent))
-    trees = ContextTrees(sorted(by_language), symbol[fold], [], [])
+    shared = np.flatnonzero((symbol == SYMBOLS - 1) & (fold == np.arange(256)))
+    languages = sorted(by_language)
+    within = np.array([bits_within(seen_by[language], shared)[fold] for language in languages], np.float32)
+    trees = ContextTrees(languages, symbol[fold], [], [], within.reshape(-1, 256).T.copy())
     for language in trees.languages:
         counts = np.zeros(SYMBOLS ** (DEPTH + 1), np.int32)
         for piece in pieces(by_language[language], lead=DEPTH):
@@ -133,7 +152,7 @@ def text_bits(texts: list[bytes], trees: ContextTrees) -> np.ndarray:
     table = _table(trees)
     bits = np.zeros((len(texts), len(trees.languages)))
     for piece in pieces(texts, lead=DEPTH):
-        costs = table[_grams(piece.data, trees.symbol)]
+        costs = table[_grams(piece.data, trees.symbol)] + trees.within[piece.data]
         edges = np.column_stack([piece.starts, piece.ends]).ravel()[:-1]
         np.add.at(bits, piece.rows, np.add.reduceat(costs, edges, axis=0, dtype=np.float64)[::2])
     return bits

@@ -71,6 +71,27 @@ def test_languages_of_odd_and_made_up_rows(spark):
     assert language_id.held_out_predictions(nothing).first().lang_pred == "und"
 
 
+def test_languages_are_told_apart_by_rare_bytes(spark):
+    # Made-up languages: two with few letters of one script, and a large one that uses up the symbols.
+    draw = random.Random(8)
+    letters = {"one": "\u10d0\u10d1\u10d2\u10d3", "two": "\u10e0\u10e1\u10e2\u10e3",
+               "large": "abcdefghijklmnopqrstuvwxyz0123456789.,;:!?()[]{}<>+*/=&%$#"}
+    rows = [(i, "".join(draw.choices(letters[lang], k=3000 if lang == "large" else 20)), lang)
+            for i, lang in enumerate(["one", "two", "large"] * 40)]
+    found = language_id.held_out_predictions(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    wanted = {i: lang for i, _, lang in rows}
+    assert all(r.lang_pred == wanted[r.doc_id] for r in found.collect())
+
+
+def test_bits_within_a_symbol_are_a_whole_code():
+    shared = np.array([5, 6, 7, 200])
+    for counts in ([3, 1, 0, 0], [3, 1, 2, 9], [0, 0, 0, 0]):
+        seen = np.full(256, 4)
+        seen[shared] = counts
+        bits = language_id.bits_within(seen, shared)
+        assert abs(np.exp2(-bits[shared]).sum() - 1) < 1e-6 and bits.sum() == bits[shared].sum()
+
+
 def test_code_lengths_are_those_of_the_context_tree():
     grams = np.array([0, 1, 1 + language_id.SYMBOLS ** 3])
     bits = language_id.code_lengths(grams, np.array([3, 1, 2]))
