@@ -133,19 +133,27 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _nearest(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
              first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the ids and distances of its nearest vectors with other ids, ties to the smaller id."""
+    """For each query, the ids and distances of its nearest vectors with other ids, ties to the smaller id.
+
+    An id that repeats takes one place, with its nearest vector.
+    """
+    order = np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
     norms = (vectors ** 2).sum(axis=1)
     for query, name in zip(queries, own.tolist(), strict=True):
         rough = norms - 2 * vectors @ query
         rough[ids == name] = np.inf
-        if len(ids) > first:
+        if len(starts) > first:
             slack = 1e-9 * (norms.max() + query @ query)
-            some = np.flatnonzero(rough <= np.partition(rough, first - 1)[first - 1] + slack)
+            by_id = np.minimum.reduceat(rough, starts)
+            some = np.flatnonzero(rough <= np.partition(by_id, first - 1)[first - 1] + slack)
         else:
             some = np.arange(len(ids))
         some = some[np.isfinite(rough[some])]
         away = np.sqrt(((vectors[some] - query) ** 2).sum(axis=1))
-        best = np.lexsort((ids[some], away))[:first]
+        best = np.lexsort((ids[some], away))
+        best = best[np.sort(np.unique(ids[some][best], return_index=True)[1])[:first]]
         yield ids[some][best], away[best]
 
 

@@ -74,6 +74,13 @@ def test_neighbours_equal_brute_force_when_all_partitions_are_searched(spark, mo
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_ids_take_one_place_among_neighbours(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.01 * i]) for i in range(1, 30)] + [(i, [1.0, float(i)]) for i in range(2, 9)]
+    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = neighbours.nearest(vectors, vectors.where("vec_id = 0"), 5).orderBy("rank").collect()
+    assert [(r.vec_id, round(r.score, 6)) for r in found] == [(1, 0.01), (2, 2.0), (3, 3.0), (4, 4.0), (5, 5.0)]
+
+
 def test_mixing_reaches_target_shares(spark):
     rows = [(i, "t" * 10, None if i % 10 == 0 else "big" if i % 10 < 8 else "small") for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("copies", F.lit(1))
