@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partner_ledger.llm import byte_bpe, language_id, mixing, neighbours, secrets, simhash, spotsigs, suffix_array, \
-    suffix_tree, toxicity
+from partner_ledger.llm import byte_bpe, infill, language_id, line_dedup, mixing, neighbours, secrets, simhash, \
+    spotsigs, suffix_array, suffix_tree, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +61,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Which ten vectors are nearest to each hundredth one?"""
     vectors = neighbours.usable(spark.read.parquet(f"{folder}/embeddings.parquet"))
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def gap_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How is each document rearranged to train filling gaps, and can its text be rebuilt?"""
+    return infill.infill_report(documents(spark, folder))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that several documents share?"""
+    return line_dedup.shared_line_report(documents(spark, folder))
