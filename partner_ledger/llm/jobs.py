@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partner_ledger.llm import byte_bpe, infill, language_id, line_dedup, mixing, neighbours, secrets, simhash, \
-    spotsigs, suffix_array, suffix_tree, toxicity
+from partner_ledger.llm import byte_bpe, infill, language_id, line_dedup, mixing, neighbours, ranked_search, secrets, \
+    simhash, spotsigs, suffix_array, suffix_tree, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +71,8 @@ def gap_texts(spark: SparkSession, folder: str) -> DataFrame:
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without lines that several documents share?"""
     return line_dedup.shared_line_report(documents(spark, folder))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents match each benchmark item best?"""
+    return ranked_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
