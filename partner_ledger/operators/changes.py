@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partner_ledger.functions.parse import PLAIN_NUMBER_PATTERN, iso_date
+from partner_ledger.operators.identity import with_new_ids
 from partner_ledger.rules import BOOKING_STATUSES, COMMISSION_TYPES
 from partner_ledger.session import materialize
 from partner_ledger.sources.requests import field, is_object, is_string, request_log
@@ -510,9 +511,9 @@ FROM f
 """
 
 
-def _partner_requests(api_requests: DataFrame) -> DataFrame:
-    """Partner inserts and updates with static validation and parsed values."""
-    req = request_log(api_requests, ("partner_insert", "partner_update"))
+def _partner_requests(api_requests: DataFrame, partners: DataFrame) -> DataFrame:
+    """Partner inserts and updates with static validation and parsed values; each insert has a free id."""
+    req = with_new_ids(request_log(api_requests, ("partner_insert", "partner_update")), api_requests, partners, "new_id")
     insert = F.col("route") == "partner_insert"
     rate_t = F.trim(field("commission_rate"))
     flat_t = F.trim(field("flat_rate_amount"))
@@ -533,7 +534,7 @@ def _partner_requests(api_requests: DataFrame) -> DataFrame:
     return req.select(
         "request_id", "received_at", "seq",
         F.when(insert, F.lit("insert")).otherwise(F.lit("update")).alias("op"),
-        F.when(insert, F.col("request_id")).otherwise(F.col("param_id")).alias("partner_id"),
+        F.when(insert, F.col("new_id")).otherwise(F.col("param_id")).alias("partner_id"),
         static_ok.alias("static_ok"), static_reason.alias("static_reason"), name.alias("name"), email.alias("email"),
         field("contact_info").alias("contact_info"),
         F.when(insert, F.coalesce(rate, F.lit("15.00").cast("decimal(5,2)"))).otherwise(rate).alias("commission_rate"),
@@ -541,9 +542,13 @@ def _partner_requests(api_requests: DataFrame) -> DataFrame:
         flat.alias("flat_rate_amount"))
 
 
-def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame) -> DataFrame:
+def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame,
+                            deletions: DataFrame | None = None) -> DataFrame:
     """Accept or reject every partner insert and update in log order.
 
+    ``deletions`` (``partner_id``, ``gone``) tells at which request a partner disappears, which frees its email; without
+    it partners stay.
+
     Whether a request may take an email depends on who holds that email at that
     moment, which depends on earlier acceptances. A request's outcome depends
     only on strictly earlier requests, so iterating "recompute every outcome
@@ -552,25 +557,27 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame) -> Dat
     fixpoint is the sequential one. Rounds usually number two or three; a chain of
     dependent requests takes as many as it is long.
     """
-    reqs = materialize(_partner_requests(api_requests))
+    if deletions is None:
+        deletions = partners.sparkSession.createDataFrame(
+            [], "partner_id bigint, gone struct<received_at: timestamp_ntz, request_id: bigint>")
+    known = (partners.select(F.col("id").alias("partner_id"), F.lit(True).alias("_exists"))
+             .join(deletions, "partner_id", "left"))
+    present = (F.col("op") == "insert") | (F.col("_exists").isNotNull()
+                                           & (F.col("gone").isNull() | (F.col("seq") < F.col("gone"))))
+    reqs = materialize(_partner_requests(api_requests, partners).join(known, "partner_id", "left").withColumn(
+        "present", F.coalesce(present, F.lit(False))).drop("_exists", "gone"))
     base_events = partners.select(F.col("id").alias("h_pid"), F.col("email").alias("h_email"),
                                   F.struct(F.lit(None).cast("timestamp_ntz").alias("received_at"),
                                            F.lit(None).cast("bigint").alias("request_id")).alias("h_seq"))
-    existing = partners.select(F.col("id").alias("partner_id"), F.lit(True).alias("_exists"))
-    accepted = reqs.select("request_id", F.coalesce(F.col("static_ok"), F.lit(False)).alias("accepted"))
+    base_events = materialize(base_events.unionByName(deletions.select(
+        F.col("partner_id").alias("h_pid"), F.lit(None).cast("string").alias("h_email"), F.col("gone").alias("h_seq"))))
+    able = F.coalesce(F.col("static_ok"), F.lit(False)) & F.col("present")
+    accepted = reqs.select("request_id", able.alias("accepted"))
     previous = None
     while True:
-        acc = reqs.join(accepted, "request_id")
-        clash = _email_clashes(reqs, acc, base_events)
-        inserted = acc.filter(F.col("accepted") & (F.col("op") == "insert")).select(
-            "partner_id", F.col("seq").alias("_ins_seq"))
-        nxt = (reqs.join(clash, "request_id", "left").join(existing, "partner_id", "left")
-               .join(inserted, "partner_id", "left")
-               .select("request_id", F.coalesce(
-                   F.col("static_ok") & F.col("_clash").isNull()
-                   & ((F.col("op") == "insert") | F.col("_exists").isNotNull()
-                      | F.coalesce(F.col("_ins_seq") < F.col("seq"), F.lit(False))), F.lit(False)).alias("accepted")))
-        nxt = materialize(nxt)
+        clash = _email_clashes(reqs, reqs.join(accepted, "request_id"), base_events)
+        nxt = materialize(reqs.join(clash, "request_id", "left").select(
+            "request_id", (able & F.col("_clash").isNull()).alias("accepted")))
         if previous is not None:
             changed = nxt.join(previous.withColumnRenamed("accepted", "_prev"), "request_id") \
                 .filter(F.col("accepted") != F.col("_prev")).limit(1).count()
@@ -578,13 +585,12 @@ def partner_upsert_outcomes(api_requests: DataFrame, partners: DataFrame) -> Dat
                 break
         previous = nxt
         accepted = nxt
-    out = reqs.join(accepted, "request_id")
     reason = (F.when(F.col("accepted"), F.lit(None).cast("string"))
               .when(F.col("static_reason").isNotNull(), F.col("static_reason"))
-              .when(F.col("_clash").isNotNull(), F.lit("email belongs to another partner"))
-              .otherwise(F.lit("unknown partner id")))
-    return (out.join(_email_clashes(reqs, out, base_events), "request_id", "left")
-            .withColumn("reject_reason", reason).drop("static_ok", "static_reason", "_clash"))
+              .when(~F.col("present"), F.lit("unknown partner id"))
+              .otherwise(F.lit("email belongs to another partner")))
+    return reqs.join(accepted, "request_id").withColumn("reject_reason", reason).drop(
+        "static_ok", "static_reason", "present")
 
 
 def _email_clashes(reqs: DataFrame, acc: DataFrame, base_events: DataFrame) -> DataFrame:
@@ -623,9 +629,9 @@ def upsert_partners(api_requests: DataFrame, partners: DataFrame) -> DataFrame:
     return partner_upsert_outcomes(api_requests, partners).select("request_id", "op", "partner_id", "accepted")
 
 
-def upsert_partners_snapshot(api_requests: DataFrame, partners: DataFrame) -> DataFrame:
+def upserted_partners(outcomes: DataFrame, partners: DataFrame) -> DataFrame:
     """Partners after all accepted inserts and updates (the last accepted change of a partner wins)."""
-    out = partner_upsert_outcomes(api_requests, partners).filter("accepted")
+    out = outcomes.filter("accepted")
     fields = ("name", "email", "contact_info", "commission_rate", "commission_type", "flat_rate_amount")
     last = out.groupBy("partner_id").agg(F.max_by(F.struct(*fields, "received_at", "op"), F.col("seq")).alias("c"),
                                          F.min_by(F.col("received_at"), F.col("seq")).alias("_first_at"))

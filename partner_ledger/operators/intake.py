@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partner_ledger.functions.parse import PLAIN_MONEY_PATTERN, iso_date
+from partner_ledger.operators.identity import with_new_ids
 from partner_ledger.rules import BOOKING_STATUSES
+from partner_ledger.session import materialize
 from partner_ledger.sources.requests import BOOKING_CHANNELS, field, is_object, is_string, request_log
 
 
@@ -74,28 +76,38 @@ def intake_changes(api_requests: DataFrame, partners: DataFrame, forms: DataFram
                    notifications: DataFrame, intake_log: DataFrame | None = None) -> dict[str, DataFrame]:
     """New bookings, portal notifications and log rows, skipping requests already ingested.
 
-    ``intake_log`` (request_id, accepted, reject_reason) is the log written by
-    earlier runs; requests found there are not ingested again.
+    ``intake_log`` is the log written by earlier runs; requests found there are not ingested again. It also keeps the
+    booking's id for each accepted request.
     """
-    rows = validated_intake(api_requests, partners, forms)
+    rows = with_new_ids(validated_intake(api_requests, partners, forms), api_requests, bookings, "booking_id")
     if intake_log is not None:
         rows = rows.join(intake_log.select("request_id"), "request_id", "left_anti")
+    # Ids depend on the bookings present, so they are fixed before anything is written.
+    rows = materialize(rows.withColumn("booking_id", F.when(F.col("accepted"), F.col("booking_id"))))
     ok = rows.filter("accepted")
-    new_bookings = ok.select(
-        F.col("request_id").alias("id"), "partner_id", "guest_name", "retreat_date", "expected_net_revenue",
+    new_bookings = created_bookings(ok)
+    log = rows.select("request_id", "channel", "accepted", "partner_id", "status", "reject_reason", "booking_id")
+    return {"new_bookings": new_bookings, "retreat_bookings": bookings.unionByName(new_bookings),
+            "new_notifications": portal_notifications(ok, partners), "intake_log": log}
+
+
+def created_bookings(accepted: DataFrame) -> DataFrame:
+    """The bookings that accepted requests (with their ``booking_id``) create."""
+    return accepted.select(
+        F.col("booking_id").alias("id"), "partner_id", "guest_name", "retreat_date", "expected_net_revenue",
         F.col("received_at").alias("reported_date"), "status", "final_net_revenue",
         F.lit(None).cast("timestamp_ntz").alias("verification_date"), F.lit(None).cast("date").alias("rescheduled_date"),
         "notes", F.lit(False).alias("invoiced"), F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"))
+
+
+def portal_notifications(accepted: DataFrame, partners: DataFrame) -> DataFrame:
+    """One unread notification for each accepted request from the partner portal."""
     pinfo = partners.select(F.col("id").alias("partner_id"), F.col("name").alias("_pname"))
-    note_rows = (ok.filter(F.col("channel") == "portal").join(pinfo, "partner_id", "left")
-                 .select(F.lit("new_booking").alias("type"), F.lit("New Booking Reported").alias("title"),
-                         F.concat(F.coalesce("_pname", F.lit("A partner")), F.lit(" reported a booking for "),
-                                  F.date_format("retreat_date", "yyyy-MM-dd"), F.lit(".")).alias("message"),
-                         F.col("partner_id").alias("related_partner_id"),
-                         F.col("request_id").alias("related_booking_id"),
-                         F.lit(None).cast("bigint").alias("related_invoice_id"), F.lit(False).alias("is_read"),
-                         F.col("received_at").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("read_at")))
-    log = rows.select("request_id", "channel", "accepted", "partner_id", "status", "reject_reason")
-    return {"new_bookings": new_bookings, "retreat_bookings": bookings.unionByName(new_bookings),
-            "new_notifications": note_rows, "intake_log": log}
+    return (accepted.filter(F.col("channel") == "portal").join(pinfo, "partner_id", "left")
+            .select(F.lit("new_booking").alias("type"), F.lit("New Booking Reported").alias("title"),
+                    F.concat(F.coalesce("_pname", F.lit("A partner")), F.lit(" reported a booking for "),
+                             F.date_format("retreat_date", "yyyy-MM-dd"), F.lit(".")).alias("message"),
+                    F.col("partner_id").alias("related_partner_id"), F.col("booking_id").alias("related_booking_id"),
+                    F.lit(None).cast("bigint").alias("related_invoice_id"), F.lit(False).alias("is_read"),
+                    F.col("received_at").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("read_at")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from partner_ledger.operators import alerts, analytics, audit, billing, changes, intake, listings, payments, \
     reporting, traffic, verification
+from partner_ledger.operators.identity import with_new_ids
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
 from partner_ledger.plans import monthly
 from partner_ledger.sources import sinks
@@ -339,6 +340,18 @@ def upsert_partners(spark: SparkSession, base: str) -> DataFrame:
     return changes.upsert_partners(t.api_requests, t.partners)
 
 
+def request_log_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Apply requests of every kind in order of arrival and commit the tables; the result is which were applied."""
+    out = monthly.run_request_changes(spark, base, sinks.work_dir(spark, "replay"))
+    return spark.read.parquet(f"{out}/request_outcomes.parquet").select("request_id", "applied")
+
+
+def booking_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every booking, with the request that made it and how long it lasted."""
+    out = monthly.run_booking_history(spark, base, sinks.work_dir(spark, "history"))
+    return spark.read.parquet(f"{out}/booking_history.parquet")
+
+
 # -- payments --------------------------------------------------------------------------------------------------------
 
 def mark_invoices_sent(spark: SparkSession, base: str) -> DataFrame:
@@ -443,11 +456,10 @@ def event_notifications(spark: SparkSession, base: str, as_of: dt.date = DEFAULT
     t = Ledger(spark, base)
     created = billing.assign_new_ids(
         billing.cycle_invoices(t.retreat_bookings, t.partners, t.invoices, as_of), t.invoices, "partner_id")
-    paid = payments.webhook_changes(t.invoices, t.payment_events)
-    portal = (intake.validated_intake(t.api_requests, t.partners, t.verification_forms)
-              .filter(F.col("accepted") & (F.col("channel") == "portal"))
-              .select(F.col("request_id").alias("id"), "partner_id", "retreat_date",
-                      F.col("received_at").alias("created_at")))
+    paid = payments.poll_reconcile(t.invoices, t.payment_events).where("paid")
+    requests = intake.validated_intake(t.api_requests, t.partners, t.verification_forms)
+    portal = with_new_ids(requests.where("accepted and channel = 'portal'"), t.api_requests, t.retreat_bookings).select(
+        "id", "partner_id", "retreat_date", F.col("received_at").alias("created_at"))
     return reporting.event_notifications(created, paid, portal, t.partners, run_ts).select(
         "type", "title", "related_partner_id", "related_booking_id", "related_invoice_id", "is_read", "message")
 

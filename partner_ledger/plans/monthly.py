@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partner_ledger.functions.dates import lit_ts
-from partner_ledger.operators import alerts, billing, payments, reporting, traffic, verification
+from partner_ledger.operators import alerts, billing, intake, payments, reporting, traffic, verification
+from partner_ledger.operators.replay import Replay, booking_history
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
 from partner_ledger.session import materialize
 from partner_ledger.sources import sinks
-from partner_ledger.sources.tables import Ledger
+from partner_ledger.sources.tables import Ledger, path_exists, table_path
 
 
 def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -145,6 +146,12 @@ def _ledger(spark: SparkSession, source: str | Ledger) -> Ledger:
     return source if isinstance(source, Ledger) else Ledger(spark, source)
 
 
+def earlier_output(t: Ledger, name: str) -> DataFrame | None:
+    """A table that an earlier run left beside the snapshots, such as its log; None if there is none."""
+    path = table_path(t.base, name)
+    return t.spark.read.parquet(path) if path_exists(t.spark, path) else None
+
+
 def append_with_ids(existing: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
     """``existing`` plus ``new_rows`` given ids above every existing id (``key`` unique among new rows)."""
     fresh = billing.assign_new_ids(new_rows, existing, key)
@@ -211,15 +218,12 @@ def run_alerts(spark: SparkSession, source: str | Ledger, out_dir: str, run_ts:
 
 def run_intake(spark: SparkSession, source: str | Ledger, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
     """Ingest booking requests; commit bookings, portal notifications and the intake log."""
-    from partner_ledger.operators import intake
-    from partner_ledger.sources.tables import path_exists, table_path
     t = _ledger(spark, source)
-    log_path = table_path(t.base, "intake_log")
-    previous = spark.read.parquet(log_path) if path_exists(spark, log_path) else None
+    previous = earlier_output(t, "intake_log")
     ch = intake.intake_changes(t.api_requests, t.partners, t.verification_forms, t.retreat_bookings,
                                t.notifications, previous)
     notes = ch["new_notifications"].withColumn("_key", F.col("related_booking_id"))
-    log = ch["intake_log"] if previous is None else previous.unionByName(ch["intake_log"])
+    log = ch["intake_log"] if previous is None else previous.unionByName(ch["intake_log"], allowMissingColumns=True)
     return sinks.commit_snapshot({
         "retreat_bookings": ch["retreat_bookings"],
         "notifications": append_with_ids(t.notifications, notes, "_key"),
@@ -341,28 +345,26 @@ def run_traffic_import(spark: SparkSession, source: str | Ledger, out_dir: str,
 
 def run_request_changes(spark: SparkSession, source: str | Ledger, out_dir: str,
                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
-    """Apply the admin request log: partner upserts then deletions, booking edits and deletions, notes,
-    notification read state and template patches; commit every changed snapshot."""
-    from partner_ledger.operators import changes
+    """Apply the request log in order of arrival and commit every changed table together.
+
+    ``request_outcomes`` keeps each request's outcome and the id of the row that it created. A later run over the
+    committed folder applies only requests that are not in it.
+    """
+    t = _ledger(spark, source)
+    requests, notes = t.api_requests.dropDuplicates(["request_id"]), None
+    earlier = earlier_output(t, "request_outcomes")
+    if earlier is not None:
+        requests = requests.join(earlier.select("request_id"), "request_id", "left_anti")
+        notes = earlier_output(t, "notes")
+    replay = Replay(t, materialize(requests), notes)
+    outcomes = replay.outcomes()
+    return sinks.commit_snapshot(replay.tables() | {
+        "request_outcomes": outcomes if earlier is None else earlier.unionByName(outcomes)}, out_dir, run_ts)
+
+
+def run_booking_history(spark: SparkSession, source: str | Ledger, out_dir: str,
+                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Write every version of every booking, to be read as of any moment with ``replay.bookings_as_of``."""
     t = _ledger(spark, source)
-    partners = materialize(changes.upsert_partners_snapshot(t.api_requests, t.partners))
-    bookings = materialize(changes.update_bookings_snapshot(t.api_requests, t.retreat_bookings))
-    removed_b = changes.delete_bookings(t.api_requests, t.retreat_bookings, t.invoice_line_items, t.notifications,
-                                        t.email_log)
-    notifications = changes.update_notifications(t.api_requests, removed_b["notifications"])
-    notifications = removed_b["notifications"].drop("is_read").join(notifications, "id").select(
-        *t.notifications.columns)
-    removed_p = changes.delete_partners(t.api_requests, partners, bookings, t.invoices,
-                                        removed_b["invoice_line_items"], t.verification_forms, t.traffic_reports,
-                                        notifications, removed_b["email_log"])
-    return sinks.commit_snapshot({
-        "partners": removed_p["partners"], "retreat_bookings": removed_p["retreat_bookings"],
-        "invoices": removed_p["invoices"], "invoice_line_items": removed_p["invoice_line_items"],
-        "verification_forms": removed_p["verification_forms"], "traffic_reports": removed_p["traffic_reports"],
-        "notifications": removed_p["notifications"], "email_log": removed_p["email_log"],
-        "notes": changes.surviving_notes(t.api_requests, t.partners),
-        "email_templates": changes.patch_templates_full(t.api_requests, t.email_templates),
-        "partner_deletions": removed_p["report"], "booking_deletions": removed_b["report"],
-        "partner_rejects": changes.partner_upsert_outcomes(t.api_requests, t.partners)
-        .filter(~F.col("accepted")).select("request_id", "op", "partner_id", "reject_reason"),
-    }, out_dir, run_ts)
+    versions = Replay(t, materialize(t.api_requests.dropDuplicates(["request_id"]))).booking_versions()
+    return sinks.commit_snapshot({"booking_history": booking_history(versions)}, out_dir, run_ts)

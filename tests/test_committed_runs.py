@@ -52,6 +52,7 @@ def test_intake_rerun_adds_nothing(spark, sf_dir, tmp_path):
     second = monthly.run_intake(spark, t1, str(tmp_path / "i2"))
     t2 = Ledger(spark, second, fallback=sf_dir)
     assert t2.retreat_bookings.count() == t1.retreat_bookings.count()
+    assert t2.retreat_bookings.select("id").distinct().count() == t2.retreat_bookings.count()
     assert t2.notifications.count() == t1.notifications.count()
 
 
@@ -67,7 +68,7 @@ def test_deletions_leave_no_new_dangling_references(spark, sf_dir, tmp_path):
     new = _fk({n: after.table(n) for n in names}) - _fk({n: before.table(n) for n in names})
     # Only legacy invoices may point at a deleted booking; invoices.booking_id is not audited.
     assert new == set()
-    assert spark.read.parquet(out + "/partner_deletions.parquet").count() > 0
+    assert after.partners.count() and before.partners.join(after.partners, "id", "left_anti").count() > 0
 
 
 def test_verification_then_billing_commits(spark, sf_dir, tmp_path):

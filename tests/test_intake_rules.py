@@ -52,9 +52,10 @@ def test_each_rule_gives_its_outcome(spark):
     assert all(r.reject_reason for rid, r in out.items() if rid not in accepted)
     ch = intake_changes(reqs, partners, forms, conform(spark.createDataFrame([], "id long"), "retreat_bookings"),
                         conform(spark.createDataFrame([], "id long"), "notifications"))
-    new = {r.id: r for r in ch["new_bookings"].collect()}
+    request_of = {r.booking_id: r.request_id for r in ch["intake_log"].collect() if r.accepted}
+    new = {request_of[r.id]: r for r in ch["new_bookings"].collect()}
     assert set(new) == {1, 2, 8, 11}
     assert new[8].expected_net_revenue == Decimal("950.50") and new[11].final_net_revenue == Decimal("1700.00")
-    assert [r.related_booking_id for r in ch["new_notifications"].collect()] == [8]
+    assert [request_of[r.related_booking_id] for r in ch["new_notifications"].collect()] == [8]
     again = intake_changes(reqs, partners, forms, ch["retreat_bookings"], ch["new_notifications"], ch["intake_log"])
     assert again["new_bookings"].count() == 0

@@ -111,7 +111,8 @@ def test_event_notifications_count_each_event(spark, sf_dir):
     ev = jobs.event_notifications(spark, sf_dir)
     by_title = {r.title: r["count"] for r in ev.groupBy("title").count().collect()}
     assert by_title.get("Invoice Created", 0) == jobs.cycle_invoices(spark, sf_dir).count()
-    assert by_title.get("Invoice Paid", 0) == jobs.payment_webhook_apply(spark, sf_dir).count()
+    # Payments that the provider reports by webhook raise no notification.
+    assert by_title.get("Invoice Paid", 0) == jobs.payment_poll_reconcile(spark, sf_dir).filter("paid").count()
     portal = jobs.booking_intake(spark, sf_dir).filter("accepted AND channel = 'portal'").count()
     assert by_title.get("New Booking Reported", 0) == portal
     assert ev.filter("is_read").count() == 0

@@ -1,81 +1,46 @@
 """Set-based request-log jobs against a plain sequential replay of the log."""
 
-import json
+import datetime as dt
 import os
 import re
-from decimal import Decimal, InvalidOperation
 
-import duckdb
 import pytest
 
+from partner_ledger.operators import changes
 from partner_ledger.plans import jobs, monthly
-from partner_ledger.sources.tables import Ledger
-
-NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-
-
-def _text(value):
-    if value is None:
-        return None
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, (dict, list)):
-        return json.dumps(value)
-    return str(value)
-
-
-def _number_ok(value, limit):
-    text = _text(value)
-    if text is None:
-        return True
-    text = text.strip()
-    if not NUMBER.match(text):
-        return False
-    try:
-        return abs(Decimal(text).quantize(Decimal("0.01"))) < limit
-    except InvalidOperation:
-        return False
-
-
-def _replay_partner_changes(base):
-    con = duckdb.connect()
-    partners = dict(con.execute(f"SELECT id, email FROM '{base}/partners.parquet'").fetchall())
-    reqs = con.execute(f"""
-        SELECT DISTINCT ON (request_id) request_id, received_at, method, path, body
-        FROM '{base}/api_requests.parquet'
-        WHERE (method = 'POST' AND path = '/api/admin/partners')
-           OR (method = 'PUT' AND regexp_matches(path, '^/api/admin/partners/[^/]+$'))
-        ORDER BY request_id""").fetchall()
-    reqs.sort(key=lambda r: (r[1], r[0]))
-    out = set()
-    for request_id, _, method, path, body in reqs:
-        insert = method == "POST"
-        target = request_id if insert else (int(path.rsplit("/", 1)[1]) if path.rsplit("/", 1)[1].isdigit() else None)
-        try:
-            b = json.loads(body) if body is not None else None
-        except ValueError:
-            b = None
-        ok = isinstance(b, dict)
-        if ok:
-            name, email = _text(b.get("name")), _text(b.get("email"))
-            ctype = _text(b.get("commission_type"))
-            ok = (name not in (None, "") and email not in (None, "")) if insert else (name is not None and email is not None)
-            ok = ok and _number_ok(b.get("commission_rate"), 1000) and _number_ok(b.get("flat_rate_amount"), 10 ** 8)
-            ok = ok and (ctype is None or ctype in ("percentage", "flat_rate"))
-            ok = ok and (insert or target in partners)
-            ok = ok and not any(pid != target and e == email for pid, e in partners.items())
-        if ok:
-            partners[target] = email
-        out.add((request_id, "insert" if insert else "update", target, ok))
-    return out
+from partner_ledger.sources.tables import SCHEMAS, Ledger
+from tests.sequential import Database
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_upsert_partners_equals_sequential_replay(spark, folder, tmp_path):
     spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    got = {tuple(r) for r in jobs.upsert_partners(spark, base).collect()}
-    assert got == _replay_partner_changes(base)
+    plain = Database(base)
+    asked = {r[0]: r[2] for r in plain.requests if re.fullmatch("(POST /api/admin/partners|PUT /api/admin/partners/[^/]+)",
+                                                                f"{r[2]} {r[3]}")}
+    plain.requests = [r for r in plain.requests if r[0] in asked]
+    applied = plain.replay()
+    found = jobs.upsert_partners(spark, base).collect()
+    assert {r.request_id: (r.op, r.accepted) for r in found} == {
+        i: ("insert" if method == "POST" else "update", applied[i]) for i, method in asked.items()}
+    taken = set(Database(base).tables["partners"]) | set(asked)
+    assert not taken & {r.partner_id for r in found if r.op == "insert"}
+
+
+def test_a_request_cannot_name_a_partner_that_another_one_creates(spark):
+    # Made-up requests. Partner 7 exists; the first insert's number is 7 as well, the second one's is 9.
+    rows = [(7, "POST", "/api/admin/partners", '{"name": "A", "email": "seven@example.com"}'),
+            (9, "POST", "/api/admin/partners", '{"name": "B", "email": "nine@example.com"}'),
+            (10, "PUT", "/api/admin/partners/9", '{"name": "C", "email": "ten@example.com"}'),
+            (11, "PUT", "/api/admin/partners/9223372036854775807", '{"name": "D", "email": "eleven@example.com"}'),
+            (12, "PUT", "/api/admin/partners/30", '{"name": "E", "email": "twelve@example.com"}')]
+    requests = spark.createDataFrame([(i, dt.datetime(2026, 1, i), method, path, body, "test") for i, method, path, body in rows],
+                                     SCHEMAS["api_requests"])
+    partners = spark.createDataFrame([(7, "seven@example.com")], "id long, email string")
+    found = {r.request_id: r for r in changes.upsert_partners(requests, partners).collect()}
+    assert {i: r.accepted for i, r in found.items()} == {7: False, 9: True, 10: False, 11: False, 12: False}
+    assert found[9].partner_id not in (7, 9, 30)
 
 
 def test_committed_invoicing_rerun_adds_nothing(spark, small_dir, tmp_path):
