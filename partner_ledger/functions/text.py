@@ -22,3 +22,8 @@ def contains_ci(value: Column, term: str) -> Column:
     if term == "":
         return F.lit(True)
     return F.coalesce(F.lower(value).contains(term.lower()), F.lit(False))
+
+
+def same_name(value: Column) -> Column:
+    """A name's key: equal for names that differ only in case, white space at the ends and repeated white space."""
+    return F.lower(F.trim(F.regexp_replace(value, r"\s+", " ")))

@@ -12,7 +12,7 @@ updates, is resolved by iterating to a fixpoint (see ``upsert_partners``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -655,22 +655,21 @@ def upserted_partners(outcomes: DataFrame, partners: DataFrame) -> DataFrame:
 # -- generic appends -------------------------------------------------------------------------------------------------
 
 
-def insert_if_absent(target: DataFrame, rows: DataFrame, key: list[str] | str) -> DataFrame:
+def absent_rows(target: DataFrame, rows: DataFrame, key: list[str], order: list[str | Column]) -> DataFrame:
+    """The rows whose key isn't in ``target``, one for each key: the first by ``order``."""
+    first = rows.groupBy(*key).agg(F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("_row"))
+    return first.join(target.select(*key), key, "left_anti").select("_row.*")
+
+
+def insert_if_absent(target: DataFrame, rows: DataFrame, key: list[str] | str,
+                     order: list[str | Column] | None = None) -> DataFrame:
     """Idempotent load: add ``rows`` whose key is not in ``target``; existing keys win.
 
-    Repeated keys among the new rows keep one row (the least by all columns, so
-    the choice does not depend on partitioning). Loading the same rows twice adds
-    nothing the second time.
+    Repeated keys among the new rows keep the first by ``order`` (by default the least by all columns, so the choice
+    does not depend on partitioning). Loading the same rows twice adds nothing the second time.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    fresh = rows.select(*target.columns).join(target.select(*keys), keys, "left_anti")
-    others = [c for c in target.columns if c not in keys]
-    if others:
-        fresh = (fresh.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row"))
-                 .select(*keys, *[F.col("_row." + c).alias(c) for c in others]))
-    else:
-        fresh = fresh.distinct()
-    return target.unionByName(fresh.select(*target.columns))
+    return target.unionByName(absent_rows(target, rows.select(*target.columns), keys, order or target.columns))
 
 
 def log_email_activity(email_log: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partner_ledger.functions.parse import leading_int, leading_int_in_range
+from partner_ledger.operators.changes import absent_rows
 
 REQUIRED_COLUMNS = ("partner_email", "traffic_delivered", "warm_leads_sent")
 # One row of a file: fields between commas. A quoted field may span lines; a quote elsewhere stands for itself.
@@ -93,17 +94,17 @@ def traffic_resolution(uploads: DataFrame, partners: DataFrame) -> DataFrame:
     return resolve(csv_rows(uploads), partners).select("upload_id", "line_no", "partner_id", "reason")
 
 
-def upsert(resolved: DataFrame, traffic: DataFrame) -> DataFrame:
+def upsert(resolved: DataFrame, traffic: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """New traffic snapshot: the last accepted row per (partner, month) wins; existing rows keep id and created_at.
 
-    New rows get ids above every existing id, derived from the key itself
+    New rows get ids above every id in ``numbered`` (by default ``traffic``), derived from the key itself
     (partner id and month), so no global numbering is needed.
     """
     ok = resolved.filter(F.col("reason").isNull())
     last = ok.groupBy("partner_id", "report_month").agg(F.max_by(
         F.struct("traffic_delivered", "warm_leads_sent", "uploaded_at"),
         F.struct("uploaded_at", "upload_id", "line_no")).alias("n"))
-    top = traffic.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_max_id"))
+    top = (traffic if numbered is None else numbered).agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_max_id"))
     month_index = (F.year("report_month") * 12 + F.month("report_month") - 1).cast("bigint")
     merged = (traffic.join(last, ["partner_id", "report_month"], "full").crossJoin(F.broadcast(top)))
     hit = F.col("n").isNotNull()
@@ -136,22 +137,39 @@ def import_summary(uploads: DataFrame, resolved: DataFrame) -> DataFrame:
         .alias("records_failed"))
 
 
+def upload_history(uploads: DataFrame, summary: DataFrame) -> DataFrame:
+    """Every upload with its file and the number of rows that were taken or rejected."""
+    return uploads.join(summary.withColumnRenamed("upload_id", "id"), "id").select(
+        "id", "filename", "report_month", "records_total", "records_success", "records_failed", "uploaded_by",
+        "uploaded_at", "file_data")
+
+
 def traffic_import(uploads: DataFrame, partners: DataFrame, traffic: DataFrame) -> dict[str, DataFrame]:
     """The whole import: summary per upload, new traffic snapshot, rejected rows and upload history."""
     resolved = resolve(csv_rows(uploads), partners)
     summary = import_summary(uploads, resolved)
-    history = uploads.join(summary.withColumnRenamed("upload_id", "id"), "id").select(
-        "id", "filename", "report_month", "records_total", "records_success", "records_failed", "uploaded_by",
-        "uploaded_at", "file_data")
     return {
         "summary": summary,
         "traffic_reports": upsert(resolved, traffic),
         "rejected_rows": resolved.filter(F.col("reason").isNotNull()).select(
             "upload_id", "line_no", "partner_email", "reason"),
-        "upload_history": history,
+        "upload_history": upload_history(uploads, summary),
     }
 
 
+def backfill_rows(uploads: DataFrame, partners: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Accepted rows of the uploads for partners and months without traffic so far; the earliest upload wins."""
+    accepted = resolve(csv_rows(uploads), partners).where("reason is null").select(
+        "partner_id", "report_month", "traffic_delivered", "warm_leads_sent", "upload_id", "line_no", "uploaded_at")
+    return absent_rows(traffic, accepted, ["partner_id", "report_month"], [
+        F.col("uploaded_at").isNull().alias("undated"), "uploaded_at", "upload_id", "line_no"])
+
+
+def traffic_backfill(uploads: DataFrame, partners: DataFrame, traffic: DataFrame) -> DataFrame:
+    return backfill_rows(uploads, partners, traffic).select(
+        "partner_id", "report_month", "traffic_delivered", "warm_leads_sent", "upload_id")
+
+
 def read_traffic_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read traffic CSV files from ``path`` by the rules of the upload import, each file by its own header.
 

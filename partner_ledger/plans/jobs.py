@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from partner_ledger.operators import alerts, analytics, audit, billing, changes, intake, listings, payments, \
-    reporting, traffic, verification
+from partner_ledger.operators import alerts, analytics, audit, billing, changes, corrections, intake, listings, \
+    outlook, payments, reporting, traffic, triggers, verification
 from partner_ledger.operators.identity import with_new_ids
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
 from partner_ledger.plans import monthly
@@ -384,6 +384,45 @@ def legacy_invoice_documents(spark: SparkSession, base: str) -> DataFrame:
     return payments.legacy_invoice_documents(t.invoices, t.retreat_bookings, t.partners)
 
 
+def billing_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Bookings charged wrongly, with the amount to correct and why."""
+    t = Ledger(spark, base)
+    return corrections.billing_corrections(t.retreat_bookings, t.invoices, t.invoice_line_items)
+
+
+def payment_ledger_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every disagreement between our invoices and the payment provider's reports."""
+    t = Ledger(spark, base)
+    return corrections.payment_ledger_audit(t.invoices, t.payment_events)
+
+
+def retry_failed_invoices(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """What becomes of each failed invoice when collection is tried again."""
+    t = Ledger(spark, base)
+    return corrections.retry_failed_invoices(t.invoices, t.invoice_line_items, t.payment_events, t.partners, as_of)
+
+
+def rebook_rescheduled(spark: SparkSession, base: str) -> DataFrame:
+    """Follow-up bookings for rescheduled retreats that have none yet."""
+    return corrections.rebook_rescheduled(Ledger(spark, base).retreat_bookings)
+
+
+def billing_forecast(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """What each coming invoicing run will bill each partner."""
+    t = Ledger(spark, base)
+    return outlook.billing_forecast(t.retreat_bookings, t.partners, t.invoices, as_of)
+
+
+def receivables_history(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """What each partner owed at every past month end, by days overdue."""
+    return outlook.receivables_history(Ledger(spark, base).invoices, as_of)
+
+
+def revenue_leakage(spark: SparkSession, base: str) -> DataFrame:
+    """Reported revenue that each partner later canceled or reduced, compared with all others."""
+    return outlook.revenue_leakage(Ledger(spark, base).retreat_bookings)
+
+
 # -- alerts ----------------------------------------------------------------------------------------------------------
 
 def overdue_verification_alerts(spark: SparkSession, base: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -540,6 +579,14 @@ def render_templates(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS
     return reporting.render_templates(t.email_templates, template_requests(spark, base, as_of, run_ts))
 
 
+def triggered_messages(spark: SparkSession, base: str, since: dt.date = dt.date(2026, 2, 11),
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Messages whose template trigger and delay fell due in a period and that weren't sent yet."""
+    t = Ledger(spark, base)
+    return triggers.triggered_messages(t.email_templates, t.email_log, t.invoices, t.verification_forms, t.partners,
+                                       since, as_of)
+
+
 # -- traffic import --------------------------------------------------------------------------------------------------
 
 def traffic_csv_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -565,6 +612,12 @@ def traffic_import(spark: SparkSession, base: str) -> DataFrame:
     return traffic.traffic_import(t.csv_uploads, t.partners, t.traffic_reports)["summary"]
 
 
+def traffic_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Uploaded traffic for partners and months that have none stored."""
+    t = Ledger(spark, base)
+    return traffic.traffic_backfill(t.csv_uploads, t.partners, t.traffic_reports)
+
+
 # -- audit and export ------------------------------------------------------------------------------------------------
 
 def constraint_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -616,7 +669,8 @@ def stream_verifications(spark: SparkSession, base: str, as_of: dt.date = DEFAUL
 def stream_traffic_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Import traffic uploads as they arrive; the result is the per-upload summary."""
     state, checkpoint = _stream_dirs(spark, "stream-traffic")
-    return feeds.stream_traffic_uploads(spark, base, Ledger(spark, base).partners, state, checkpoint)
+    t = Ledger(spark, base)
+    return feeds.stream_traffic_uploads(spark, base, t.partners, t.traffic_reports, state, checkpoint)
 
 
 def month_end_close(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partner_ledger.functions.dates import lit_ts
-from partner_ledger.operators import alerts, billing, intake, payments, reporting, traffic, verification
+from partner_ledger.operators import alerts, billing, corrections, intake, payments, reporting, traffic, triggers, \
+    verification
 from partner_ledger.operators.replay import Replay, booking_history
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
 from partner_ledger.session import materialize
@@ -31,18 +32,23 @@ def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of
     t = _ledger(spark, source)
     ch = billing.invoicing_changes(t.retreat_bookings, t.partners, t.invoices, t.invoice_line_items, as_of, run_ts,
                                    rules)
-    invoices = materialize(ch["invoices"])
-    lines = materialize(ch["invoice_line_items"])
-    new_ids = ch["new_invoices"].select("id")
-    docs = payments.invoice_documents(invoices.join(new_ids, "id", "left_semi"), lines, t.partners, rules)
-    notifications = append_with_ids(t.notifications, _created_notes(spark, ch["new_invoices"], t.partners, run_ts), "_key")
-    docs = materialize(docs)
+    tables = billed_tables(spark, ch, t.partners, t.notifications, run_ts, rules)
     # The payment documents also go out as JSON, one object per invoice, for the provider client.
-    sinks.write_json_documents(docs, f"{out_dir}/invoice_documents.json")
-    return sinks.commit_snapshot({
-        "retreat_bookings": ch["retreat_bookings"], "invoices": invoices, "invoice_line_items": lines,
-        "invoicing_outcomes": ch["outcomes"], "invoice_documents": docs, "notifications": notifications,
-    }, out_dir, run_ts)
+    sinks.write_json_documents(tables["invoice_documents"], f"{out_dir}/invoice_documents.json")
+    return sinks.commit_snapshot(tables, out_dir, run_ts)
+
+
+def billed_tables(spark: SparkSession, changes: dict[str, DataFrame], partners: DataFrame, notifications: DataFrame,
+                  run_ts: dt.datetime, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """All tables that an invoicing run commits together: those of ``billing.invoicing_changes``, the payment documents
+    of its new invoices, and the notifications with one for each of them."""
+    invoices, lines = materialize(changes["invoices"]), materialize(changes["invoice_line_items"])
+    new = invoices.join(changes["new_invoices"].select("id"), "id", "left_semi")
+    created = _notes_of(spark, partners, run_ts, created=changes["new_invoices"])
+    return {"retreat_bookings": changes["retreat_bookings"], "invoices": invoices, "invoice_line_items": lines,
+            "invoicing_outcomes": changes["outcomes"],
+            "invoice_documents": materialize(payments.invoice_documents(new, lines, partners, rules)),
+            "notifications": append_with_ids(notifications, created, "_key")}
 
 
 def close_month(spark: SparkSession, source: str | Ledger, out_dir: str, secret: str,
@@ -105,18 +111,17 @@ def close_month(spark: SparkSession, source: str | Ledger, out_dir: str, secret:
     count("dispatch", "messages queued", outbox)
 
     notifications = append_with_ids(append_with_ids(t.notifications, _alert_rows(raised), "_key"),
-                                    _created_notes(spark, billed["new_invoices"], t.partners, run_ts), "_key")
-    return sinks.commit_snapshot({
-        "invoices": billed["invoices"], "invoice_line_items": billed["invoice_line_items"],
-        "retreat_bookings": billed["retreat_bookings"], "verification_forms": verified["verification_forms"],
-        "traffic_reports": traffic_now, "notifications": notifications,
+                                    _notes_of(spark, t.partners, run_ts, paid=polled), "_key")
+    tables = billed_tables(spark, billed, t.partners, notifications, run_ts, rules)
+    return sinks.commit_snapshot(tables | {
+        "verification_forms": verified["verification_forms"], "traffic_reports": traffic_now,
         "email_log": t.email_log.unionByName(logged_messages(outbox, t.email_log, run_ts)), "outbox": outbox,
         "upload_summary": imported["summary"], "traffic_rejects": imported["rejected_rows"],
-        "submission_outcomes": verified["submission_outcomes"], "invoicing_outcomes": billed["outcomes"],
+        "submission_outcomes": verified["submission_outcomes"],
         "partner_positions": partner_positions(
             t.partners, hooks.select("partner_id").unionByName(polled.select("partner_id")),
             t.retreat_bookings.join(changed, F.col("id") == F.col("booking_id"), "left_semi"), billed["outcomes"],
-            billed["invoices"]),
+            tables["invoices"]),
         "close_report": reduce(DataFrame.unionByName, counts),
     }, out_dir, run_ts)
 
@@ -169,13 +174,7 @@ def run_payments(spark: SparkSession, source: str | Ledger, out_dir: str,
         "invoice_id", F.lit(run_ts).cast("timestamp_ntz").alias("paid_date")), run_ts)
     sent = payments.mark_invoices_sent_changes(invoices, t.payment_events)
     invoices = materialize(payments.apply_sent(invoices, sent, run_ts))
-    paid_notes = reporting.event_notifications(
-        polled.limit(0).select(F.col("invoice_id").alias("id"), "partner_id", "amount"),
-        polled.select("invoice_id", "partner_id", "amount"),
-        spark.createDataFrame([], "id bigint, partner_id bigint, retreat_date date, created_at timestamp_ntz"),
-        t.partners, run_ts)
-    notifications = append_with_ids(t.notifications, _as_notifications(paid_notes, "related_invoice_id"),
-                                    "_key")
+    notifications = append_with_ids(t.notifications, _notes_of(spark, t.partners, run_ts, paid=polled), "_key")
     outbox = reporting.invoice_messages(sent, t.partners)
     worklist = payments.poll_reconcile(payments.apply_paid(t.invoices, hooks, run_ts), t.payment_events)
     summary = worklist.agg(F.count(F.lit(1)).alias("checked"), F.count_if("paid").alias("paid"),
@@ -187,19 +186,20 @@ def run_payments(spark: SparkSession, source: str | Ledger, out_dir: str,
                                   "payment_summary": summary}, out_dir, run_ts)
 
 
-def _as_notifications(rows: DataFrame, key_col: str) -> DataFrame:
-    return rows.select("type", "title", "message", "related_partner_id", "related_booking_id", "related_invoice_id",
-                       "is_read", "created_at", F.lit(None).cast("timestamp_ntz").alias("read_at"),
-                       F.col(key_col).alias("_key"))
-
-
-def _created_notes(spark: SparkSession, new_invoices: DataFrame, partners: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    created = reporting.event_notifications(
-        new_invoices.select("id", "partner_id", "amount"),
-        spark.createDataFrame([], "invoice_id bigint, partner_id bigint, amount decimal(10,2)"),
+def _notes_of(spark: SparkSession, partners: DataFrame, run_ts: dt.datetime, created: DataFrame | None = None,
+              paid: DataFrame | None = None) -> DataFrame:
+    """Notifications for invoices created (``id``) or paid (``invoice_id``), each with its partner and amount."""
+    if created is None:
+        created = spark.createDataFrame([], "id bigint, partner_id bigint, amount decimal(10,2)")
+    if paid is None:
+        paid = spark.createDataFrame([], "invoice_id bigint, partner_id bigint, amount decimal(10,2)")
+    rows = reporting.event_notifications(
+        created.select("id", "partner_id", "amount"), paid.select("invoice_id", "partner_id", "amount"),
         spark.createDataFrame([], "id bigint, partner_id bigint, retreat_date date, created_at timestamp_ntz"),
         partners, run_ts)
-    return _as_notifications(created, "related_invoice_id")
+    return rows.select("type", "title", "message", "related_partner_id", "related_booking_id", "related_invoice_id",
+                       "is_read", "created_at", F.lit(None).cast("timestamp_ntz").alias("read_at"),
+                       F.col("related_invoice_id").alias("_key"))
 
 
 def _alert_rows(raised: DataFrame) -> DataFrame:
@@ -247,10 +247,8 @@ def run_verification(spark: SparkSession, source: str | Ledger, out_dir: str, as
     submitting = spark.read.parquet(f"{verified_dir}/submitting_partners.parquet").select(F.col("partner_id").alias("id"))
     billed = billing.invoicing_changes(v.retreat_bookings, v.partners.join(submitting, "id", "left_semi"),
                                        v.invoices, v.invoice_line_items, as_of, run_ts, rules)
-    billing_dir = sinks.commit_snapshot({
-        "retreat_bookings": billed["retreat_bookings"], "invoices": billed["invoices"],
-        "invoice_line_items": billed["invoice_line_items"], "invoicing_outcomes": billed["outcomes"],
-    }, f"{out_dir}/billing", run_ts)
+    billing_dir = sinks.commit_snapshot(billed_tables(spark, billed, v.partners, v.notifications, run_ts, rules),
+                                        f"{out_dir}/billing", run_ts)
     return verified_dir, billing_dir
 
 
@@ -343,6 +341,96 @@ def run_traffic_import(spark: SparkSession, source: str | Ledger, out_dir: str,
                                  out_dir, run_ts)
 
 
+def run_traffic_backfill(spark: SparkSession, source: str | Ledger, out_dir: str,
+                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Add uploaded traffic where a partner has none for the month; stored rows stay as they are."""
+    t = _ledger(spark, source)
+    rows = traffic.backfill_rows(t.csv_uploads, t.partners, t.traffic_reports).withColumns({
+        "created_at": F.coalesce("uploaded_at", lit_ts(run_ts)),
+        "_key": F.col("partner_id") * 100_000 + F.year("report_month") * 12 + F.month("report_month")})
+    return sinks.commit_snapshot({"traffic_reports": append_with_ids(t.traffic_reports, rows, "_key")}, out_dir, run_ts)
+
+
+def run_rebooking(spark: SparkSession, source: str | Ledger, out_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Append the follow-up bookings of rescheduled retreats. They count as booked, so a rerun adds nothing."""
+    t = _ledger(spark, source)
+    now = lit_ts(run_ts)
+    rows = corrections.rebook_rescheduled(t.retreat_bookings).withColumns(
+        {"invoiced": F.lit(False), "reported_date": now, "created_at": now, "updated_at": now})
+    rows = billing.assign_new_ids(rows, t.retreat_bookings, "source_id").drop("source_id")
+    bookings = t.retreat_bookings.unionByName(rows, allowMissingColumns=True)
+    return sinks.commit_snapshot({"retreat_bookings": bookings}, out_dir, run_ts)
+
+
+def run_triggered_messages(spark: SparkSession, source: str | Ledger, out_dir: str, since: dt.date | None = None,
+                           as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Queue the messages that fell due in the last four weeks, or from ``since`` on, and log them as sent.
+
+    Messages with a variable that has no value are set aside in ``unfilled_messages`` and not logged.
+    """
+    t = _ledger(spark, source)
+    since = since or as_of - dt.timedelta(days=27)
+    due = triggers.due_messages(t.email_templates, t.email_log, t.invoices, t.verification_forms, t.partners, since, as_of)
+    texts = materialize(triggers.filled_messages(due, t.email_templates, t.invoices, t.verification_forms, t.partners))
+    queued = texts.where("rendered")
+    of_form = F.col("send_trigger") == triggers.FORM_TRIGGER
+    log = queued.select(
+        "partner_id", "template_key", "recipient_email", "subject", F.lit("sent").alias("status"),
+        # A form sent later on the same day would else count as not answered by this message.
+        F.when(of_form, F.greatest(lit_ts(run_ts), "since")).otherwise(lit_ts(run_ts)).alias("sent_at"),
+        F.when(~of_form, F.col("ref_id")).alias("related_invoice_id"), "template_id", "ref_id",
+        F.lit(None).cast("string").alias("error_message"), F.lit(None).cast("bigint").alias("related_booking_id"))
+    width = t.email_templates.agg((F.max("id") + 1).alias("width"))
+    log = log.crossJoin(F.broadcast(width)).withColumn("_key", F.col("ref_id") * F.col("width") + F.col("template_id"))
+    columns = ["template_id", "template_key", "ref_id", "partner_id", "recipient_email", "due_on"]
+    return sinks.commit_snapshot({
+        "outbox": queued.select(*columns, "subject", "body"),
+        "unfilled_messages": texts.where("not rendered").select(*columns, "reject_reason"),
+        "email_log": append_with_ids(t.email_log, log, "_key")}, out_dir, run_ts)
+
+
+def run_retries(spark: SparkSession, source: str | Ledger, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Bring failed invoices back into collection and commit invoices, documents, messages and notifications together.
+
+    Invoices that a person has to look at stay failed; each raises one notification, however often this runs.
+    """
+    t = _ledger(spark, source)
+    retried = materialize(corrections.retried_invoices(t.invoices, t.invoice_line_items, t.payment_events, t.partners, as_of))
+    change = retried.where("outcome in ('paid', 'resend', 'create')").select(
+        F.col("invoice_id").alias("id"), F.col("outcome").alias("_outcome"), F.col("due_date").alias("_due"),
+        F.col("provider_invoice_id").alias("_provider"), F.col("reported_paid_at").alias("_paid_at"))
+    hit, paid = F.col("_outcome").isNotNull(), F.col("_outcome") == "paid"
+    invoices = t.invoices.join(change, "id", "left").withColumns({
+        "status": F.when(paid, "paid").when(hit, "pending").otherwise(F.col("status")),
+        "paid_date": F.when(paid, F.col("_paid_at")).otherwise(F.col("paid_date")),
+        "due_date": F.coalesce("_due", "due_date"), "provider_invoice_id": F.coalesce("_provider", "provider_invoice_id"),
+        "updated_at": F.when(hit, lit_ts(run_ts)).otherwise(F.col("updated_at"))}).select(*t.invoices.columns)
+    invoices = materialize(invoices)
+    again = invoices.join(retried.where("outcome = 'create'").select(F.col("invoice_id").alias("id")), "id", "left_semi")
+    resent = retried.where("outcome = 'resend'").withColumn(
+        "payment_link", F.concat(F.lit(payments.PAYMENT_LINK_BASE), F.col("provider_invoice_id")))
+    outbox = materialize(unlogged_messages(reporting.invoice_messages(resent, t.partners), t.email_log, run_ts))
+    title = "Failed Invoice Needs Attention"
+    raised = t.notifications.where(F.col("title") == title).select(F.col("related_invoice_id").alias("invoice_id"))
+    why = {"canceled": "it was canceled at the payment provider", "already_billed": "its bookings are billed elsewhere",
+           "no_partner": "its partner doesn't exist"}
+    reason = F.element_at(F.create_map(*(F.lit(part) for pair in why.items() for part in pair)), F.col("outcome"))
+    people = retried.where(F.col("outcome").isin(*why)).join(raised, "invoice_id", "left_anti").select(
+        F.lit("system_alert").alias("type"), F.lit(title).alias("title"),
+        F.concat(F.lit("Invoice "), F.col("invoice_id").cast("string"), F.lit(" can't be retried: "), reason, F.lit("."))
+        .alias("message"), F.when(F.col("outcome") != "no_partner", F.col("partner_id")).alias("related_partner_id"),
+        F.lit(None).cast("bigint").alias("related_booking_id"), F.col("invoice_id").alias("related_invoice_id"),
+        F.lit(False).alias("is_read"), lit_ts(run_ts).alias("created_at"),
+        F.lit(None).cast("timestamp_ntz").alias("read_at"), F.col("invoice_id").alias("_key"))
+    return sinks.commit_snapshot({
+        "invoices": invoices, "retried_invoices": retried, "outbox": outbox,
+        "invoice_documents": payments.invoice_documents(again, t.invoice_line_items, t.partners),
+        "legacy_invoice_documents": payments.legacy_invoice_documents(again, t.retreat_bookings, t.partners),
+        "email_log": t.email_log.unionByName(logged_messages(outbox, t.email_log, run_ts)),
+        "notifications": append_with_ids(t.notifications, people, "_key")}, out_dir, run_ts)
+
+
 def run_request_changes(spark: SparkSession, source: str | Ledger, out_dir: str,
                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
     """Apply the request log in order of arrival and commit every changed table together.

@@ -2,7 +2,7 @@
 
 import pytest
 
-from partner_ledger.operators import analytics, listings
+from partner_ledger.operators import analytics, corrections, listings, outlook, triggers
 from partner_ledger.plans import jobs
 from tests.oracle import assert_same
 
@@ -40,6 +40,14 @@ CASES = {
     "notification_feed": (jobs.notification_feed, listings.NOTIFICATION_FEED_SQL),
     "email_activity_feed": (jobs.email_activity_feed, listings.EMAIL_ACTIVITY_FEED_SQL),
     "partner_email_activity": (jobs.partner_email_activity, listings.PARTNER_EMAIL_ACTIVITY_SQL),
+    "billing_corrections": (jobs.billing_corrections, corrections.BILLING_CORRECTIONS_SQL),
+    "payment_ledger_audit": (jobs.payment_ledger_audit, corrections.PAYMENT_LEDGER_AUDIT_SQL),
+    "retry_failed_invoices": (jobs.retry_failed_invoices, corrections.RETRY_FAILED_INVOICES_SQL),
+    "rebook_rescheduled": (jobs.rebook_rescheduled, corrections.REBOOK_RESCHEDULED_SQL),
+    "billing_forecast": (jobs.billing_forecast, outlook.BILLING_FORECAST_SQL),
+    "receivables_history": (jobs.receivables_history, outlook.RECEIVABLES_HISTORY_SQL),
+    "revenue_leakage": (jobs.revenue_leakage, outlook.REVENUE_LEAKAGE_SQL),
+    "triggered_messages": (jobs.triggered_messages, triggers.TRIGGERED_MESSAGES_SQL),
     "partner_statement": (jobs.partner_statement, analytics.PARTNER_STATEMENT_SQL),
     "email_delivery_summary": (jobs.email_delivery_summary, analytics.EMAIL_DELIVERY_SUMMARY_SQL),
 }
@@ -53,7 +61,10 @@ def test_job_agrees_with_sql(spark, sf_dir, name):
 
 @pytest.mark.parametrize("name", ["booking_stats", "partner_status_overview", "invoice_details", "latest_form",
                                   "notification_feed", "email_activity_feed", "partner_email_activity",
-                                  "top_partners", "partner_statement", "email_delivery_summary"])
+                                  "top_partners", "partner_statement", "email_delivery_summary",
+                                  "billing_corrections", "payment_ledger_audit", "retry_failed_invoices",
+                                  "rebook_rescheduled", "billing_forecast", "receivables_history", "revenue_leakage",
+                                  "triggered_messages"])
 def test_job_agrees_with_sql_on_odd_rows(spark, name):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
