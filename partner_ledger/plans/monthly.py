@@ -22,7 +22,7 @@ from partner_ledger.operators.replay import Replay, booking_history
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
 from partner_ledger.session import materialize
 from partner_ledger.sources import sinks
-from partner_ledger.sources.tables import Ledger, path_exists, table_path
+from partner_ledger.sources.tables import Ledger, month_of, path_exists, table_path
 
 
 def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -35,7 +35,15 @@ def run_invoicing(spark: SparkSession, source: str | Ledger, out_dir: str, as_of
     tables = billed_tables(spark, ch, t.partners, t.notifications, run_ts, rules)
     # The payment documents also go out as JSON, one object per invoice, for the provider client.
     sinks.write_json_documents(tables["invoice_documents"], f"{out_dir}/invoice_documents.json")
-    return sinks.commit_snapshot(tables, out_dir, run_ts)
+    return commit_billed(tables, ch["new_line_items"], out_dir, run_ts)
+
+
+def commit_billed(tables: dict[str, DataFrame], new_lines: DataFrame, out_dir: str, run_ts: dt.datetime) -> str:
+    """Commit an invoicing run. Of the bookings, only the months with newly billed ones are written."""
+    month = month_of("retreat_bookings").alias("month")
+    bookings = tables.pop("retreat_bookings").withColumn("month", month).join(
+        new_lines.select(month).distinct(), "month", "left_semi")
+    return sinks.commit_snapshot(tables, out_dir, run_ts, {"retreat_bookings": bookings})
 
 
 def billed_tables(spark: SparkSession, changes: dict[str, DataFrame], partners: DataFrame, notifications: DataFrame,
@@ -243,12 +251,12 @@ def run_verification(spark: SparkSession, source: str | Ledger, out_dir: str, as
         "retreat_bookings": ch["retreat_bookings"], "verification_forms": ch["verification_forms"],
         "submission_outcomes": ch["submission_outcomes"], "submitting_partners": ch["submitting_partners"],
     }, f"{out_dir}/verification", run_ts)
-    v = Ledger(spark, verified_dir, fallback=t.base)
+    v = Ledger(spark, verified_dir, fallback=t)
     submitting = spark.read.parquet(f"{verified_dir}/submitting_partners.parquet").select(F.col("partner_id").alias("id"))
     billed = billing.invoicing_changes(v.retreat_bookings, v.partners.join(submitting, "id", "left_semi"),
                                        v.invoices, v.invoice_line_items, as_of, run_ts, rules)
-    billing_dir = sinks.commit_snapshot(billed_tables(spark, billed, v.partners, v.notifications, run_ts, rules),
-                                        f"{out_dir}/billing", run_ts)
+    billing_dir = commit_billed(billed_tables(spark, billed, v.partners, v.notifications, run_ts, rules),
+                                billed["new_line_items"], f"{out_dir}/billing", run_ts)
     return verified_dir, billing_dir
 
 

@@ -39,12 +39,18 @@ def work_dir(spark: SparkSession, purpose: str, base: str | None = None) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def commit_snapshot(tables: dict[str, DataFrame], out_dir: str, run_ts: dt.datetime | None = None) -> str:
+def commit_snapshot(tables: dict[str, DataFrame], out_dir: str, run_ts: dt.datetime | None = None,
+                    months: dict[str, DataFrame] | None = None) -> str:
     """Write ``tables`` as ``<out_dir>/<name>.parquet`` folders, then the manifest.
 
-    Returns ``out_dir``. The manifest lists the tables and their row counts.
+    ``months`` holds tables of which only some months changed: all rows of those months, with their ``month``. They go
+    to ``<out_dir>/<name>.months``, one folder for each. Returns ``out_dir``. The manifest lists the tables written whole
+    and their row counts.
     """
     spark = next(iter(tables.values())).sparkSession
+    for name, df in (months or {}).items():
+        df.repartition("month").write.mode("errorifexists").partitionBy("month").parquet(
+            os.path.join(out_dir, f"{name}.months"))
     counts = []
     for name, df in tables.items():
         path = os.path.join(out_dir, f"{name}.parquet")

@@ -119,6 +119,19 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+#: Large tables that a run can rewrite by month, with the date that gives a row's month.
+MONTHLY = {"retreat_bookings": "retreat_date"}
+
+
+def months_path(base: str, name: str) -> str:
+    return os.path.join(base, f"{name}.months")
+
+
+def month_of(name: str) -> Column:
+    """A row's month as text; rows without a date have one of their own."""
+    return F.coalesce(F.date_format(MONTHLY[name], "yyyy-MM"), F.lit("none"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -140,24 +153,37 @@ class Ledger:
 
     spark: SparkSession
     base: str
-    # Folder holding the tables a run did not change; a committed run folder
-    # holds only the tables it changed, so it is read over its input. A run
-    # folder whose job didn't finish is refused.
-    fallback: str | None = None
+    # What the run started from: a folder, or the ledger of an earlier run. A
+    # committed run folder holds only the tables it changed, or only the changed
+    # months of a large one, so it is read over its input. A run folder whose
+    # job didn't finish is refused.
+    fallback: str | Ledger | None = None
 
     def __post_init__(self):
         if self.fallback is not None and not is_committed(self.spark, self.base):
             raise ValueError(f"the run in {self.base} was not committed")
+        if isinstance(self.fallback, str):
+            self.fallback = Ledger(self.spark, self.fallback)
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            base = self.base
-            if self.fallback is not None and not path_exists(self.spark, table_path(self.base, name)):
-                base = self.fallback
-            self._cache[name] = load_table(self.spark, base, name)
+            if self.fallback is None or path_exists(self.spark, table_path(self.base, name)):
+                self._cache[name] = load_table(self.spark, self.base, name)
+            else:
+                self._cache[name] = self._over_input(name)
         return self._cache[name]
 
+    def _over_input(self, name: str) -> DataFrame:
+        """The input's table, with those months replaced that the run rewrote."""
+        rows, path = self.fallback.table(name), months_path(self.base, name)
+        if not path_exists(self.spark, path):
+            return rows
+        changed = self.spark.read.parquet(path)
+        months = changed.select(F.col("month").cast("string").alias("month")).distinct()
+        kept = rows.withColumn("month", month_of(name)).join(months, "month", "left_anti").drop("month")
+        return kept.unionByName(conform(changed, name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -144,3 +144,23 @@ def test_partner_overview_export_round_trip(spark, folder, tmp_path):
     back = jobs.partner_overview_export_csv(spark, base, out_dir=out)
     assert len(glob.glob(out + "/*.csv")) == 1
     assert sorted(back.collect()) == sorted(jobs.partner_status_overview(spark, base).collect())
+
+
+def test_invoicing_rewrites_only_the_months_it_bills(spark, small_dir, tmp_path):
+    before = Ledger(spark, small_dir)
+    run = monthly.run_invoicing(spark, small_dir, str(tmp_path / "inv"))
+    after = Ledger(spark, run, fallback=small_dir)
+    lines = after.invoice_line_items.join(before.invoice_line_items, "id", "left_anti")
+    billed = {r.month for r in lines.select(F.date_format("retreat_date", "yyyy-MM").alias("month")).collect()}
+    written = {path.name.removeprefix("month=") for path in (tmp_path / "inv" / "retreat_bookings.months").glob("month=*")}
+    months = before.retreat_bookings.select(F.date_format("retreat_date", "yyyy-MM")).distinct().count()
+    assert written == billed and 0 < len(written) < months
+    changed = after.retreat_bookings.join(lines.select(F.col("booking_id").alias("id")), "id", "left_semi")
+    assert changed.where("invoiced").count() == lines.count() == before.retreat_bookings.join(changed, "id", "left_semi").where(
+        "not invoiced").count()
+    unchanged = after.retreat_bookings.join(changed, "id", "left_anti")
+    assert unchanged.exceptAll(before.retreat_bookings).count() == 0
+    assert after.retreat_bookings.count() == before.retreat_bookings.count()
+    # A run on top of this one sees its months, too.
+    alerts = Ledger(spark, monthly.run_alerts(spark, after, str(tmp_path / "alerts")), fallback=after)
+    assert alerts.retreat_bookings.exceptAll(after.retreat_bookings).count() == 0
