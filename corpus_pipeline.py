@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training corpus.
 
 ``STAGES`` names the steps in order. Each is a function of (spark, docs, folder) that returns a DataFrame; ``run``
-writes every result as Parquet and reads it back as the next step's ``docs``.
+writes every result as Parquet and reads it back as the next step's ``docs``. Every step takes an empty table, and all
+but the last keep the columns of their input, whatever else it holds.
 """
 
 from __future__ import annotations
@@ -16,30 +17,36 @@ from partner_ledger.llm.components import scratch_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told, with ``lang`` as predicted; those without any letter go."""
-    trees = language_id.fit(docs)
-    rows = docs.select(F.struct("*").alias("doc_id"), "text")
-    predicted = language_id.identify(rows, trees).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return predicted.select(*(F.col("lang_pred" if c == "lang" else f"doc_id.{c}").alias(c) for c in docs.columns))
+    """Documents with at least one letter, with ``lang`` as predicted.
+
+    Null texts have none. Where no document has a language to learn from, ``lang`` stays as it is and nothing else goes.
+    """
+    return language_id.relabel(docs.where(F.col("text").rlike(r"\p{L}")), language_id.fit(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; rows stored twice are such a group. Null texts count as empty."""
     return simhash.drop_near_duplicates(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with secrets replaced by their kind."""
+    """All documents, with secrets replaced by their kind. Null texts stay null; repeated rows are treated alike."""
     return secrets.redact(docs)
 
 
 def evenly_mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that all sources have equal shares, in random order."""
+    """Documents repeated or left out so that all sources have equal shares, in random order.
+
+    A null source is one of its own. Repeated rows are repeated equally often.
+    """
     return mixing.mix(docs)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token ids, as little-endian unsigned 32-bit integers."""
+    """Each document's ``doc_id``, ``ids`` and ``n_tokens``; all other columns go.
+
+    ``ids`` are little-endian unsigned 32-bit integers. A null text has no tokens; every row is kept.
+    """
     return byte_bpe.encode(docs).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partner_ledger.llm.texts import encoded, narrowed
+from partner_ledger.llm.texts import CharacterIndex, encoded, narrowed
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
@@ -32,23 +32,6 @@ class Shares:
     suffix_first: int = 20
 
 
-class CharacterIndex:
-    """Places of multibyte characters in a UTF-8 text, and how many bytes beyond one each they take."""
-
-    def __init__(self, data: np.ndarray):
-        self.bytes = np.flatnonzero(data >= 0xC0)
-        first = data[self.bytes]
-        self.excess = np.concatenate([[0], np.cumsum(1 + (first >= 0xE0) + (first >= 0xF0))])
-        self.points = self.bytes - self.excess[:-1]
-        self.length = len(data) - int(self.excess[-1])
-
-    def to_byte(self, point: int) -> int:
-        return point + int(self.excess[np.searchsorted(self.points, point)])
-
-    def to_point(self, byte: int) -> int:
-        return byte - int(self.excess[np.searchsorted(self.bytes, byte)])
-
-
 def word_starts(data: np.ndarray, begin: int) -> np.ndarray:
     """Where units begin in one block of the text. A unit is a run of the letters A-Z and a-z, or any other character."""
     block = data[max(0, begin - 1):begin + BLOCK_BYTES]
@@ -78,14 +61,14 @@ def rearranged(text: bytes, key: str, shares: Shares, by_word: bool) -> tuple:
         units, (start, end) = word_cuts(data, (first, second))
     else:
         units = index.length
-        start, end = (index.to_byte(draw) for draw in sorted((first % (units + 1), second % (units + 1))))
+        start, end = (int(index.to_byte(draw)) for draw in sorted((first % (units + 1), second % (units + 1))))
     if not text or plain % 100 >= 100 - shares.plain or any(mark in text for mark in (PREFIX, SUFFIX, MIDDLE)):
         return units, PLAIN, None, None, text
     before, middle, after = PREFIX + text[:start], MIDDLE + text[start:end], SUFFIX + text[end:]
-    chars = index.to_point(start)
+    chars, both = (int(index.to_point(cut)) for cut in (start, end))
     if order % 100 < shares.suffix_first:
-        return units, SUFFIX_FIRST, chars, index.to_point(end) - chars, after + before + middle
-    return units, PREFIX_FIRST, chars, index.to_point(end) - chars, before + after + middle
+        return units, SUFFIX_FIRST, chars, both - chars, after + before + middle
+    return units, PREFIX_FIRST, chars, both - chars, before + after + middle
 
 
 def fill_in_middle(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", seed: int = 1,

@@ -15,6 +15,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,17 +168,9 @@ def identify(docs: DataFrame, trees: ContextTrees, text: str = "text", doc_id: s
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = shared.value
         for batch in batches:
-            lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in batch["text"].to_pylist()], bool)
-            names, scores = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
-            if trees.languages and lettered.any():
-                bits = text_bits(encoded(batch["text"]), trees)[lettered]
-                best = bits.argmin(axis=1)
-                names[lettered] = np.array(trees.languages, object)[best]
-                scores[lettered] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *predictions(batch["text"], shared.value)],
+                                             ["doc_id", "lang_pred", "score"])
 
     rows = narrowed(docs, doc_id=doc_id, text=text)
     schema = T.StructType([rows.schema["doc_id"], T.StructField("lang_pred", T.StringType()),
@@ -185,6 +178,31 @@ def identify(docs: DataFrame, trees: ContextTrees, text: str = "text", doc_id: s
     return rows.mapInArrow(predict, schema)
 
 
+def predictions(texts: pa.Array, trees: ContextTrees) -> tuple[pa.Array, pa.Array]:
+    """Language and score of each text of an Arrow column."""
+    lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    if trees.languages and lettered.any():
+        bits = text_bits(encoded(texts), trees)[lettered]
+        names[lettered] = np.array(trees.languages, object)[bits.argmin(axis=1)]
+        scores[lettered] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+    return pa.array(names, pa.string()), pa.array(scores)
+
+
+def relabel(docs: DataFrame, trees: ContextTrees, text: str = "text", lang: str = "lang") -> DataFrame:
+    """All rows and columns of ``docs``, with ``lang`` as predicted. Where nothing can be told it stays as it is."""
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = predictions(batch[text], shared.value)[0]
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            columns[lang] = pc.if_else(pc.equal(names, UNDETERMINED), batch[lang], names.cast(batch[lang].type))
+            yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+
+    return docs.mapInArrow(labelled, docs.schema)
+
+
 def held_out_predictions(docs: DataFrame, folds: int = 5) -> DataFrame:
     """Predict every document's language after learning from all folds but fold 0; ``held_out`` marks that fold.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from partner_ledger.llm.texts import PIECE_BYTES, encoded, narrowed
+from partner_ledger.llm.texts import PIECE_BYTES, CharacterIndex, encoded, narrowed
 
 
 @dataclass(frozen=True)
@@ -233,6 +233,16 @@ def find_spans(texts: list[bytes], automaton: Automaton, rules: tuple[Rule, ...]
     return [sorted(spans) for spans in found]
 
 
+def in_characters(text: bytes, spans: list[tuple], rules: tuple[Rule, ...]) -> list[dict]:
+    """Spans with their places counted in characters. The text is looked through once, however many spans it has."""
+    if not spans:
+        return []
+    index = CharacterIndex(np.frombuffer(text, np.uint8))
+    starts, kinds, ends = zip(*spans, strict=True)
+    return [{"kind": rules[kind].kind, "start": start, "end": end} for start, kind, end in zip(
+        index.to_point(np.array(starts)).tolist(), kinds, index.to_point(np.array(ends)).tolist(), strict=True)]
+
+
 def scan(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id`` and ``spans`` (array of kind, start, end in code points, end exclusive) for every row.
 
@@ -244,8 +254,7 @@ def scan(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", rules: tup
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = encoded(batch["text"])
-            spans = [[{"kind": rules[kind].kind, "start": len(t[:start].decode()), "end": len(t[:end].decode())}
-                      for start, kind, end in found]
+            spans = [in_characters(t, found, rules)
                      for t, found in zip(texts, find_spans(texts, shared.value, rules), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, pa.list_(span))], ["doc_id", "spans"])
 

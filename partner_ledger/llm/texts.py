@@ -59,6 +59,26 @@ def pieces(texts: list[bytes], lead: int = 0, pad: bytes = b"\n", limit: int = P
         yield full()
 
 
+class CharacterIndex:
+    """Places of multibyte characters in a UTF-8 text, and how many bytes beyond one each they take.
+
+    It converts places counted in characters and in bytes, one or an array of them.
+    """
+
+    def __init__(self, data: np.ndarray):
+        self.bytes = np.flatnonzero(data >= 0xC0)
+        first = data[self.bytes]
+        self.excess = np.concatenate([[0], np.cumsum(1 + (first >= 0xE0) + (first >= 0xF0))])
+        self.points = self.bytes - self.excess[:-1]
+        self.length = len(data) - int(self.excess[-1])
+
+    def to_byte(self, point: int | np.ndarray) -> int | np.ndarray:
+        return point + self.excess[np.searchsorted(self.points, point)]
+
+    def to_point(self, byte: int | np.ndarray) -> int | np.ndarray:
+        return byte - self.excess[np.searchsorted(self.bytes, byte)]
+
+
 def fold_remainder(doc_id: Column, folds: int) -> Column:
     """CRC-32 of the id's text modulo ``folds``, which splits documents into folds; null ids fall in fold null."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

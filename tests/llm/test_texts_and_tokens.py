@@ -1,8 +1,10 @@
 """Tokens against the public library, secrets against plain expressions, languages on held-out rows."""
 
+import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import tiktoken
@@ -51,6 +53,23 @@ def test_secrets_equal_plain_expressions(docs_of):
         assert found[i] == [(kind, start, end) for start, _, kind, end in sorted(wanted)]
 
 
+def test_report_counts_and_digests_the_spans(docs_of):
+    docs = docs_of([(1, "é token=abcdefgh " + "0af9" * 7), (2, None), (3, "AKIA" + "Q7" * 10)])
+    rows = {r.doc_id: r for r in secrets.secret_report(docs).collect()}
+    assert (rows[1].n_assign, rows[1].n_access, rows[1].n_hex) == (1, 0, 1)
+    assert rows[1].base_sha256 == hashlib.sha256(b"assign:2:16,hex:17:45").hexdigest()
+    assert rows[2].base_sha256 == hashlib.sha256(b"").hexdigest() and rows[2].spans == "" and rows[3].n_access == 1
+
+
+def test_many_secrets_in_a_long_text_take_linear_time():
+    text = b"0123456789abcdef01234567 \xc3\xa9\n" * 400_000
+    rules = secrets.compile_rules(secrets.RULES)
+    begun = time.monotonic()
+    spans = secrets.in_characters(text, secrets.find_spans([text], rules)[0], secrets.RULES)
+    assert len(spans) == 400_000 and spans[-1]["end"] == 27 * 399_999 + 24
+    assert time.monotonic() - begun < 60
+
+
 def test_redaction_keeps_everything_else(docs_of):
     docs = docs_of([(1, "café token=abcdefgh, bye"), (2, "clean"), (3, None)])
     rows = {r.doc_id: r for r in secrets.redact(docs).collect()}
