@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partner_ledger.llm.components import connected_components, kept
@@ -23,7 +23,12 @@ ANCHORS = (
     "dans", "de", "en", "est", "et", "la", "le", "les", "par", "pour", "que", "un", "une",
     "con", "del", "el", "los", "no", "por", "se", "y",
 )
-NEIGHBOURHOOD = 1000
+NEIGHBOURHOOD = 500
+MOST_NEIGHBOURHOODS = 20_000
+SAMPLED_TEXTS = 20_000
+COMMON_ELEMENTS = 500
+BROADCAST_PAIRS = 250_000
+BAND_STEPS = 4
 
 
 #: A common word between blanks, perhaps with punctuation behind it, or punctuation alone, as in tables. Most words are
@@ -41,7 +46,8 @@ def signatures(text: Column) -> Column:
 
 
 def _chains(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(CHAIN), F.lit(1))
+    # Tabs and line breaks separate words like blanks; carriage returns go.
+    return F.regexp_extract_all(F.translate(F.lower(text), "\t\n\v\f\r", "    "), F.lit(CHAIN), F.lit(1))
 
 
 def _hashed(strings: Column) -> Column:
@@ -59,32 +65,43 @@ def likeness(one: Column, other: Column) -> Column:
     return shared / (F.size(one) + F.size(other) - shared)
 
 
-def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
+def common_elements(sets: DataFrame) -> list[int]:
+    """The elements that most of the sets ``own`` hold, the most frequent last. ``sets`` is a sample."""
+    top = sets.select(F.explode("own").alias("element")).groupBy("element").count().where("count > 2").orderBy(
+        F.desc("count"), "element").limit(COMMON_ELEMENTS)
+    return [row.element for row in top.collect()][::-1]
+
+
+def similar_sets(sets: DataFrame, similarity: float, common: list[int]) -> DataFrame:
     """The pairs ``a``, ``b`` of ``key`` whose sets ``own`` have at least this Jaccard similarity; every one is found.
 
-    Sets are dealt to bands of length, so that similar ones lie in one band or in adjacent ones. In order of rarity, two
-    similar sets share an element among their first few. A shared element so late that too few can follow is no
+    All sets have their elements in one order, with ``common`` ones last. Then two similar sets share one among their
+    first few, so only those are exchanged. Any list of common elements gives the same pairs; a good one gives few candidates. They are dealt to bands of set length. A set also visits the next band if a set there
+    may be similar; so each pair meets in the longer set's band. A shared element so late that too few can follow is no
     candidate. ``sets`` has one row per key, and no set is empty.
     """
-    elements = sets.select("key", F.size("own").alias("n"), F.explode("own").alias("element"))
-    rarity = elements.groupBy("element").agg(F.count("*").alias("seen"))
-    ordered = elements.join(rarity, "element").groupBy("key", "n").agg(
-        F.sort_array(F.collect_list(F.struct("seen", "element"))).alias("ordered"))
-    first = F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1
-    band = F.floor(F.log("n") / -math.log(similarity) + 1e-9)
-    index = ordered.select("key", "n", band.alias("band"), F.posexplode(F.slice("ordered", F.lit(1), first)).alias(
-        "at", "found")).select("key", "n", "band", "at", "found.element")
-    asked = index.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), "element",
-                         F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    common = F.array(*map(F.lit, common)).cast("array<int>")
+    n, width = F.size("own"), -BAND_STEPS * math.log(similarity)
+    first = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
+    ordered = F.concat(F.array_except("own", common), F.array_intersect(common, "own"))
+    home, last = (F.floor(F.log(size) / width + 1e-9).cast("int") for size in (n, n / similarity + 1e-6))
+    index = sets.select("key", n.alias("n"), home.alias("home"), last.alias("last"), F.posexplode(
+        F.slice(ordered, F.lit(1), first)).alias("at", "element")).select(
+        "key", "n", "at", "home", F.explode(F.array_distinct(F.array("home", "last"))).alias("band"), "element").select(
+        "key", "n", "at", (F.col("home") == F.col("band")).alias("home"), F.xxhash64("element", "band").alias("slot"))
+    asked = index.select(*(F.col(c).alias(f"{c}_a") for c in ("key", "n", "at")), "slot")
     enough = (F.col("n_a") + F.col("n")) * (similarity / (1 + similarity)) - 1e-6
-    hits = asked.join(index, ["element", "band"]).where(
-        (F.struct("n_a", "a") < F.struct(F.col("n").alias("n_a"), F.col("key").alias("a")))
+    hits = asked.join(index, "slot").where(
+        F.col("home") & (F.struct("n_a", "key_a") < F.struct(F.col("n").alias("n_a"), F.col("key").alias("key_a")))
         & (F.col("n_a") >= F.col("n") * similarity - 1e-9)
         & (F.least(F.col("n_a") - F.col("at_a"), F.col("n") - F.col("at")) >= enough))
-    pairs = hits.select("a", F.col("key").alias("b")).distinct()
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("own").alias("own_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("own").alias("own_b")), "b")
-            .where(likeness(F.col("own_a"), F.col("own_b")) >= similarity - 1e-12).select("a", "b"))
+    pairs = kept(hits.select(F.col("key_a").alias("a"), F.col("key").alias("b")).distinct())
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("key"))
+    # The sets are much larger than the list of candidates, so that list goes to the sets where it is short.
+    ends = F.broadcast(ends) if pairs.count() <= BROADCAST_PAIRS else ends
+    both = sets.select("key", "own").join(ends, "key").groupBy("a", "b").agg(
+        F.min_by("own", "key").alias("one"), F.max_by("own", "key").alias("other"))
+    return both.where(likeness(F.col("one"), F.col("other")) >= similarity - 1e-12).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -94,31 +111,25 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text"
     number of other classes that are similar, and ``component_id`` the smallest id reachable through such links. Texts
     without chains are alike only if equal. Null texts count as empty. Null ids are kept, but name no class.
     """
-    marked = _marked(docs, text, doc_id)
-    return marked.select("doc_id", "key").join(similar_classes(marked, similarity), "key").select(
-        "doc_id", "class_id", "component_id", "n_links")
+    return _classified(docs, similarity, text, doc_id).drop("hash")
 
 
-def _marked(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id``, the set of chains ``own`` and its hash ``key`` of each document."""
+def _classified(docs: DataFrame, similarity: float = 0.8, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The rows of ``near_duplicates``, with the ``hash`` of the text."""
     rows = narrowed(docs, doc_id=doc_id, text=text).withColumn("text", F.coalesce("text", F.lit("")))
-    return rows.select("doc_id", without_whole(signatures(F.col("text")), F.col("text")).alias("own")).withColumn(
-        "key", F.xxhash64("own"))
-
-
-def similar_classes(marked: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``key``, ``class_id``, ``component_id`` and ``n_links`` of each set ``own`` of chains, as in ``near_duplicates``.
-
-    ``marked`` has a row per document: ``doc_id``, ``own`` and its hash ``key``.
-    """
+    own = without_whole(signatures(F.col("text")), F.col("text"))
+    every = max(1, rows.count() // SAMPLED_TEXTS)
+    common = common_elements(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(own.alias("own")))
+    marked = rows.select("doc_id", F.xxhash64("text").alias("hash"), own.alias("own")).withColumn("key", F.xxhash64("own"))
     classes = kept(marked.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.any_value("own").alias("own")))
-    links = kept(similar_sets(classes, similarity))
+    links = kept(similar_sets(classes, similarity, common))
     counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     reached = connected_components(links).withColumnRenamed("node", "key")
     known = classes.select("key", "class_id").join(reached, "key", "left").join(counts, "key", "left").withColumns(
         {"component": F.coalesce("component", "key"), "n_links": F.coalesce("n_links", F.lit(0))})
     names = known.groupBy("component").agg(F.min("class_id").alias("component_id"))
-    return known.join(names, "component").select("key", "class_id", "component_id", "n_links")
+    return marked.select("doc_id", "hash", "key").join(known.join(names, "component"), "key").select(
+        "doc_id", "hash", "class_id", "component_id", "n_links")
 
 
 def printed(found: Column) -> Column:
@@ -126,44 +137,54 @@ def printed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.right(F.lpad(F.hex(s), 16, "0"), F.lit(8))), "")
 
 
-def neighbourhood(rows: DataFrame) -> Column:
-    """The number of each row's neighbourhood: about ``NEIGHBOURHOOD`` rows with consecutive ids, however ids are spread.
+def borders(ids: DataFrame) -> list[int]:
+    """Some of the ``place`` numbers, in order, that divide the rows into neighbourhoods; the greatest is one of them.
 
-    A sample of the ids, the same in every run, gives the borders. Null ids have a neighbourhood of their own, -1.
+    There are about as many as rows over ``NEIGHBOURHOOD``, but no more than about ``MOST_NEIGHBOURHOODS``.
     """
-    every = max(1, NEIGHBOURHOOD // 20)
-    sample = rows.select(F.col("doc_id").cast("long")).where(
-        F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)).toArrow()["doc_id"]
-    borders = np.unique(np.sort(sample.to_numpy())[::NEIGHBOURHOOD // every])
-    known, steps = F.lit(borders), [1 << bit for bit in reversed(range(len(borders).bit_length()))]
-    # A binary search for the number of borders up to the id.
-    below = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
-        F.get(known, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)) if steps else F.lit(0)
-    return F.when(F.col("doc_id").isNull(), -1).otherwise(below)
+    count = ids.count()
+    every = max(NEIGHBOURHOOD, count // MOST_NEIGHBOURHOODS)
+    drawn = ids.where(F.pmod(F.xxhash64("place"), F.lit(every)) == 0).distinct().collect()
+    greatest = ids.agg(F.max("place")).first()[0]
+    return sorted({row.place for row in drawn} | {greatest}) if count else []
+
 
+def below(borders: list[int], place: Column) -> Column:
+    """How many of the borders are smaller, by binary search."""
+    known, steps = F.lit(np.array(borders)), [1 << bit for bit in reversed(range(len(borders).bit_length()))]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+        F.get(known, at + step - 1) < place, at + step).otherwise(at))
 
-def with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``text`` and its signatures ``own``, with ``next_text`` and ``next_own`` of the next smaller id.
 
-    The document with the greatest id follows the one with the smallest.
+def with_next(docs: DataFrame, facts: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id``, ``text`` and its signatures ``own``, ``next_text`` and ``next_own`` of the next smaller id, and ``fact``.
 
-    Null texts count as empty, null ids come last, and rows with one id follow each other by their texts' hashes. Ids are
-    dealt to neighbourhoods that are ordered each on its own; only one row of each neighbourhood is ordered globally.
+    The document with the greatest id follows the one with the smallest. ``facts`` (``doc_id``, ``hash`` of the text and
+    ``fact``) has one small row for each document; it travels with the texts, which are exchanged only once.
+
+    Null texts count as empty, null ids as the smallest, and rows with one id follow each other by their texts' hashes. Ids
+    are dealt to neighbourhoods that are ordered each on its own. A neighbourhood ends with its border's row, which
+    also visits the next one, so that every row meets its follower.
     """
-    rows = narrowed(docs, doc_id=doc_id, text=text).withColumn("text", F.coalesce("text", F.lit("")))
-    rows = rows.withColumns({"hood": neighbourhood(rows), "own": signatures(F.col("text")),
-                             "place": F.struct("doc_id", F.xxhash64("text").alias("hash"))})
-    edges = rows.groupBy("hood").agg(F.max("place").alias("place"))
-    around = Window.orderBy(F.desc("hood"))
-    following = edges.select("hood", F.coalesce(F.lead("place").over(around), F.first("place").over(around)).alias("place"))
-    starts = rows.select("place", F.col("text").alias("edge_text")).join(
-        following.select(F.col("hood").alias("edge_hood"), F.col("place").alias("edge_place")),
-        F.col("place").eqNullSafe(F.col("edge_place"))).select("edge_hood", "edge_text").dropDuplicates(["edge_hood"])
-    inside = Window.partitionBy("hood").orderBy(F.desc("place"))
-    led = rows.withColumns({"next_text": F.lead("text").over(inside), "next_own": F.lead("own").over(inside)})
-    return led.join(starts, led["hood"] == starts["edge_hood"], "left").select(
-        "doc_id", "text", "own", F.coalesce("next_text", "edge_text").alias("next_text"),
-        F.coalesce("next_own", signatures(F.col("edge_text"))).alias("next_own"))
+    rows = narrowed(docs, doc_id=doc_id, text=text).withColumns({
+        "text": F.coalesce("text", F.lit("")), "place": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))})
+    edges = borders(rows.select("place"))
+    if not edges:
+        edges = [0]
+    hood = below(edges, F.col("place"))
+    visits = F.when(F.get(F.lit(np.array(edges)), hood) == F.col("place"), F.array(hood, (hood + 1) % len(edges)))
+    rows = rows.withColumn("hash", F.xxhash64("text")).select("*", F.posexplode(F.coalesce(visits, F.array(hood))).alias(
+        "guest", "hood"))
+    notes = facts.withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).select(
+        "place", "hash", "fact", F.lit(0).alias("guest"), below(edges, F.col("place")).alias("hood"))
+    dealt = rows.unionByName(notes, allowMissingColumns=True).repartition("hood").withColumn(
+        "own", F.when(F.col("text").isNotNull(), signatures(F.col("text"))))
+    order = "PARTITION BY hood ORDER BY guest, place DESC, hash DESC, text IS NOT NULL"
+    return dealt.select(
+        "doc_id", "text", "own", "guest", F.expr(f"lead(text) IGNORE NULLS OVER ({order})").alias("next_text"),
+        F.expr(f"lead(own) IGNORE NULLS OVER ({order})").alias("next_own"),
+        F.expr(f"last(fact) IGNORE NULLS OVER ({order} ROWS UNBOUNDED PRECEDING)").alias("fact")).where(
+        "guest = 0 AND text IS NOT NULL").drop("guest")
 
 
 def edit_report(docs: DataFrame) -> DataFrame:
@@ -175,13 +196,10 @@ def edit_report(docs: DataFrame) -> DataFrame:
     """
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
-    rows = with_next(docs).withColumn("edited", edited)
-    prints = rows.select(
+    found = _classified(docs).select("doc_id", "hash", F.struct("class_id", "component_id", "n_links").alias("fact"))
+    rows = with_next(docs, found).withColumn("edited", edited).withColumn("changed", signatures(F.col("edited")))
+    return rows.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        "own", signatures(F.col("edited")).alias("changed"), "next_own",
-        F.xxhash64(without_whole(F.col("own"), F.col("text"))).alias("key"))
-    return prints.join(similar_classes(_marked(docs)), "key").select("doc_id", "n_chars", "edited_sha256", printed(F.col("own")).alias("fingerprint"),
-                         printed(F.col("changed")).alias("edited_fingerprint"),
-                         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                         likeness(F.col("own"), F.col("next_own")).alias("near_next"),
-                         "class_id", "component_id", "n_links")
+        printed(F.col("own")).alias("fingerprint"), printed(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next_own")).alias("near_next"), "fact.*")

@@ -1,7 +1,10 @@
 """Near-duplicates by word chains, against all pairs of small made-up texts."""
 
+import hashlib
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from partner_ledger.llm import spotsigs
@@ -14,8 +17,10 @@ def test_every_similar_pair_of_sets_is_found(spark):
         base = set(draw.choice(sets)) | set(draw.sample(range(1000), draw.randint(4, 12)))
         sets += [sorted(base), sorted(base | {draw.randrange(5000)}), sorted(base - {max(base)})]
     table = spark.createDataFrame(list(enumerate(sets)), "key long, own array<int>")
-    for similarity in (0.8, 0.5):
-        found = {tuple(sorted(r)) for r in spotsigs.similar_sets(table, similarity).collect()}
+    common = spotsigs.common_elements(table)
+    assert common
+    for similarity, known in ((0.8, common), (0.5, common), (0.8, [])):
+        found = {tuple(sorted(r)) for r in spotsigs.similar_sets(table, similarity, known).collect()}
         assert found == {(a, b) for b in range(len(sets)) for a in range(b)
                          if len({*sets[a]} & {*sets[b]}) >= similarity * len({*sets[a]} | {*sets[b]}) - 1e-12}
         assert found
@@ -36,3 +41,30 @@ def test_edited_copies_share_a_component(spark):
     assert spotsigs.near_duplicates(docs.limit(0)).count() == 0
     report = spotsigs.edit_report(docs).select("doc_id", "class_id", "component_id", "n_links").collect()
     assert len(report) == len(rows) and {r.doc_id: tuple(r)[1:] for r in report} == found
+
+
+@pytest.mark.parametrize("size", [1, 4, 500])
+def test_edited_texts_equal_a_plain_editor(spark, monkeypatch, size):
+    monkeypatch.setattr(spotsigs, "NEIGHBOURHOOD", size)
+    draw = random.Random(9)
+    words = ["the", "of", "und", "Éclair", "word", "中文", "x1", "menu", "green"]
+    rows = [(draw.randrange(10**12), " ".join(draw.choices(words, k=draw.randrange(60)))) for _ in range(120)]
+    rows += [(-5, None), (0, "only"), (7, "the green word")]
+    found = {r.doc_id: r for r in spotsigs.edit_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    ordered = sorted(rows, reverse=True)
+    assert len(found) == len(rows)
+    for (doc_id, text), (follower, start) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
+        text, half = text or "", len(text or "") // 2
+        edited = text[:len(text) - half] + (start or "")[:half]
+        row = found[doc_id]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        prints = [set(re.findall("." * 8, p)) for p in (row.fingerprint, row.edited_fingerprint, found[follower].fingerprint)]
+        for other, likeness in ((prints[1], row.near_edited), (prints[2], row.near_next)):
+            assert abs(len(prints[0] & other) / len(prints[0] | other) - likeness) < 1e-9
+
+
+def test_all_white_space_separates_words(spark):
+    text = "this is the green house of the old man and the sea in a small town by the river"
+    texts = [text, text.replace(" ", "\n"), text.replace(" ", "\t"), text.replace(" ", "\r\n")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in spotsigs.near_duplicates(rows).collect()} == {0}
