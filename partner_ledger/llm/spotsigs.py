@@ -29,6 +29,8 @@ SAMPLED_TEXTS = 20_000
 COMMON_ELEMENTS = 500
 BROADCAST_PAIRS = 250_000
 BAND_STEPS = 4
+DRAWN_PER_BORDER = 20
+NO_ID = -(1 << 63)
 
 
 #: A common word between blanks, perhaps with punctuation behind it, or punctuation alone, as in tables. Most words are
@@ -137,16 +139,19 @@ def printed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.right(F.lpad(F.hex(s), 16, "0"), F.lit(8))), "")
 
 
-def borders(ids: DataFrame) -> list[int]:
-    """Some of the ``place`` numbers, in order, that divide the rows into neighbourhoods; the greatest is one of them.
+def borders(places: DataFrame) -> list[int]:
+    """Some of the ``place`` numbers, in order, that divide the rows into neighbourhoods of about equal size.
 
-    There are about as many as rows over ``NEIGHBOURHOOD``, but no more than about ``MOST_NEIGHBOURHOODS``.
+    The least and the greatest are among them. There are about as many as rows over ``NEIGHBOURHOOD``, but no more than
+    about ``MOST_NEIGHBOURHOODS``; for each, ``DRAWN_PER_BORDER`` places are looked at.
     """
-    count = ids.count()
-    every = max(NEIGHBOURHOOD, count // MOST_NEIGHBOURHOODS)
-    drawn = ids.where(F.pmod(F.xxhash64("place"), F.lit(every)) == 0).distinct().collect()
-    greatest = ids.agg(F.max("place")).first()[0]
-    return sorted({row.place for row in drawn} | {greatest}) if count else []
+    count, least, greatest = places.agg(F.count("*"), F.min("place"), F.max("place")).first()
+    if not count:
+        return [0]
+    every = max(1, max(NEIGHBOURHOOD, count // MOST_NEIGHBOURHOODS) // DRAWN_PER_BORDER)
+    drawn = places.where(F.pmod(F.xxhash64("place"), F.lit(every)) == 0).toArrow()["place"].to_numpy()
+    step = max(1, max(NEIGHBOURHOOD, count // MOST_NEIGHBOURHOODS) // every)
+    return sorted({least, greatest, *np.sort(drawn)[::step].tolist()})
 
 
 def below(borders: list[int], place: Column) -> Column:
@@ -156,26 +161,26 @@ def below(borders: list[int], place: Column) -> Column:
         F.get(known, at + step - 1) < place, at + step).otherwise(at))
 
 
-def with_next(docs: DataFrame, facts: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def with_next(docs: DataFrame, facts: DataFrame | None = None, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``text`` and its signatures ``own``, ``next_text`` and ``next_own`` of the next smaller id, and ``fact``.
 
     The document with the greatest id follows the one with the smallest. ``facts`` (``doc_id``, ``hash`` of the text and
-    ``fact``) has one small row for each document; it travels with the texts, which are exchanged only once.
+    ``fact``), if given, has one small row for each document; it travels with the texts, which are exchanged only once.
 
     Null texts count as empty, null ids as the smallest, and rows with one id follow each other by their texts' hashes. Ids
     are dealt to neighbourhoods that are ordered each on its own. A neighbourhood ends with its border's row, which
     also visits the next one, so that every row meets its follower.
     """
     rows = narrowed(docs, doc_id=doc_id, text=text).withColumns({
-        "text": F.coalesce("text", F.lit("")), "place": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))})
+        "text": F.coalesce("text", F.lit("")), "place": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))})
     edges = borders(rows.select("place"))
-    if not edges:
-        edges = [0]
     hood = below(edges, F.col("place"))
     visits = F.when(F.get(F.lit(np.array(edges)), hood) == F.col("place"), F.array(hood, (hood + 1) % len(edges)))
     rows = rows.withColumn("hash", F.xxhash64("text")).select("*", F.posexplode(F.coalesce(visits, F.array(hood))).alias(
         "guest", "hood"))
-    notes = facts.withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).select(
+    if facts is None:
+        facts = rows.sparkSession.createDataFrame([], "doc_id long, hash long, fact string")
+    notes = facts.withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).select(
         "place", "hash", "fact", F.lit(0).alias("guest"), below(edges, F.col("place")).alias("hood"))
     dealt = rows.unionByName(notes, allowMissingColumns=True).repartition("hood").withColumn(
         "own", F.when(F.col("text").isNotNull(), signatures(F.col("text"))))

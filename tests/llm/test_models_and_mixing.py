@@ -117,9 +117,11 @@ def test_neighbourhoods_stay_small_if_ids_are_unevenly_spread(spark, monkeypatch
     monkeypatch.setattr(spotsigs, "NEIGHBOURHOOD", 100)
     ids = [*range(3000), *(10 ** 15 + i * i for i in range(1000)), None]
     docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
-    hoods = docs.groupBy(spotsigs.neighbourhood(docs).alias("hood")).agg(
+    place = F.coalesce("doc_id", F.lit(spotsigs.NO_ID))
+    edges = spotsigs.borders(docs.select(place.alias("place")))
+    hoods = docs.groupBy(spotsigs.below(edges, place).alias("hood")).agg(
         F.count("*").alias("n"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).orderBy("hood").collect()
-    assert max(r.n for r in hoods) < 400 and hoods[0].hood == -1 and hoods[0].n == 1
+    assert max(r.n for r in hoods) < 400 and hoods[0].least is None and hoods[0].n == 1
     assert all(a.most < b.least for a, b in zip(hoods[1:], hoods[2:]))
     following = {r.text: r.next_text for r in spotsigs.with_next(docs).collect()}
     order = [f"text {i}" for i in [*sorted(ids[:-1], reverse=True), None]]
