@@ -25,13 +25,17 @@ ANCHORS = (
 )
 NEIGHBOURHOOD = 500
 MOST_NEIGHBOURHOODS = 20_000
-SAMPLED_TEXTS = 20_000
+SAMPLED_SETS = 20_000
 COMMON_ELEMENTS = 500
-BROADCAST_PAIRS = 250_000
 BAND_STEPS = 4
 DRAWN_PER_BORDER = 20
 NO_ID = -(1 << 63)
 
+#: 256 bits of a set ``own``: each element sets the bit that its last eight bits number.
+SKETCH = """transform(sequence(0, 3), word -> aggregate(
+    filter(own, x -> pmod(shiftright(x, 6), 4) = word), 0L, (bits, x) -> bits | shiftleft(1L, x)))"""
+#: The elements of ``one`` whose bit is set in ``sketch``.
+PERHAPS_SHARED = "filter(one, x -> (shiftright(sketch[pmod(shiftright(x, 6), 4)], x) & 1L) = 1L)"
 
 #: A common word between blanks, perhaps with punctuation behind it, or punctuation alone, as in tables. Most words are
 #: too long to be tried.
@@ -97,12 +101,14 @@ def similar_sets(sets: DataFrame, similarity: float, common: list[int]) -> DataF
         F.col("home") & (F.struct("n_a", "key_a") < F.struct(F.col("n").alias("n_a"), F.col("key").alias("key_a")))
         & (F.col("n_a") >= F.col("n") * similarity - 1e-9)
         & (F.least(F.col("n_a") - F.col("at_a"), F.col("n") - F.col("at")) >= enough))
-    pairs = kept(hits.select(F.col("key_a").alias("a"), F.col("key").alias("b")).distinct())
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("key"))
-    # The sets are much larger than the list of candidates, so that list goes to the sets where it is short.
-    ends = F.broadcast(ends) if pairs.count() <= BROADCAST_PAIRS else ends
-    both = sets.select("key", "own").join(ends, "key").groupBy("a", "b").agg(
-        F.min_by("own", "key").alias("one"), F.max_by("own", "key").alias("other"))
+    pairs = hits.select(F.col("key_a").alias("a"), F.col("key").alias("b")).distinct()
+    # A sketch of one set shows which elements of the other it may hold, and so rules out most pairs. Then only one set of
+    # each pair travels. The pairs of a set lie next to each other, so copies of that set are compressed away on the way.
+    own = sets.select("key", "own")
+    sketches = own.select(F.col("key").alias("b"), F.size("own").alias("n"), F.expr(SKETCH).alias("sketch"))
+    likely = pairs.join(sketches, "b").join(own.toDF("a", "one"), "a").where(
+        F.expr(f"size({PERHAPS_SHARED})") >= (F.size("one") + F.col("n")) * (similarity / (1 + similarity)) - 1e-6)
+    both = likely.select("a", "b", "one").join(own.toDF("b", "other"), "b")
     return both.where(likeness(F.col("one"), F.col("other")) >= similarity - 1e-12).select("a", "b")
 
 
@@ -120,10 +126,10 @@ def _classified(docs: DataFrame, similarity: float = 0.8, text: str = "text", do
     """The rows of ``near_duplicates``, with the ``hash`` of the text."""
     rows = narrowed(docs, doc_id=doc_id, text=text).withColumn("text", F.coalesce("text", F.lit("")))
     own = without_whole(signatures(F.col("text")), F.col("text"))
-    every = max(1, rows.count() // SAMPLED_TEXTS)
-    common = common_elements(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(own.alias("own")))
     marked = rows.select("doc_id", F.xxhash64("text").alias("hash"), own.alias("own")).withColumn("key", F.xxhash64("own"))
     classes = kept(marked.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.any_value("own").alias("own")))
+    every = max(1, classes.count() // SAMPLED_SETS)
+    common = common_elements(classes.where(F.pmod("key", F.lit(every)) == 0))
     links = kept(similar_sets(classes, similarity, common))
     counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     reached = connected_components(links).withColumnRenamed("node", "key")
