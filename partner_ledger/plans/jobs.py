@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partner_ledger.operators import alerts, analytics, audit, billing, changes, corrections, intake, listings, \
-    outlook, payments, reporting, traffic, triggers, verification
+    outlook, payments, pseudonyms, reporting, traffic, triggers, verification
 from partner_ledger.operators.identity import with_new_ids
 from partner_ledger.rules import DEFAULT_AS_OF, DEFAULT_RULES, DEFAULT_RUN_TS, Rules, previous_month
 from partner_ledger.plans import monthly
 from partner_ledger.sources import sinks
 from partner_ledger.streaming import feeds
-from partner_ledger.sources.tables import Ledger
+from partner_ledger.sources.tables import TABLE_NAMES, Ledger, load_table
 
 DEFAULT_MONTH = previous_month(DEFAULT_AS_OF)
 
@@ -637,6 +637,25 @@ def invoice_export_csv(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_
     return sinks.read_csv(spark, path, rows.schema)
 
 
+def pseudonymised_copy(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Copy all tables without names and contact details, for analysts and testers; returns the copied bookings.
+
+    The copy is published only if none of the stored addresses, contact details and tokens is left in it.
+    """
+    t = Ledger(spark, base)
+    tables = {name: t.table(name) for name in TABLE_NAMES}
+
+    def accept(folder: str) -> None:
+        found = pseudonyms.left_over({name: load_table(spark, folder, name) for name in TABLE_NAMES}, tables)
+        places = sorted({row.table for row in found.select("table").distinct().collect()})
+        if places:
+            raise ValueError(f"personal data is left in the copies of {', '.join(places)}")
+
+    target = out_dir or sinks.work_dir(spark, "pseudonymised")
+    sinks.commit_snapshot(pseudonyms.pseudonymised(tables, secrets.token_hex(32)), f"{target}/copy", accept=accept)
+    return pseudonyms.copied_bookings(load_table(spark, f"{target}/copy", "retreat_bookings"))
+
+
 # -- streams ---------------------------------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -40,12 +41,13 @@ def work_dir(spark: SparkSession, purpose: str, base: str | None = None) -> str:
 
 
 def commit_snapshot(tables: dict[str, DataFrame], out_dir: str, run_ts: dt.datetime | None = None,
-                    months: dict[str, DataFrame] | None = None) -> str:
+                    months: dict[str, DataFrame] | None = None,
+                    accept: Callable[[str], None] | None = None) -> str:
     """Write ``tables`` as ``<out_dir>/<name>.parquet`` folders, then the manifest.
 
     ``months`` holds tables of which only some months changed: all rows of those months, with their ``month``. They go
     to ``<out_dir>/<name>.months``, one folder for each. Returns ``out_dir``. The manifest lists the tables written whole
-    and their row counts.
+    and their row counts. ``accept`` may look at the written folder first and raise an error, which leaves it unpublished.
     """
     spark = next(iter(tables.values())).sparkSession
     for name, df in (months or {}).items():
@@ -56,6 +58,8 @@ def commit_snapshot(tables: dict[str, DataFrame], out_dir: str, run_ts: dt.datet
         path = os.path.join(out_dir, f"{name}.parquet")
         df.write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
+    if accept:
+        accept(out_dir)
     schema = T.StructType([T.StructField("table", T.StringType()), T.StructField("rows", T.LongType()),
                            T.StructField("committed_at", T.TimestampNTZType())])
     stamp = run_ts or dt.datetime(1970, 1, 1)
