@@ -26,6 +26,8 @@ BOOKING_ITEM = T.StructType([
     T.StructField("retreat_date", T.DateType()), T.StructField("expected_net_revenue", T.DecimalType(10, 2)),
 ])
 FORM_LINK_BASE = "https://partners.example.com/verification/"
+# Where partners without a form to fill in can look at their bookings.
+PORTAL_LINK = "https://partners.example.com/"
 
 
 def _open_bookings(bookings: DataFrame, as_of: dt.date) -> DataFrame:

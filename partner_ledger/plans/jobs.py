@@ -533,7 +533,8 @@ def template_requests(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_A
         F.create_map(F.lit("partner_name"), F.col("partner_name"), F.lit("month"), m,
                      F.lit("traffic"), F.col("traffic_delivered").cast("string"),
                      F.lit("leads"), F.col("warm_leads_sent").cast("string"),
-                     F.lit("link"), F.concat(F.lit(reporting.FORM_LINK_BASE), F.col("form_token"))).alias("data"))
+                     F.lit("link"), F.coalesce(F.concat(F.lit(reporting.FORM_LINK_BASE), F.col("form_token")),
+                                               F.lit(reporting.PORTAL_LINK))).alias("data"))
     reminders = reporting.verification_reminders(t.verification_forms, t.partners, month, as_of).join(names, "partner_id")
     nudges = reminders.select(
         F.concat(F.lit("verification_reminder:"), F.col("form_id").cast("string")).alias("message_id"),

@@ -41,3 +41,10 @@ def test_one_partner_gets_the_same_rows_as_in_the_whole_report(spark, small_dir)
 def test_messages_are_logged_once(spark, small_dir):
     new = jobs.log_email_activity(spark, small_dir)
     assert new.count() == jobs.email_outbox(spark, small_dir).count() == new.select("id").distinct().count()
+
+
+def test_partners_with_nothing_to_verify_get_their_monthly_message(spark, sf_dir):
+    without = {f"monthly_report:{r.partner_id}" for r in jobs.report_run(spark, sf_dir).collect() if not r.to_verify_count}
+    found = {r.message_id: r for r in jobs.render_templates(spark, sf_dir).collect()}
+    assert without and all(found[message].rendered for message in without)
+    assert all('href="https://partners.example.com/"' in found[message].body for message in without)
