@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from partner_ledger.llm.texts import PIECE_BYTES, narrowed
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_SLICES = 1_000_000
+CACHED_SLICES = 150_000
 BLOCK = 256
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -149,15 +149,22 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Slices(dict):
-    """Ids of slices seen so far, as little-endian unsigned 32-bit integers; emptied when full."""
+    """Ids of slices seen lately, as little-endian unsigned 32-bit integers.
+
+    When full, it starts anew, but slices that come back before it is full again are taken from the ones ``before``. So
+    frequent slices are merged once, and the many that occur only once don't pile up.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.before = ranks, {}
 
     def __missing__(self, piece: bytes) -> bytes:
-        ids = np.array(merge(piece, self.ranks), "<u4").tobytes()
+        ids = self.before.get(piece)
+        if ids is None:
+            ids = np.array(merge(piece, self.ranks), "<u4").tobytes()
         if len(self) >= CACHED_SLICES:
+            self.before = dict(self)
             self.clear()
         if len(piece) < 64:
             self[piece] = ids

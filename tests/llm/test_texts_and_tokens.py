@@ -115,3 +115,15 @@ def test_code_lengths_are_those_of_the_context_tree():
     grams = np.array([0, 1, 1 + language_id.SYMBOLS ** 3])
     bits = language_id.code_lengths(grams, np.array([3, 1, 2]))
     assert np.isclose(bits[0], -np.log2(3 / 6)) and np.isclose(bits[1], -np.log2(1 / 6))
+
+
+def test_only_slices_seen_lately_are_kept(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHED_SLICES", 10)
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256}
+    merged = []
+    monkeypatch.setattr(byte_bpe, "merge", lambda piece, known: merged.append(piece) or [known[piece[:1]]])
+    slices = byte_bpe._Slices(ranks)
+    for i in range(200):
+        assert slices[b"frequent"] == b"f\0\0\0" and slices[b"x%d" % i] == b"x\0\0\0"
+        assert len(slices) + len(slices.before) <= 20
+    assert merged.count(b"frequent") == 1
