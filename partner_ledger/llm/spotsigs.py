@@ -2,7 +2,8 @@
 
 Prose is full of common words, while menus and boilerplate have few, so the content words that follow common ones mark a
 document's own text. A fingerprint is the set of those chains, hashed. Near-duplicates are found among fingerprints of
-similar length that share a rare chain. Only built-in column functions are used.
+similar length that share a rare chain. Texts that share one are compared in blocks, so that many similar texts yield
+their numbers of links and not a row for each link. Only built-in column functions are used.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partner_ledger.llm.components import connected_components, kept
@@ -28,14 +29,25 @@ MOST_NEIGHBOURHOODS = 20_000
 SAMPLED_SETS = 20_000
 COMMON_ELEMENTS = 500
 BAND_STEPS = 4
+BLOCK_SETS = 250
 DRAWN_PER_BORDER = 20
 NO_ID = -(1 << 63)
 
-#: 256 bits of a set ``own``: each element sets the bit that its last eight bits number.
-SKETCH = """transform(sequence(0, 3), word -> aggregate(
-    filter(own, x -> pmod(shiftright(x, 6), 4) = word), 0L, (bits, x) -> bits | shiftleft(1L, x)))"""
-#: The elements of ``one`` whose bit is set in ``sketch``.
-PERHAPS_SHARED = "filter(one, x -> (shiftright(sketch[pmod(shiftright(x, 6), 4)], x) & 1L) = 1L)"
+#: The weight of an item stands in its last 24 bits.
+WEIGHT = (1 << 24) - 1
+#: How many elements two sets share, or a negative number if the item at which they meet is not the first that they share.
+SHARED = f"""aggregate(array_intersect(one.items, other.items), 0L, (total, x) ->
+    if(total = 0 AND x <> item, -1L << 40, total + (x & {WEIGHT})))"""
+#: For each of the ``members`` of a group: its own place, then the places of those that are similar to it.
+NEAR = """transform(members, (one, i) -> concat(array(i), filter(sequence(0, size(members) - 1), j -> i <> j AND exists(
+    array(members[j]), other -> (one.home OR other.home) AND (low = high OR one.block <> other.block)
+    AND (one.items[0] = item OR one.items[0] <> other.items[0])
+    AND least(one.left, other.left) >= (one.n + other.n) * {similarity} / (1 + {similarity}) - 1e-6
+    AND exists(array({shared}), shared -> shared >= ({similarity} - 1e-12) * (one.n + other.n - shared))))))"""
+#: The first place that can be reached from each place of a group. Each member joins what it and its links have reached.
+ROOTS = """aggregate(near, sequence(0, size(near) - 1), (roots, places) -> if(size(places) = 1, roots, aggregate(
+    array(array_distinct(transform(places, place -> roots[place]))), roots, (roots, met) -> if(size(met) = 1, roots,
+    transform(roots, root -> if(array_contains(met, root), array_min(met), root))))))"""
 
 #: A common word between blanks, perhaps with punctuation behind it, or punctuation alone, as in tables. Most words are
 #: too long to be tried.
@@ -78,38 +90,73 @@ def common_elements(sets: DataFrame) -> list[int]:
     return [row.element for row in top.collect()][::-1]
 
 
-def similar_sets(sets: DataFrame, similarity: float, common: list[int]) -> DataFrame:
-    """The pairs ``a``, ``b`` of ``key`` whose sets ``own`` have at least this Jaccard similarity; every one is found.
+def compared(sets: DataFrame, similarity: float, common: list[int]) -> DataFrame:
+    """Groups of sets (``members``), and for each member the places of those ``near`` it, its own first.
 
-    All sets have their elements in one order, with ``common`` ones last. Then two similar sets share one among their
-    first few, so only those are exchanged. Any list of common elements gives the same pairs; a good one gives few candidates. They are dealt to bands of set length. A set also visits the next band if a set there
-    may be similar; so each pair meets in the longer set's band. A shared element so late that too few can follow is no
-    candidate. ``sets`` has one row per key, and no set is empty.
+    All sets have their elements in one order: rare ones first, ``common`` ones last. Then two similar sets share one among
+    their first few, so only sets that do are compared. Elements that only one set has are counted but never sent, and
+    elements that just the same sets have are one item with a weight. The sets with an item are dealt to bands of set
+    length. A set also visits the next band if a set there may be similar; so each pair meets in the longer set's band,
+    where one of them is at ``home``. Large groups are dealt to blocks, and each two blocks meet in a group of their own.
+    A pair counts only where it shares its first item, so each is found once.
     """
     common = F.array(*map(F.lit, common)).cast("array<int>")
     n, width = F.size("own"), -BAND_STEPS * math.log(similarity)
-    first = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
-    ordered = F.concat(F.array_except("own", common), F.array_intersect(common, "own"))
     home, last = (F.floor(F.log(size) / width + 1e-9).cast("int") for size in (n, n / similarity + 1e-6))
-    index = sets.select("key", n.alias("n"), home.alias("home"), last.alias("last"), F.posexplode(
-        F.slice(ordered, F.lit(1), first)).alias("at", "element")).select(
-        "key", "n", "at", "home", F.explode(F.array_distinct(F.array("home", "last"))).alias("band"), "element").select(
-        "key", "n", "at", (F.col("home") == F.col("band")).alias("home"), F.xxhash64("element", "band").alias("slot"))
-    asked = index.select(*(F.col(c).alias(f"{c}_a") for c in ("key", "n", "at")), "slot")
-    enough = (F.col("n_a") + F.col("n")) * (similarity / (1 + similarity)) - 1e-6
-    hits = asked.join(index, "slot").where(
-        F.col("home") & (F.struct("n_a", "key_a") < F.struct(F.col("n").alias("n_a"), F.col("key").alias("key_a")))
-        & (F.col("n_a") >= F.col("n") * similarity - 1e-9)
-        & (F.least(F.col("n_a") - F.col("at_a"), F.col("n") - F.col("at")) >= enough))
-    pairs = hits.select(F.col("key_a").alias("a"), F.col("key").alias("b")).distinct()
-    # A sketch of one set shows which elements of the other it may hold, and so rules out most pairs. Then only one set of
-    # each pair travels. The pairs of a set lie next to each other, so copies of that set are compressed away on the way.
-    own = sets.select("key", "own")
-    sketches = own.select(F.col("key").alias("b"), F.size("own").alias("n"), F.expr(SKETCH).alias("sketch"))
-    likely = pairs.join(sketches, "b").join(own.toDF("a", "one"), "a").where(
-        F.expr(f"size({PERHAPS_SHARED})") >= (F.size("one") + F.col("n")) * (similarity / (1 + similarity)) - 1e-6)
-    both = likely.select("a", "b", "one").join(own.toDF("b", "other"), "b")
-    return both.where(likeness(F.col("one"), F.col("other")) >= similarity - 1e-12).select("a", "b")
+    holders = Window.partitionBy("element")
+    rare = sets.select("key", F.explode(F.array_except("own", common)).alias("element")).select(
+        "key", F.count("*").over(holders).alias("holders"), F.bit_xor(F.xxhash64("key")).over(holders).alias("item")).where(
+        "holders > 1").repartition("key").groupBy("key", "holders", "item").agg(F.count("*").alias("weight"))
+    rare = rare.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("holders", "item", "weight"))).alias("rare"))
+    items = F.concat(F.expr(f"coalesce(transform(rare, x -> x.item & ~{WEIGHT}L | x.weight), array())"),
+                     F.expr(f"transform(common, x -> xxhash64(x) & ~{WEIGHT}L | 1L)"))
+    # An item is among the first ones as long as enough elements are left from it on.
+    first = F.expr(f"""aggregate(items, struct(aggregate(items, 0L, (total, x) -> total + (x & {WEIGHT})) AS left, 0 AS first),
+        (state, x) -> struct(state.left - (x & {WEIGHT}) AS left,
+        state.first + int(state.left >= n * {similarity} - 1e-9) AS first), state -> state.first)""")
+    ordered = kept(sets.select("key", n.alias("n"), F.array(home, last).alias("bands"), F.array_intersect(
+        common, "own").alias("common")).join(rare, "key", "left").select("key", "n", "bands", items.alias("items")).withColumn(
+        "first", first).where("first > 0"))
+    total = F.expr(f"aggregate(items, 0L, (total, x) -> total + (x & {WEIGHT}))")
+    index = ordered.select("key", "bands", total.alias("total"), F.posexplode(F.expr("slice(items, 1, first)")).alias(
+        "at", "item")).withColumn("left", F.expr(
+            f"total + (item & {WEIGHT}) - sum(item & {WEIGHT}) OVER (PARTITION BY key ORDER BY at)")).select(
+        "key", "item", "left", F.col("bands")[0].alias("home"), F.explode(F.array_distinct("bands")).alias("band")).withColumn(
+        "size", F.count("*").over(Window.partitionBy("item", "band"))).where("size > 1")
+    blocks = F.ceil(F.col("size") / BLOCK_SETS)
+    dealt = index.withColumn("block", F.pmod(F.xxhash64("key"), blocks)).select(
+        "key", "item", "left", "band", "block", (F.col("home") == F.col("band")).alias("home"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    # Comparing takes far longer than its few bytes suggest, so the number of tasks is given.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = dealt.join(ordered.select("key", "n", "items"), "key").withColumns({
+        "low": F.least("block", "other"), "high": F.greatest("block", "other")}).repartition(
+        tasks, "item", "band", "low", "high").groupBy("item", "band", "low", "high").agg(
+        F.collect_list(F.struct("key", "n", "left", "home", "block", "items")).alias("members"))
+    return groups.select("members", F.expr(NEAR.format(similarity=similarity, shared=SHARED)).alias("near"))
+
+
+def similar_sets(sets: DataFrame, similarity: float, common: list[int]) -> DataFrame:
+    """The pairs ``a``, ``b`` of ``key`` whose sets ``own`` have at least this Jaccard similarity; every one is found.
+
+    ``sets`` has one row per key, and no set is empty. Any list of ``common`` elements gives the same pairs; a good one
+    makes few sets meet. A group of n similar sets has about n x n pairs; ``linked_sets`` only counts them.
+    """
+    return compared(sets, similarity, common).select("members", F.explode_outer("near").alias("near")).select(
+        "members", F.col("near")[0].alias("a"), F.explode("near").alias("b")).where("a < b").selectExpr(
+        "members[a].key AS a", "members[b].key AS b")
+
+
+def linked_sets(sets: DataFrame, similarity: float, common: list[int]) -> DataFrame:
+    """How many pairs of ``similar_sets`` does each set belong to? The pairs themselves are not made.
+
+    A ``key`` has a row for each group in which it has links, so ``n_links`` is to be added up. ``root`` is a key that can be
+    reached through links; the pairs of ``key`` and ``root`` connect the same sets as all links do.
+    """
+    rows = compared(sets, similarity, common).select("members.key", F.expr("transform(near, x -> size(x) - 1L)").alias(
+        "n_links"), F.expr(ROOTS).alias("root"))
+    return rows.select("key", F.explode_outer(F.arrays_zip("key", "n_links", "root")).alias("row")).where(
+        "row.n_links > 0").selectExpr("row.key", "row.n_links", "key[row.root] AS root")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -130,9 +177,10 @@ def _classified(docs: DataFrame, similarity: float = 0.8, text: str = "text", do
     classes = kept(marked.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.any_value("own").alias("own")))
     every = max(1, classes.count() // SAMPLED_SETS)
     common = common_elements(classes.where(F.pmod("key", F.lit(every)) == 0))
-    links = kept(similar_sets(classes, similarity, common))
-    counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
-    reached = connected_components(links).withColumnRenamed("node", "key")
+    links = kept(linked_sets(classes, similarity, common))
+    counts = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    reached = connected_components(links.select(F.col("key").alias("a"), F.col("root").alias("b"))).withColumnRenamed(
+        "node", "key")
     known = classes.select("key", "class_id").join(reached, "key", "left").join(counts, "key", "left").withColumns(
         {"component": F.coalesce("component", "key"), "n_links": F.coalesce("n_links", F.lit(0))})
     names = known.groupBy("component").agg(F.min("class_id").alias("component_id"))

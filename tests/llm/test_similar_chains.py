@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from partner_ledger.llm import spotsigs
+from partner_ledger.llm import components, spotsigs
 
 
 def test_every_similar_pair_of_sets_is_found(spark):
@@ -26,6 +26,46 @@ def test_every_similar_pair_of_sets_is_found(spark):
         assert found
 
 
+@pytest.mark.parametrize("block", [4, 500])
+def test_links_are_counted_across_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(spotsigs, "BLOCK_SETS", block)
+    draw = random.Random(8)
+    # Each set differs a little from the one before, so the ends of a chain are only connected through its middle.
+    sets = []
+    for chain in range(3):
+        own = set(range(chain * 1000, chain * 1000 + 30))
+        for step in range(40):
+            own = own - {draw.choice(sorted(own))} | {chain * 1000 + 100 + step}
+            sets.append(sorted(own))
+    linked = [[a != b and len({*one} & {*other}) >= 0.8 * len({*one} | {*other}) - 1e-12 for b, other in enumerate(sets)]
+              for a, one in enumerate(sets)]
+    table = spark.createDataFrame(list(enumerate(sets)), "key long, own array<int>")
+    rows = spotsigs.linked_sets(table, 0.8, [5, 6]).collect()
+    assert [sum(r.n_links for r in rows if r.key == key) for key in range(len(sets))] == [sum(row) for row in linked]
+    root = list(range(len(sets)))
+    for r in rows:
+        root = [root[r.root] if at == root[r.key] else at for at in root]
+    assert len(set(root)) == 3 and all(len(set(root[at:at + 40])) == 1 for at in (0, 40, 80))
+    assert {tuple(sorted(r)) for r in spotsigs.similar_sets(table, 0.8, [5, 6]).collect()} == {
+        (a, b) for b in range(len(sets)) for a in range(b) if linked[a][b]}
+
+
+def test_many_similar_texts_take_few_rows(spark, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        df = components.kept(df)
+        sizes.append(df.count())
+        return df
+
+    monkeypatch.setattr(spotsigs, "kept", counted)
+    base = " ".join(f"the w{i} x{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{base} the q{i} z{i}") for i in range(200)], "doc_id long, text string")
+    found = spotsigs.near_duplicates(docs).collect()
+    assert {(r.component_id, r.n_links) for r in found} == {(0, 199)} and len({r.class_id for r in found}) == 200
+    assert max(sizes) <= 400
+
+
 def test_edited_copies_share_a_component(spark):
     draw = random.Random(3)
 
